@@ -8,9 +8,10 @@ from collections.abc import Sequence
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def nfkc_strip(s: pd.Series) -> pd.Series:
     """Unicode NFKC compatibility folding, then leading/trailing white space removed.
 

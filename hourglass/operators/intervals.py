@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 
 from hourglass.functions.time import floor_hour
 
-ONE_MICRO = F.expr("INTERVAL 0.000001 SECOND")
+
+def one_micro() -> Column:
+    """A one-microsecond interval (the end of a half-open range is exclusive)."""
+    return F.expr("INTERVAL 0.000001 SECOND")
 
 
 def dedupe_best(df: DataFrame, key: Sequence[Column | str], order: Sequence[Column]) -> DataFrame:
@@ -58,7 +61,7 @@ def trim_overlaps(
 
 def hour_bins(start: Column, end: Column) -> Column:
     """Hour bins an interval touches: from ``floor(start)`` to ``floor(end - 1 µs)``."""
-    return F.sequence(floor_hour(start), floor_hour(end - ONE_MICRO), F.expr("INTERVAL 1 HOUR"))
+    return F.sequence(floor_hour(start), floor_hour(end - one_micro()), F.expr("INTERVAL 1 HOUR"))
 
 
 def interval_intersect(
@@ -109,7 +112,7 @@ def slot_overlaps(events: DataFrame, minutes: int = 15) -> DataFrame:
     first = F.make_timestamp_ntz(
         F.year("start_ts"), F.month("start_ts"), F.dayofmonth("start_ts"), F.hour("start_ts"), mins.cast("int"), F.lit(0)
     )
-    last_src = F.col("end_ts") - ONE_MICRO
+    last_src = F.col("end_ts") - one_micro()
     last_mins = F.floor(F.minute(last_src) / minutes) * minutes
     last = F.make_timestamp_ntz(
         F.year(last_src), F.month(last_src), F.dayofmonth(last_src), F.hour(last_src), last_mins.cast("int"), F.lit(0)

@@ -52,10 +52,11 @@ def priced_listings(
     return df
 
 
-def stage_listings(raw: DataFrame) -> DataFrame:
+def stage_listings(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed listing table: English names, lenient casts, strict ``yyyy/MM/dd`` listing dates.
 
     A listing date that is not a real date in that form becomes NULL (the row is kept).
+    ``keep`` names extra input columns passed through unchanged.
     """
     def strict_date(c: str) -> Column:
         parsed = F.try_to_date(F.col(c), "yyyy/MM/dd")
@@ -77,6 +78,7 @@ def stage_listings(raw: DataFrame) -> DataFrame:
         F.col("hour").try_cast("int").alias("hour_raw"),
         F.col("observed_at"),
         F.col("landed_at"),
+        *[F.col(c) for c in keep],
     )
 
 

@@ -55,7 +55,7 @@ def device_activity_mart(spark: SparkSession, base: str) -> DataFrame:
     df = device_activity(spark, base)
     path = new_table_path(spark, "device_activity")
     merge_upsert(df, path, ["subject_id", "event_pk"], ["event_date"])
-    return read_table_at(spark, path).select(*df.columns)
+    return read_table_at(spark, path, schema=df.schema).select(*df.columns)
 
 
 def _wearable_days(spark: SparkSession, base: str) -> DataFrame:
@@ -136,7 +136,7 @@ def behavior_timeline_mart(spark: SparkSession, base: str, as_of: str = DEFAULT_
     lo = df.agg(F.min("time_slot")).collect()[0][0]
     scope = (F.col("time_slot") >= F.lit(lo)) & (F.col("time_slot") < F.lit(as_of).cast("timestamp_ntz"))
     replace_where(df, path, scope, ["slot_date"])
-    return read_table_at(spark, path).select(*df.columns)
+    return read_table_at(spark, path, schema=df.schema).select(*df.columns)
 
 
 def hourly_category_minutes(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

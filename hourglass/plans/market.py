@@ -25,7 +25,7 @@ def _upserted(df: DataFrame, name: str, key: Sequence[str], partition_by: Sequen
     spark = df.sparkSession
     path = new_table_path(spark, name)
     merge_upsert(df, path, key, partition_by)
-    return read_table_at(spark, path).select(*df.columns)
+    return read_table_at(spark, path, schema=df.schema).select(*df.columns)
 
 
 def price_hourly_mart(spark: SparkSession, base: str) -> DataFrame:

@@ -115,7 +115,7 @@ def merge_upsert(
     if not table_exists(spark, path):
         replace_table(updates, path, partition_by, fmt)
         return
-    current = read_table_at(spark, path, fmt).select(*updates.columns)
+    current = read_table_at(spark, path, fmt, updates.schema).select(*updates.columns)
     if partition_by:
         touched = updates.select(*partition_by).distinct()
         current = current.join(touched, list(partition_by), "left_semi")
@@ -142,7 +142,7 @@ def replace_where(
     if not table_exists(spark, path):
         replace_table(rows, path, partition_by, fmt)
         return
-    current = read_table_at(spark, path, fmt).select(*rows.columns)
+    current = read_table_at(spark, path, fmt, rows.schema).select(*rows.columns)
     if partition_by:
         touched = rows.select(*partition_by).distinct()
         current = current.join(touched, list(partition_by), "left_semi")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,14 @@ MASKING_APPS = ("lockscreen", "launcher")
 FEED_USAGE = {"window_work": "work", "window_desk": "gaming"}
 
 
+def local_start_date(device_events: DataFrame, subjects: DataFrame, spark: SparkSession) -> DataFrame:
+    """Raw events with ``start_date``: the local date their timestamp falls on."""
+    zones = subjects.select("subject_id", F.col("time_zone").alias("_tz"))
+    return device_events.join(zones, "subject_id", "left").withColumn(
+        "start_date", F.to_date(to_local("timestamp", "_tz", spark))
+    ).drop("_tz")
+
+
 def _typed_events(device_events: DataFrame, subjects: DataFrame, prefix: str, spark: SparkSession) -> DataFrame:
     zones = subjects.select("subject_id", "time_zone")
     df = (
@@ -38,44 +48,52 @@ def _finish(df: DataFrame) -> DataFrame:
     )
 
 
-def window_events_clean(device_events: DataFrame, subjects: DataFrame, spark: SparkSession) -> DataFrame:
+def window_events_clean(
+    device_events: DataFrame, subjects: DataFrame, spark: SparkSession, by: Sequence[str] = ()
+) -> DataFrame:
     """Cleaned window events: typed, local time, best version per event, overlaps trimmed,
-    masking apps removed, whole-second durations and a stable key."""
+    masking apps removed, whole-second durations and a stable key.
+
+    ``by`` names extra grouping columns (e.g. a refresh run) kept apart throughout."""
+    by = list(by)
     df = _typed_events(device_events, subjects, "window_", spark)
     df = df.select(
-        "subject_id", "feed", "host", "event_id", "start_ts", "end_ts", "duration",
+        *by, "subject_id", "feed", "host", "event_id", "start_ts", "end_ts", "duration",
         F.col("data").getItem("app").alias("app"),
         F.col("data").getItem("title").alias("title"),
         F.col("data").getItem("classname").alias("classname"),
     )
     df = dedupe_best(
         df,
-        ["subject_id", "host", "start_ts", F.coalesce("app", F.lit("")), F.coalesce("title", F.lit(""))],
+        [*by, "subject_id", "host", "start_ts", F.coalesce("app", F.lit("")), F.coalesce("title", F.lit(""))],
         [F.col("duration").desc(), F.col("event_id").desc()],
     )
-    df = trim_overlaps(df, ["subject_id", "host"], tiebreak=[F.col("event_id").asc()])
+    df = trim_overlaps(df, [*by, "subject_id", "host"], tiebreak=[F.col("event_id").asc()])
     df = df.where(F.col("app").isNotNull() & ~F.lower("app").isin(*MASKING_APPS))
     return _finish(df).select(
-        "subject_id", "event_pk", "feed", "host", "event_id", "start_ts", "end_ts", "duration_sec",
+        *by, "subject_id", "event_pk", "feed", "host", "event_id", "start_ts", "end_ts", "duration_sec",
         "app", "title", "classname", "event_date",
     )
 
 
-def idle_events_clean(device_events: DataFrame, subjects: DataFrame, spark: SparkSession) -> DataFrame:
+def idle_events_clean(
+    device_events: DataFrame, subjects: DataFrame, spark: SparkSession, by: Sequence[str] = ()
+) -> DataFrame:
     """Cleaned idle/active intervals per device, de-duplicated and trimmed."""
+    by = list(by)
     df = _typed_events(device_events, subjects, "afk_", spark)
     df = df.select(
-        "subject_id", "feed", "host", "event_id", "start_ts", "end_ts", "duration",
+        *by, "subject_id", "feed", "host", "event_id", "start_ts", "end_ts", "duration",
         F.col("data").getItem("status").alias("status"),
     )
     df = dedupe_best(
         df,
-        ["subject_id", "host", "start_ts", F.coalesce("status", F.lit(""))],
+        [*by, "subject_id", "host", "start_ts", F.coalesce("status", F.lit(""))],
         [F.col("duration").desc(), F.col("event_id").desc()],
     )
-    df = trim_overlaps(df, ["subject_id", "host"], tiebreak=[F.col("event_id").asc()])
+    df = trim_overlaps(df, [*by, "subject_id", "host"], tiebreak=[F.col("event_id").asc()])
     return _finish(df).select(
-        "subject_id", "event_pk", "feed", "host", "event_id", "status", "start_ts", "end_ts", "duration_sec", "event_date",
+        *by, "subject_id", "event_pk", "feed", "host", "event_id", "status", "start_ts", "end_ts", "duration_sec", "event_date",
     )
 
 
@@ -167,29 +185,30 @@ EVENT_COLUMNS = [
 ]
 
 
-def device_activity(windows: DataFrame, idle: DataFrame, subjects: DataFrame) -> DataFrame:
+def device_activity(windows: DataFrame, idle: DataFrame, subjects: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Window events split by the idle intervals of the same device.
 
     Each strictly overlapping (window, idle) pair gives the intersection with
     ``is_afk = status == 'afk'``; a window with no overlap stays whole and active.  Uncovered
     parts of a partly covered window are dropped.  Each piece keeps its window's category.
     """
+    by = list(by)
     w = categorized_windows(windows, subjects).select(
-        "subject_id", "host", F.col("event_pk").alias("window_pk"), "start_ts", "end_ts", "app", "title",
+        *by, "subject_id", "host", F.col("event_pk").alias("window_pk"), "start_ts", "end_ts", "app", "title",
         "usage", "cat_main", "cat_sub", "priority",
     )
-    i = idle.select("subject_id", "host", "start_ts", "end_ts", "status")
-    pieces = interval_intersect(w, i, ["subject_id", "host"], "window_pk", ["status"]).withColumn(
+    i = idle.select(*by, "subject_id", "host", "start_ts", "end_ts", "status")
+    pieces = interval_intersect(w, i, [*by, "subject_id", "host"], "window_pk", ["status"]).withColumn(
         "is_afk", F.coalesce(F.col("status") == "afk", F.lit(False))
     ).drop("status")
-    matched = pieces.select("subject_id", "window_pk").distinct()
-    whole = w.join(matched, ["subject_id", "window_pk"], "left_anti").withColumn("is_afk", F.lit(False))
+    matched = pieces.select(*by, "subject_id", "window_pk").distinct()
+    whole = w.join(matched, [*by, "subject_id", "window_pk"], "left_anti").withColumn("is_afk", F.lit(False))
     df = pieces.unionByName(whole)
     key = surrogate_key(
         "window_pk", ts_text("start_ts", micros=True), ts_text("end_ts", micros=True), F.col("is_afk").cast("string")
     )
     out = df.select(
-        "subject_id",
+        *by, "subject_id",
         key.alias("event_pk"),
         F.to_date("start_ts").alias("event_date"),
         F.lit("activitywatch").alias("source_system"),
@@ -201,7 +220,7 @@ def device_activity(windows: DataFrame, idle: DataFrame, subjects: DataFrame) ->
         "cat_main", "cat_sub", "priority",
         F.col("host").alias("hostname"),
     )
-    return out.dropDuplicates(["subject_id", "event_pk"])
+    return out.dropDuplicates([*by, "subject_id", "event_pk"])
 
 
 # Daily targets in seconds when a subject has none.

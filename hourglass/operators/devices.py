@@ -48,34 +48,47 @@ def _finish(df: DataFrame) -> DataFrame:
     )
 
 
-def window_events_clean(
-    device_events: DataFrame, subjects: DataFrame, spark: SparkSession, by: Sequence[str] = ()
-) -> DataFrame:
-    """Cleaned window events: typed, local time, best version per event, overlaps trimmed,
-    masking apps removed, whole-second durations and a stable key.
+WINDOW_DEDUP_KEY = ("subject_id", "host", "start_ts", "_app_key", "_title_key")
 
-    ``by`` names extra grouping columns (e.g. a refresh run) kept apart throughout."""
-    by = list(by)
+
+def typed_windows(device_events: DataFrame, subjects: DataFrame, spark: SparkSession, by: Sequence[str] = ()) -> DataFrame:
+    """Window-feed rows typed: host, local start and end, app, title and class, and the
+    de-duplication key parts (NULL app or title read as '')."""
     df = _typed_events(device_events, subjects, "window_", spark)
-    df = df.select(
+    return df.select(
         *by, "subject_id", "feed", "host", "event_id", "start_ts", "end_ts", "duration",
         F.col("data").getItem("app").alias("app"),
         F.col("data").getItem("title").alias("title"),
         F.col("data").getItem("classname").alias("classname"),
-    )
-    df = dedupe_best(
-        df,
-        [*by, "subject_id", "host", "start_ts", F.coalesce("app", F.lit("")), F.coalesce("title", F.lit(""))],
-        [F.col("duration").desc(), F.col("event_id").desc()],
-    )
-    df = trim_overlaps(df, [*by, "subject_id", "host"], tiebreak=[F.col("event_id").asc()])
+    ).withColumn("_app_key", F.coalesce("app", F.lit(""))).withColumn("_title_key", F.coalesce("title", F.lit("")))
+
+
+def best_windows(typed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per de-duplication key: the longest, then the highest event id."""
+    return dedupe_best(typed, [*by, *WINDOW_DEDUP_KEY], [F.col("duration").desc(), F.col("event_id").desc()])
+
+
+def finish_windows(best: DataFrame, by: Sequence[str] = (), prior: DataFrame | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Trim overlaps per device, drop masking apps, add whole seconds, key and date."""
+    df = trim_overlaps(best, [*by, "subject_id", "host"], tiebreak=[F.col("event_id").asc()], prior=prior)
     df = df.where(F.col("app").isNotNull() & ~F.lower("app").isin(*MASKING_APPS))
     return _finish(df).select(
         *by, "subject_id", "event_pk", "feed", "host", "event_id", "start_ts", "end_ts", "duration_sec",
-        "app", "title", "classname", "event_date",
+        "app", "title", "classname", "event_date", *keep,
     )
 
 
+def window_events_clean(
+    device_events: DataFrame, subjects: DataFrame, spark: SparkSession, by: Sequence[str] = ()
+) -> DataFrame:
+    """Cleaned window events: typed, local time, best version per event, overlaps trimmed,
+    masking apps removed, whole-second durations and a stable key.
+
+    ``by`` names extra grouping columns (e.g. a refresh run) kept apart throughout."""
+    by = list(by)
+    return finish_windows(best_windows(typed_windows(device_events, subjects, spark, by), by), by)
+
+
 def idle_events_clean(
     device_events: DataFrame, subjects: DataFrame, spark: SparkSession, by: Sequence[str] = ()
 ) -> DataFrame:

@@ -34,6 +34,7 @@ def trim_overlaps(
     start: str = "start_ts",
     end: str = "end_ts",
     tiebreak: Sequence[Column] = (),
+    prior: DataFrame | None = None,
 ) -> DataFrame:
     """Make each key's intervals disjoint.
 
@@ -49,6 +50,10 @@ def trim_overlaps(
     before = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     carry = daily.select(*keys, "_day", F.max("_day_max").over(before).alias("_carry"))
     df = df.join(carry, [*keys, "_day"], "left")
+    if prior is not None:
+        df = df.join(prior.select(*keys, "_prior_end"), keys, "left").withColumn(
+            "_carry", F.greatest("_carry", "_prior_end")
+        ).drop("_prior_end")
     w = (
         Window.partitionBy(*keys, "_day")
         .orderBy(F.col(start).asc(), F.col(end).desc(), *tiebreak)

@@ -187,3 +187,36 @@ def compact_table(
         writer.save(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
+def replace_key_ranges(
+    rows: DataFrame,
+    path: str,
+    scope: DataFrame,
+    keys: Sequence[str],
+    range_col: str,
+    lo_col: str,
+    partition_by: Sequence[str] = (),
+    fmt: str = "parquet",
+) -> None:
+    """Replace, for each scope row (``keys`` plus ``lo_col``), the stored rows of those keys
+    with ``range_col >= lo_col`` by ``rows``.  Other keys and older rows are kept.
+
+    Only partitions at or after the smallest lower bound are rewritten when the table is
+    partitioned by a date derived from ``range_col``."""
+    spark = rows.sparkSession
+    work_root(spark)
+    rows = rows.checkpoint()
+    if not table_exists(spark, path):
+        replace_table(rows, path, partition_by, fmt)
+        return
+    keys = list(keys)
+    current = read_table_at(spark, path, fmt, rows.schema).select(*rows.columns)
+    if partition_by:
+        touched = rows.select(*partition_by).distinct()
+        current = current.join(touched, list(partition_by), "left_semi")
+    s = scope.select(*keys, F.col(lo_col).alias("_lo")).alias("s")
+    cond = [F.col(f"c.{k}") == F.col(f"s.{k}") for k in keys] + [F.col(f"c.{range_col}") >= F.col("s._lo")]
+    kept = current.alias("c").join(s, cond, "left_anti")
+    merged = kept.unionByName(rows).checkpoint()
+    _overwrite_partitions(merged, path, partition_by, fmt)

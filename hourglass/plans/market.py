@@ -134,3 +134,21 @@ def uncached_items(spark: SparkSession, base: str) -> DataFrame:
 def item_name_normalize(spark: SparkSession, base: str, aliases: Sequence[tuple[str, str]] = ()) -> DataFrame:
     """Unicode-folded, alias-replaced item names and whether they match the catalog."""
     return t.normalized_names(_listings(spark, base), read_table(spark, base, "catalog"), aliases)
+
+
+def price_table_jdbc_export(spark: SparkSession, base: str, url: str | None = None, table: str | None = None) -> DataFrame:
+    """Write the daily price bars to a relational table over JDBC and load them back with a
+    parallel, range-partitioned read."""
+    from hourglass.sources.jdbc import EMBEDDED_URL, jdbc_read, jdbc_write
+    import uuid
+
+    url = url or EMBEDDED_URL
+    table = table or f"PRICE_DAILY_{uuid.uuid4().hex[:8].upper()}"
+    daily = m.daily_price_bars(m.hourly_price_bars(_listings(spark, base), trimmed_mean=False)).withColumn(
+        "day_number", F.unix_date(F.to_date("ts_day"))
+    )
+    jdbc_write(daily, table, url, mode="overwrite", partitions=4)
+    bounds = jdbc_read(spark, f"(SELECT MIN(\"day_number\") AS lo, MAX(\"day_number\") AS hi FROM {table}) b", url).collect()[0]
+    back = jdbc_read(spark, table, url, partition_column="day_number", lower=bounds[0], upper=bounds[1])
+    cols = [F.col(c).cast("timestamp_ntz").alias(c) if c == "ts_day" else F.col(c) for c in daily.columns if c != "day_number"]
+    return back.select(*cols)

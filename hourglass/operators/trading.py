@@ -202,3 +202,20 @@ def normalized_names(names: DataFrame, catalog: DataFrame, aliases: Sequence[tup
     return out.join(folded, "normalized", "left").select(
         "raw_name", "normalized", F.coalesce("matched", F.lit(False)).alias("matched")
     )
+
+
+def refresh_lookup_cache(cache: DataFrame, wanted: DataFrame, responses: DataFrame, key: str,
+                         keep_misses: bool = False) -> DataFrame:
+    """Rows to append to a lookup cache: answers for keys the cache lacks.
+
+    ``responses`` holds one answer per looked-up key with ``ok`` telling success.  Failed
+    lookups are left out (and so asked again next time) unless ``keep_misses``, in which case
+    they are cached with NULL attributes.  Keys already cached are never appended again."""
+    todo = uncached_keys(wanted, cache, key)
+    answered = todo.join(responses, key)
+    if not keep_misses:
+        answered = answered.where(F.col("ok"))
+    else:
+        attrs = [c for c in responses.columns if c not in (key, "ok", "fetched_at")]
+        answered = answered.select(key, *[F.when(F.col("ok"), F.col(c)).alias(c) for c in attrs], "ok", "fetched_at")
+    return answered.select(*cache.columns)

@@ -112,11 +112,11 @@ def outing_events(spark: SparkSession, base: str) -> DataFrame:
     return loc.outing_events(location_segments(spark, base))
 
 
-def unified_events(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """All interval feeds in one event schema."""
+def unified_events(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF, activity: DataFrame | None = None) -> DataFrame:
+    """All interval feeds in one event schema (``activity``: device activity already computed)."""
     days = _wearable_days(spark, base)
     return tl.unify_events(
-        device_activity(spark, base),
+        activity if activity is not None else device_activity(spark, base),
         wb.sleep_events(wb.sleep_logs(days)),
         wb.exercise_events(wb.activity_logs(days)),
         outing_events(spark, base),

@@ -189,3 +189,27 @@ def uncached_places(spark: SparkSession, base: str) -> DataFrame:
     """Visited place ids that the place cache does not hold yet."""
     visits = _t(spark, base, "timeline_raw").where(F.col("segment_type") == "visit")
     return uncached_keys(visits, _t(spark, base, "place_cache"), "place_id")
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names), restating what
+# the job of the same name returns; tests compare the two row for row.
+MEAL_ITEMS_SQL = """
+WITH latest AS (
+    SELECT * FROM meal_days
+    QUALIFY row_number() OVER (PARTITION BY subject_id, date ORDER BY fetched_at DESC) = 1
+),
+meals AS (
+    SELECT subject_id, date, 'breakfast' AS meal_type, meal_records.breakfast.items AS items FROM latest
+    UNION ALL SELECT subject_id, date, 'lunch', meal_records.lunch.items FROM latest
+    UNION ALL SELECT subject_id, date, 'dinner', meal_records.dinner.items FROM latest
+    UNION ALL SELECT subject_id, date, 'snack', meal_records.sweets.items FROM latest
+),
+numbered AS (
+    SELECT subject_id, date, meal_type, generate_subscripts(items, 1) AS pos, unnest(items) AS it
+    FROM meals WHERE items IS NOT NULL
+)
+SELECT subject_id, upper(md5(date || meal_type || it.name || CAST(pos AS VARCHAR))) AS meal_pk,
+       CAST(date AS DATE) AS meal_date, meal_type, CAST(pos AS INTEGER) AS item_position, it.name AS item_name,
+       it.quantity AS quantity, it.kcal AS kcal
+FROM numbered WHERE it.name IS NOT NULL
+"""

@@ -152,3 +152,145 @@ def price_table_jdbc_export(spark: SparkSession, base: str, url: str | None = No
     back = jdbc_read(spark, table, url, partition_column="day_number", lower=bounds[0], upper=bounds[1])
     cols = [F.col(c).cast("timestamp_ntz").alias(c) if c == "ts_day" else F.col(c) for c in daily.columns if c != "day_number"]
     return back.select(*cols)
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables registered as views under their names).  Each statement
+# restates what the job of the same name returns with its default parameters, as an independent
+# check of the Spark plan; tests compare the two row for row.
+
+_PRICED_LISTINGS = """
+priced AS (
+    SELECT item_name, observed_at, quantity, CAST(coalesce(unit_price, total_price) AS DOUBLE) AS price
+    FROM (SELECT DISTINCT * FROM listings) d
+)"""
+
+_HOURLY_BARS = """
+hour_rows AS (
+    SELECT item_name AS item_id, date_trunc('hour', observed_at) AS ts_hour, quantity,
+           CAST(coalesce(unit_price, total_price) AS DOUBLE) AS price
+    FROM (SELECT DISTINCT * FROM listings) d
+),
+hour_pct AS (
+    SELECT item_id, ts_hour, quantile_cont(price, 0.05) AS p5, quantile_cont(price, 0.95) AS p95
+    FROM hour_rows GROUP BY item_id, ts_hour
+),
+bars AS (
+    SELECT r.item_id, r.ts_hour, count(*) AS ticks, sum(r.quantity) AS total_qty,
+           min(r.price) AS low_raw, max(r.price) AS high_raw,
+           any_value(q.p5) AS p5_price, any_value(q.p95) AS p95_price,
+           avg(CASE WHEN r.price BETWEEN q.p5 AND q.p95 THEN r.price END) AS trimmed_mean_5_95,
+           CASE WHEN sum(r.quantity) <> 0 THEN sum(r.price * r.quantity) / sum(r.quantity) END AS vwap
+    FROM hour_rows r JOIN hour_pct q USING (item_id, ts_hour)
+    GROUP BY r.item_id, r.ts_hour
+)"""
+
+PRICE_HOURLY_MART_SQL = f"""
+WITH {_HOURLY_BARS},
+cored AS (
+    SELECT *, coalesce(p5_price, vwap, (low_raw + high_raw) / 2) AS core FROM bars
+),
+lagged AS (
+    SELECT *, lag(core) OVER (PARTITION BY item_id ORDER BY ts_hour) AS prev FROM cored
+),
+moves AS (
+    SELECT *,
+           CASE WHEN prev > 0 THEN ln(core / prev) END AS log_return_1h,
+           CASE WHEN prev IS NOT NULL THEN greatest(core - prev, 0) END AS gain,
+           CASE WHEN prev IS NOT NULL THEN greatest(prev - core, 0) END AS loss
+    FROM lagged
+),
+ind AS (
+    SELECT *,
+           avg(core) OVER (PARTITION BY item_id ORDER BY ts_hour ROWS BETWEEN 23 PRECEDING AND CURRENT ROW) AS ma_24h,
+           stddev_samp(log_return_1h) OVER (PARTITION BY item_id ORDER BY ts_hour ROWS BETWEEN 23 PRECEDING AND CURRENT ROW) AS vol_24h,
+           avg(gain) OVER (PARTITION BY item_id ORDER BY ts_hour ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) AS avg_gain,
+           avg(loss) OVER (PARTITION BY item_id ORDER BY ts_hour ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) AS avg_loss,
+           avg(core) OVER (PARTITION BY item_id ORDER BY ts_hour ROWS BETWEEN 11 PRECEDING AND CURRENT ROW)
+             - avg(core) OVER (PARTITION BY item_id ORDER BY ts_hour ROWS BETWEEN 25 PRECEDING AND CURRENT ROW) AS macd_line_sma
+    FROM moves
+),
+sig AS (
+    SELECT *, avg(macd_line_sma) OVER (PARTITION BY item_id ORDER BY ts_hour ROWS BETWEEN 8 PRECEDING AND CURRENT ROW) AS macd_signal_sma
+    FROM ind
+)
+SELECT item_id, ts_hour, ticks, total_qty, low_raw, high_raw, p5_price, p95_price, trimmed_mean_5_95, vwap,
+       ma_24h, vol_24h, log_return_1h,
+       CASE WHEN avg_loss IS NULL OR avg_loss = 0 THEN NULL ELSE 100 - 100 / (1 + avg_gain / avg_loss) END AS rsi_14_sma,
+       macd_line_sma, macd_signal_sma, macd_line_sma - macd_signal_sma AS macd_hist_sma
+FROM sig
+"""
+
+PRICE_DAILY_MART_SQL = f"""
+WITH {_HOURLY_BARS}
+SELECT item_id, date_trunc('day', ts_hour) AS ts_day, count(*) AS hours_observed, sum(ticks) AS ticks_day,
+       sum(total_qty) AS total_qty_day, min(low_raw) AS low_raw_day, max(high_raw) AS high_raw_day,
+       avg(p5_price) AS p5_day, avg(p95_price) AS p95_day, avg(vwap) AS vwap_day
+FROM bars GROUP BY item_id, date_trunc('day', ts_hour)
+"""
+
+LATEST_PRICE_EXPORT_SQL = f"""
+WITH {_HOURLY_BARS}
+SELECT item_id, strftime(ts_hour, '%Y-%m-%d %H:%M:%S') AS ts_hour_text, round_even(p5_price, 1) AS p5_price
+FROM bars WHERE ts_hour = (SELECT max(ts_hour) FROM bars)
+"""
+
+ITEM_VWAP_SQL = f"""
+WITH {_PRICED_LISTINGS}
+SELECT item_name, CASE WHEN sum(quantity) <> 0 THEN sum(price * quantity) / sum(quantity) END AS vwap,
+       sum(quantity) AS total_qty
+FROM priced GROUP BY item_name
+"""
+
+EXPECTED_COST_SQL = f"""
+WITH {_PRICED_LISTINGS},
+v AS (
+    SELECT item_name, CASE WHEN sum(quantity) <> 0 THEN sum(price * quantity) / sum(quantity) END AS vwap
+    FROM priced GROUP BY item_name
+)
+SELECT item_name, vwap, vwap / 0.022 AS expected_cost FROM v
+"""
+
+ITEM_PRICE_SUMMARY_SQL = f"""
+WITH {_PRICED_LISTINGS}
+SELECT item_name, min(price) AS min_price, avg(price) AS mean_price, quantile_cont(price, 0.05) AS q_price,
+       count(*) AS rows
+FROM priced GROUP BY item_name
+"""
+
+HOURLY_PRICE_SUMMARY_SQL = f"""
+WITH {_PRICED_LISTINGS}
+SELECT item_name, date_trunc('hour', observed_at) AS observed_at, min(price) AS min_price,
+       quantile_cont(price, 0.5) AS median_price,
+       CASE WHEN sum(quantity) <> 0 THEN sum(price * quantity) / sum(quantity) END AS vwap,
+       sum(quantity) AS volume
+FROM priced GROUP BY item_name, date_trunc('hour', observed_at)
+"""
+
+PRICE_CURVE_SQL = f"""
+WITH {_PRICED_LISTINGS}
+SELECT item_name, observed_at, min(price) AS min_price, quantile_cont(price, 0.05) AS p5_price
+FROM priced p
+WHERE quantity <= 3 OR NOT EXISTS (SELECT 1 FROM recipes r WHERE r.product_item = p.item_name)
+GROUP BY item_name, observed_at
+"""
+
+TRADE_HISTORY_DAY_SQL = """
+SELECT DISTINCT account_id, side, item_name, kind, quality, quantity, coalesce(price, 0) AS price,
+       CAST(coalesce(try_strptime(trade_date, '%Y-%m-%d'), try_strptime(trade_date, '%Y/%m/%d')) AS DATE) AS trade_date,
+       counterparty
+FROM trades
+WHERE (side = 'purchase' OR (side = 'sale' AND status = 'sold'))
+  AND CAST(coalesce(try_strptime(trade_date, '%Y-%m-%d'), try_strptime(trade_date, '%Y/%m/%d')) AS DATE) = DATE '2026-05-31'
+"""
+
+LISTING_ITEM_IDS_SQL = """
+SELECT n.item_name, c.item_hash, c.category, c.item_name IS NOT NULL AS found
+FROM (SELECT DISTINCT item_name FROM listings WHERE item_name IS NOT NULL) n
+LEFT JOIN catalog c ON c.item_name = n.item_name
+"""
+
+UNCACHED_ITEMS_SQL = """
+SELECT item_name FROM (SELECT item_name FROM listings UNION SELECT item_name FROM trades) n
+WHERE item_name IS NOT NULL AND NOT EXISTS (SELECT 1 FROM catalog c WHERE c.item_name = n.item_name)
+"""

@@ -13,7 +13,7 @@ from hourglass.operators import timeline as tl
 from hourglass.operators import wearable as wb
 from hourglass.operators.health import fitness_summary
 from hourglass.operators.trading import uncached_keys
-from hourglass.session import new_table_path
+from hourglass.session import materialize, new_table_path
 from hourglass.sources.store import merge_upsert, read_table_at, replace_where
 from hourglass.sources.tables import read_table
 
@@ -45,9 +45,11 @@ def device_activity(spark: SparkSession, base: str) -> DataFrame:
     """Categorized device activity split by idle intervals (not stored)."""
     raw = _t(spark, base, "device_events")
     subjects = _t(spark, base, "subjects")
-    return dev.device_activity(
-        dev.window_events_clean(raw, subjects, spark), dev.idle_events_clean(raw, subjects, spark), subjects
-    )
+    # The cleaned tables are each read several times by the split below; materialized once,
+    # the raw events are scanned once per feed kind instead of once per use.
+    windows = materialize(dev.window_events_clean(raw, subjects, spark))
+    idle = materialize(dev.idle_events_clean(raw, subjects, spark))
+    return materialize(dev.device_activity(windows, idle, subjects))
 
 
 def device_activity_mart(spark: SparkSession, base: str) -> DataFrame:
@@ -126,16 +128,20 @@ def unified_events(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF, a
 
 def behavior_timeline(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Dense 15-minute timeline (not stored)."""
-    return tl.behavior_timeline(unified_events(spark, base, as_of), as_of)
+    # The events feed both the slot spine and the overlap table.
+    return tl.behavior_timeline(materialize(unified_events(spark, base, as_of)), as_of)
 
 
 def behavior_timeline_mart(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Dense 15-minute timeline, replacing the recomputed slot range of its table."""
     df = behavior_timeline(spark, base, as_of)
     path = new_table_path(spark, "behavior_timeline")
-    lo = df.agg(F.min("time_slot")).collect()[0][0]
-    scope = (F.col("time_slot") >= F.lit(lo)) & (F.col("time_slot") < F.lit(as_of).cast("timestamp_ntz"))
-    replace_where(df, path, scope, ["slot_date"])
+
+    def recomputed(staged: DataFrame):
+        lo = staged.agg(F.min("time_slot")).first()[0]
+        return (F.col("time_slot") >= F.lit(lo)) & (F.col("time_slot") < F.lit(as_of).cast("timestamp_ntz"))
+
+    replace_where(df, path, recomputed, ["slot_date"])
     return read_table_at(spark, path, schema=df.schema).select(*df.columns)
 
 

@@ -9,7 +9,7 @@ from hourglass.operators import devices as dev
 from hourglass.operators import signals as sig
 from hourglass.operators import timeline as tl
 from hourglass.plans import activity as act
-from hourglass.session import work_root
+from hourglass.session import materialize, work_root
 from hourglass.sources.tables import read_table
 
 
@@ -83,16 +83,16 @@ def _nz(c: str):
 def daily_context(spark: SparkSession, base: str) -> DataFrame:
     """One nested record per subject and day: fitness metrics, sleep efficiency, hours worked,
     meal strings and every daily signal, with its JSON text for downstream generation."""
-    # Shared inputs are materialized once (checkpointed to the shared folder) rather than
+    # Shared inputs are materialized once (written to the shared work folder) rather than
     # recomputed by every signal branch of the join below.
     work_root(spark)
-    activity = act.device_activity(spark, base).checkpoint()
-    work = dev.work_summary(activity, read_table(spark, base, "subjects")).checkpoint()
+    activity = act.device_activity(spark, base)
+    work = materialize(dev.work_summary(activity, read_table(spark, base, "subjects")))
     timeline = tl.behavior_timeline(act.unified_events(spark, base, act.DEFAULT_AS_OF, activity), act.DEFAULT_AS_OF)
-    hourly = tl.hourly_category_minutes(timeline).checkpoint()
-    fitness = act.fitness_summary_mart(spark, base).checkpoint()
-    meals = act.nutrition_mart(spark, base).checkpoint()
-    frame = sig.trend_frame(fitness, work).checkpoint()
+    hourly = materialize(tl.hourly_category_minutes(timeline))
+    fitness = materialize(act.fitness_summary_mart(spark, base))
+    meals = materialize(act.nutrition_mart(spark, base))
+    frame = materialize(sig.trend_frame(fitness, work))
     keys = ["subject_id", "target_date"]
 
     def by_day(df: DataFrame) -> DataFrame:

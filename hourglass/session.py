@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
@@ -47,3 +47,19 @@ def work_root(spark: SparkSession) -> str:
 def new_table_path(spark: SparkSession, name: str) -> str:
     """A fresh, run-unique table location under :func:`work_root`."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as a Parquet table under :func:`work_root` and continue from it.
+
+    Used where a job reads one intermediate result several times (self-joins of a cleaned
+    table, an event stream feeding both a spine and an overlap table, a table rewritten from
+    its own rows): without it every use re-runs the whole lineage and rescans the raw tables.
+    A written table is computed once (an eager ``checkpoint()`` computes its input twice unless
+    it is also cached), is read back with column pruning and filter pushdown, and cuts the
+    lineage, so a lost executor costs a re-read of the copy, not a recomputation.
+    """
+    spark = df.sparkSession
+    path = new_table_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

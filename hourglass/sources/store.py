@@ -2,20 +2,20 @@
 
 Plain Parquet has no MERGE or DELETE, so the upserts below follow the pattern a Spark user
 writes by hand: read only the partitions the update touches, anti-join away the replaced keys,
-union the new rows, cut the lineage with ``checkpoint()`` (the checkpoint folder is shared
-storage), and write the result back with *dynamic* partition overwrite, so untouched partitions
+union the new rows, stage the result as a Parquet table in the shared work folder (cutting
+the lineage, and never reading a table while overwriting it), and write the result back with *dynamic* partition overwrite, so untouched partitions
 are never rewritten.  A table's partition columns must be fixed by its key (a key never moves
 to another partition); rewriting several partitions is not atomic as a whole.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourglass.session import work_root
+from hourglass.session import materialize, work_root
 
 
 def _fs(spark: SparkSession, path: str):
@@ -111,7 +111,7 @@ def merge_upsert(
     spark = updates.sparkSession
     work_root(spark)
     key = list(key)
-    updates = updates.checkpoint()
+    updates = materialize(updates, "upsert")
     if not table_exists(spark, path):
         replace_table(updates, path, partition_by, fmt)
         return
@@ -120,25 +120,29 @@ def merge_upsert(
         touched = updates.select(*partition_by).distinct()
         current = current.join(touched, list(partition_by), "left_semi")
     kept = current.join(updates.select(*key), key, "left_anti")
-    merged = kept.unionByName(updates).checkpoint()
+    merged = materialize(kept.unionByName(updates), "upsert")
     _overwrite_partitions(merged, path, partition_by, fmt)
 
 
 def replace_where(
     rows: DataFrame,
     path: str,
-    scope: Column,
+    scope: Column | Callable[[DataFrame], Column],
     partition_by: Sequence[str] = (),
     fmt: str = "parquet",
 ) -> None:
     """Delete the rows of one scope (a predicate over the table) and insert ``rows`` in its place.
 
     Every row of ``rows`` must satisfy ``scope``.  Rows outside the scope are kept; partitions
-    that receive no new rows are left as they are.
+    that receive no new rows are left as they are.  ``scope`` may be a function of the staged
+    rows, for a scope that depends on them (such as their smallest timestamp): it then reads
+    the staged rows instead of recomputing them.
     """
     spark = rows.sparkSession
     work_root(spark)
-    rows = rows.checkpoint()
+    rows = materialize(rows, "replace")
+    if callable(scope):
+        scope = scope(rows)
     if not table_exists(spark, path):
         replace_table(rows, path, partition_by, fmt)
         return
@@ -147,7 +151,7 @@ def replace_where(
         touched = rows.select(*partition_by).distinct()
         current = current.join(touched, list(partition_by), "left_semi")
     kept = current.where(~F.coalesce(scope, F.lit(False)))
-    merged = kept.unionByName(rows).checkpoint()
+    merged = materialize(kept.unionByName(rows), "replace")
     _overwrite_partitions(merged, path, partition_by, fmt)
 
 
@@ -161,14 +165,14 @@ def compact_table(
 ) -> None:
     """Rewrite small files into fewer large ones; the rows are unchanged.
 
-    The table is staged through the shared checkpoint folder and then written back with
+    The table is staged as a copy in the shared work folder and then written back with
     dynamic partition overwrite, so each partition is swapped in one step.  ``rebalance``
     spreads a large partition over several files instead of one huge task.
     """
     work_root(spark)
     current = read_table_at(spark, path, fmt, schema)
     columns = current.columns
-    staged = current.checkpoint()
+    staged = materialize(current, "compact")
     if partition_by:
         out = staged.repartition(*partition_by)
         if target_files_per_partition > 1:
@@ -206,7 +210,7 @@ def replace_key_ranges(
     partitioned by a date derived from ``range_col``."""
     spark = rows.sparkSession
     work_root(spark)
-    rows = rows.checkpoint()
+    rows = materialize(rows, "replace")
     if not table_exists(spark, path):
         replace_table(rows, path, partition_by, fmt)
         return
@@ -218,5 +222,5 @@ def replace_key_ranges(
     s = scope.select(*keys, F.col(lo_col).alias("_lo")).alias("s")
     cond = [F.col(f"c.{k}") == F.col(f"s.{k}") for k in keys] + [F.col(f"c.{range_col}") >= F.col("s._lo")]
     kept = current.alias("c").join(s, cond, "left_anti")
-    merged = kept.unionByName(rows).checkpoint()
+    merged = materialize(kept.unionByName(rows), "replace")
     _overwrite_partitions(merged, path, partition_by, fmt)

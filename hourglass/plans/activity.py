@@ -126,10 +126,10 @@ def unified_events(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF, a
     )
 
 
-def behavior_timeline(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Dense 15-minute timeline (not stored)."""
+def behavior_timeline(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF, activity: DataFrame | None = None) -> DataFrame:
+    """Dense 15-minute timeline (not stored; ``activity``: device activity already computed)."""
     # The events feed both the slot spine and the overlap table.
-    return tl.behavior_timeline(materialize(unified_events(spark, base, as_of)), as_of)
+    return tl.behavior_timeline(materialize(unified_events(spark, base, as_of, activity)), as_of)
 
 
 def behavior_timeline_mart(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -150,9 +150,10 @@ def hourly_category_minutes(spark: SparkSession, base: str, as_of: str = DEFAULT
     return tl.hourly_category_minutes(behavior_timeline(spark, base, as_of))
 
 
-def work_summary_mart(spark: SparkSession, base: str) -> DataFrame:
-    """Daily work and development scores per subject."""
-    return dev.work_summary(device_activity(spark, base), _t(spark, base, "subjects"))
+def work_summary_mart(spark: SparkSession, base: str, activity: DataFrame | None = None) -> DataFrame:
+    """Daily work and development scores per subject (``activity``: device activity already computed)."""
+    activity = activity if activity is not None else device_activity(spark, base)
+    return dev.work_summary(activity, _t(spark, base, "subjects"))
 
 
 def _meal_days(spark: SparkSession, base: str) -> DataFrame:

@@ -24,6 +24,7 @@ SPAN_START, SPAN_END = "2026-03-01 00:00:00", "2026-06-01 00:00:00"
 
 def key_checks(spark: SparkSession, base: str) -> DataFrame:
     """Duplicate and NULL key counts of the curated tables; raises when any check fails."""
+    activity = act.device_activity(spark, base)
     checks = [
         ("window_events_clean", act.window_events_clean(spark, base), "event_pk"),
         ("idle_events_clean", act.idle_events_clean(spark, base), "event_pk"),
@@ -32,8 +33,8 @@ def key_checks(spark: SparkSession, base: str) -> DataFrame:
         ("wearable_heart_rate", act.wearable_heart_rate(spark, base), "heartrate_pk"),
         ("meal_items", act.meal_items(spark, base), "meal_pk"),
         ("location_segments", act.location_segments(spark, base), "segment_pk"),
-        ("behavior_timeline_mart", act.behavior_timeline(spark, base), "time_slot"),
-        ("work_summary_mart", act.work_summary_mart(spark, base), "target_date"),
+        ("behavior_timeline_mart", act.behavior_timeline(spark, base, activity=activity), "time_slot"),
+        ("work_summary_mart", act.work_summary_mart(spark, base, activity), "target_date"),
         ("fitness_summary_mart", act.fitness_summary_mart(spark, base), "target_date"),
         ("nutrition_mart", act.nutrition_mart(spark, base), "target_date"),
     ]

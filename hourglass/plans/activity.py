@@ -220,3 +220,43 @@ SELECT subject_id, upper(md5(date || meal_type || it.name || CAST(pos AS VARCHAR
        it.quantity AS quantity, it.kcal AS kcal
 FROM numbered WHERE it.name IS NOT NULL
 """
+
+# Nutrient columns: summary key and output column.
+_NUTRIENT_SQL_COLUMNS = [
+    ("energy", "calories_kcal"), ("protein", "protein_g"), ("fat", "fat_g"), ("carbohydrate", "carbs_g"),
+    ("fiber", "fiber_g"), ("salt", "salt_g"), ("saturated_fat", "saturated_fat_g"), ("potassium", "potassium_mg"),
+    ("calcium", "calcium_mg"), ("iron", "iron_mg"), ("vitamin_a", "vitamin_a_mcg"), ("vitamin_e", "vitamin_e_mg"),
+    ("vitamin_b1", "vitamin_b1_mg"), ("vitamin_b2", "vitamin_b2_mg"), ("vitamin_b6", "vitamin_b6_mg"),
+    ("vitamin_c", "vitamin_c_mg"),
+]
+
+NUTRIENT_COLUMNS_SQL = """
+WITH latest AS (
+    SELECT * FROM meal_days
+    QUALIFY row_number() OVER (PARTITION BY subject_id, date ORDER BY fetched_at DESC) = 1
+)
+SELECT subject_id, CAST(date AS DATE) AS target_date, """ + ", ".join(
+    f"nutrition_summary['{key}'].value AS {col}" for key, col in _NUTRIENT_SQL_COLUMNS
+) + """
+FROM latest
+"""
+
+UNCACHED_PLACES_SQL = """
+SELECT DISTINCT place_id FROM timeline_raw t
+WHERE segment_type = 'visit' AND place_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM place_cache c WHERE c.place_id = t.place_id)
+"""
+
+LOCATION_SEGMENTS_SQL = """
+WITH seg AS (
+    SELECT DISTINCT ON (t.subject_id, start_time, end_time, segment_type) t.*, s.time_zone
+    FROM timeline_raw t JOIN subjects s USING (subject_id)
+    WHERE segment_type IN ('visit', 'activity') AND start_time IS NOT NULL AND end_time IS NOT NULL
+)
+SELECT subject_id, upper(md5(start_time || '|' || end_time || '|' || segment_type)) AS segment_pk, segment_type,
+       timezone(time_zone, CAST(start_time AS TIMESTAMPTZ)) AS start_ts,
+       timezone(time_zone, CAST(end_time AS TIMESTAMPTZ)) AS end_ts,
+       CAST(timezone(time_zone, CAST(start_time AS TIMESTAMPTZ)) AS DATE) AS event_date,
+       place_id, place_semantic_type, place_lat_lng, activity_type, distance_meters
+FROM seg
+"""

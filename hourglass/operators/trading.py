@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hourglass.functions.text import normalize_text
 from hourglass.functions.time import floor_hour
+from hourglass.session import materialize
 
 # Expected outcome weights of one crafting batch: 10% fail value, 50% at quality 75, 40% at 45.
 EXPECTED_YIELD = 0.1 + 0.5 * 75 / 99 + 0.4 * 45 / 99
@@ -19,7 +20,8 @@ def recipe_input_prices(priced: DataFrame, recipes: DataFrame, q: float = 0.05)
     input cost ``least(p5(material), fragments_per_material * p5(fragment))``.
 
     Prices are aggregated once per (item, lot cap, hour); only items that take part in a recipe
-    are read, through a join with the (small) distinct role table.
+    are read, through a join with the (small) distinct role table.  The aggregate is staged as a
+    table in the shared work folder (see :func:`hourglass.session.materialize`).
     """
     roles = (
         recipes.select(F.col("material_item").alias("item_name"), F.lit(-1).alias("cap"))
@@ -34,6 +36,9 @@ def recipe_input_prices(priced: DataFrame, recipes: DataFrame, q: float = 0.05)
         .groupBy("item_name", "cap", floor_hour("observed_at").alias("snapshot_hour"))
         .agg(F.percentile("price", F.lit(q)).alias("p5"))
     )
+    # The price table (recipe items x hours, small) is read three times below, as product,
+    # material and fragment prices; staged once, the listings are scanned once, not three times.
+    p5 = materialize(p5, "recipe_prices")
     prod = p5.alias("pp")
     mat = p5.where(F.col("cap") < 0).alias("pm")
     frag = p5.where(F.col("cap") < 0).alias("pf")
@@ -131,7 +136,9 @@ def bargain_listings(
             (F.col("price") * fragment_multiplier).alias("comparable_price"),
         )
     )
-    offers = mat_offers.unionByName(frag_offers)
+    # Offers (recipe items at one hour a day, small) feed the going price and the ranking;
+    # staged once, the listings behind them are scanned once.
+    offers = materialize(mat_offers.unionByName(frag_offers), "bargain_offers")
     group = ["material_item", "snapshot_hour"]
     going = (
         offers.groupBy(*group, "form").agg(F.percentile("comparable_price", F.lit(q)).alias("_p"))

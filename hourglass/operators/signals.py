@@ -97,6 +97,11 @@ def trend_frame(fitness: DataFrame, work: DataFrame, days: int = FRAME_DAYS) ->
     return df.select("subject_id", "target_date", F.sort_array(F.collect_list(row).over(w)).alias("frame"))
 
 
+def _at(arr: Column, i: Column | int) -> Column:
+    """Element ``i`` (1-based, negative from the end), NULL past either end of a short frame."""
+    return F.try_element_at(arr, i if isinstance(i, Column) else F.lit(i))
+
+
 def _last(arr: Column, n: int) -> Column:
     return F.slice(arr, F.greatest(F.size(arr) - (n - 1), F.lit(1)), n)
 
@@ -121,8 +126,8 @@ def sleep_trend(frame: DataFrame, n: int = 3, floor_hours: float = 1.0) -> DataF
     'declining', strictly rising 'improving'."""
     vals = F.transform(F.filter(_last(F.col("frame"), n), lambda x: x["sleep"] > floor_hours), lambda x: x["sleep"])
     pairs = F.sequence(F.lit(1), F.lit(n - 1))
-    falling = F.forall(pairs, lambda i: F.element_at(vals, i) > F.element_at(vals, i + 1))
-    rising = F.forall(pairs, lambda i: F.element_at(vals, i) < F.element_at(vals, i + 1))
+    falling = F.forall(pairs, lambda i: _at(vals, i) > _at(vals, i + 1))
+    rising = F.forall(pairs, lambda i: _at(vals, i) < _at(vals, i + 1))
     full = F.size(vals) == n
     trend = F.when(full & falling, "declining").when(full & rising, "improving")
     return frame.select("subject_id", "target_date", trend.alias("sleep_trend_3d"))
@@ -133,7 +138,7 @@ def resting_hr_rise(frame: DataFrame, n: int = 3, delta: int = 5) -> DataFrame:
     vals = F.transform(
         F.filter(_last(F.col("frame"), n), lambda x: x["rhr"].isNotNull() & (x["rhr"] != 0)), lambda x: x["rhr"]
     )
-    first, last = F.element_at(vals, 1), F.element_at(vals, -1)
+    first, last = _at(vals, 1), _at(vals, -1)
     hit = (F.size(vals) == n) & ((last - first) >= delta)
     return frame.select(
         "subject_id", "target_date",
@@ -147,8 +152,8 @@ def _lagged_r(frame: Column, x: str, y: str, min_pairs: int) -> Column:
     pairs = F.transform(
         F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
         lambda i: F.struct(
-            F.element_at(frame, i)[x].cast("double").alias("x"),
-            F.element_at(frame, i + 1)[y].cast("double").alias("y"),
+            _at(frame, i)[x].cast("double").alias("x"),
+            _at(frame, i + 1)[y].cast("double").alias("y"),
         ),
     )
     pairs = F.when(n >= 2, F.filter(pairs, lambda p: p["x"].isNotNull() & p["y"].isNotNull()))
@@ -208,7 +213,7 @@ def signed_percent(change: Column) -> Column:
 
 def work_score_vs_week(frame: DataFrame, n: int = 7) -> DataFrame:
     """Today's work score against the mean of the frame's last ``n`` rows (NULL scores skipped)."""
-    today = F.element_at("frame", -1)["score"]
+    today = _at(F.col("frame"), -1)["score"]
     scores = F.filter(F.transform(_last(F.col("frame"), n), lambda x: x["score"]), lambda v: v.isNotNull())
     mean = _mean(scores)
     change = F.when(mean != 0, (today - mean) / F.abs(mean) * 100)

@@ -49,7 +49,7 @@ def daily_summary(days: DataFrame) -> DataFrame:
     """One row per (subject, day) of daily metrics; weight converted from pounds."""
     s = F.col("p.activities.summary")
     sl = F.col("p.sleep.summary")
-    rhr = F.element_at(F.col("p.heart.`activities-heart`"), 1)["value"]["restingHeartRate"]
+    rhr = F.try_element_at(F.col("p.heart.`activities-heart`"), F.lit(1))["value"]["restingHeartRate"]
     return days.select(
         "subject_id",
         F.to_date("dt").alias("target_date"),

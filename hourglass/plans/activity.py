@@ -116,7 +116,8 @@ def outing_events(spark: SparkSession, base: str) -> DataFrame:
 
 def unified_events(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF, activity: DataFrame | None = None) -> DataFrame:
     """All interval feeds in one event schema (``activity``: device activity already computed)."""
-    days = _wearable_days(spark, base)
+    # Sleep logs, workouts and heart-rate samples all come from the decoded payload: decode once.
+    days = materialize(_wearable_days(spark, base), "wearable_days")
     return tl.unify_events(
         activity if activity is not None else device_activity(spark, base),
         wb.sleep_events(wb.sleep_logs(days)),
@@ -178,7 +179,7 @@ def nutrition_mart(spark: SparkSession, base: str) -> DataFrame:
 
 def fitness_summary_mart(spark: SparkSession, base: str) -> DataFrame:
     """Daily fitness summary with calories eaten, workouts digest and 7-day means."""
-    days = _wearable_days(spark, base)
+    days = materialize(_wearable_days(spark, base), "wearable_days")
     return fitness_summary(wb.daily_summary(days), wb.activity_logs(days), meal.nutrient_columns(_meal_days(spark, base)))
 
 

@@ -3,7 +3,7 @@ timeline events derived from them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourglass.functions.keys import surrogate_key
@@ -38,6 +38,12 @@ TIMELINE_COLUMNS = [
 ]
 
 
+def _ms_to_whole_sec(ms: Column) -> Column:
+    """Milliseconds to whole seconds by integer division (truncated toward zero)."""
+    q = ms / 1000
+    return F.when(q >= 0, F.floor(q)).otherwise(F.ceil(q)).cast("bigint")
+
+
 def latest_days(raw: DataFrame) -> DataFrame:
     """The latest poll of each (subject, day), with the doubly encoded payload decoded once."""
     latest = dedupe_best(raw, ["subject_id", "dt"], [F.col("fetched_at").desc()])
@@ -90,7 +96,7 @@ def sleep_logs(days: DataFrame) -> DataFrame:
         F.col("e.isMainSleep").alias("is_main_sleep"),
         F.col("e.startTime").try_cast("timestamp_ntz").alias("start_ts"),
         F.col("e.endTime").try_cast("timestamp_ntz").alias("end_ts"),
-        F.floor(F.col("e.duration") / 1000).cast("bigint").alias("duration_sec"),
+        _ms_to_whole_sec(F.col("e.duration")).alias("duration_sec"),
         F.col("e.minutesAsleep").alias("minutes_asleep"),
         F.col("e.efficiency").alias("efficiency"),
     )
@@ -109,7 +115,7 @@ def activity_logs(days: DataFrame) -> DataFrame:
         F.to_date("dt").alias("activity_date"),
         F.col("e.name").alias("name"),
         F.try_to_timestamp(start, F.lit("yyyy-MM-dd HH:mm")).cast("timestamp_ntz").alias("start_ts"),
-        F.floor(F.col("e.duration") / 1000).cast("bigint").alias("duration_sec"),
+        _ms_to_whole_sec(F.col("e.duration")).alias("duration_sec"),
         F.col("e.steps").alias("steps"),
         F.col("e.calories").alias("calories"),
         F.col("e.distance").alias("distance"),

@@ -261,3 +261,48 @@ SELECT subject_id, upper(md5(start_time || '|' || end_time || '|' || segment_typ
        place_id, place_semantic_type, place_lat_lng, activity_type, distance_meters
 FROM seg
 """
+
+_SLEEP_LOGS = """
+sleep_latest AS (
+    SELECT subject_id, dt, json_extract_string(raw_json, '$.raw_json') AS payload FROM wearable_days
+    QUALIFY row_number() OVER (PARTITION BY subject_id, dt ORDER BY fetched_at DESC) = 1
+),
+sleep_entries AS (
+    SELECT subject_id, dt, unnest(from_json(json_extract(payload, '$.sleep.sleep'),
+        '[{"logId": "BIGINT", "isMainSleep": "BOOLEAN", "startTime": "VARCHAR", "endTime": "VARCHAR",
+           "duration": "BIGINT", "minutesAsleep": "BIGINT", "efficiency": "BIGINT"}]')) AS e
+    FROM sleep_latest
+),
+sleep_logs AS (
+    SELECT subject_id, e.logId AS log_id, CAST(dt AS DATE) AS sleep_date, e.isMainSleep AS is_main_sleep,
+           TRY_CAST(e.startTime AS TIMESTAMP) AS start_ts, TRY_CAST(e.endTime AS TIMESTAMP) AS end_ts,
+           CAST(trunc(e.duration / 1000) AS BIGINT) AS duration_sec, e.minutesAsleep AS minutes_asleep,
+           e.efficiency AS efficiency
+    FROM sleep_entries WHERE e.logId IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY subject_id, e.logId ORDER BY dt DESC) = 1
+)"""
+
+WEARABLE_SLEEP_LOGS_SQL = f"""
+WITH {_SLEEP_LOGS}
+SELECT * FROM sleep_logs
+"""
+
+SLEEP_EVENTS_SQL = f"""
+WITH {_SLEEP_LOGS}
+SELECT subject_id, upper(md5('fitbit_sleep|' || CAST(log_id AS VARCHAR))) AS event_pk, CAST(start_ts AS DATE) AS event_date,
+       'fitbit' AS source_system, 'fitbit_sleep' AS source_detail, start_ts, end_ts, 'SLEEP' AS cat_main,
+       CASE WHEN is_main_sleep THEN 'main sleep' ELSE 'nap' END AS cat_sub, 100 AS priority
+FROM sleep_logs
+"""
+
+OUTING_EVENTS_SQL = f"""
+WITH segments AS ({LOCATION_SEGMENTS_SQL})
+SELECT subject_id, segment_pk AS event_pk, event_date, 'timeline' AS source_system,
+       CASE WHEN segment_type = 'visit' THEN 'timeline_visit' ELSE 'timeline_activity' END AS source_detail,
+       start_ts, end_ts, 'OUTING' AS cat_main,
+       CASE WHEN segment_type = 'visit' THEN 'stay' WHEN activity_type = 'IN_VEHICLE' THEN 'by car' ELSE 'by bicycle' END AS cat_sub,
+       20 AS priority
+FROM segments
+WHERE (segment_type = 'visit' AND (place_semantic_type IS NULL OR place_semantic_type NOT LIKE '%HOME%'))
+   OR (segment_type = 'activity' AND activity_type IN ('IN_VEHICLE', 'ON_BICYCLE'))
+"""

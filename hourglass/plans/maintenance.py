@@ -140,3 +140,21 @@ def relative_period_listings(spark: SparkSession, base: str, period: str = "1w",
                              as_of: str = "2026-06-01 00:00:00", anchored: bool = True) -> DataFrame:
     """Listings of the last N days, weeks or months before ``as_of`` (anchored at 21:00)."""
     return relative_period(read_table(spark, base, "listings"), period, as_of, 21 if anchored else None)
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names), restating what
+# the job of the same name returns; tests compare the two row for row.  White space is the
+# Unicode White_Space set.
+RECENT_USER_STATEMENTS_SQL = r"""
+WITH users AS (
+    SELECT conv_id, turn, regexp_replace(text, '^[\s\x0B\x85\p{Z}]+|[\s\x0B\x85\p{Z}]+$', '', 'g') AS statement
+    FROM conversations WHERE lower(trim(role)) = 'user'
+),
+kept AS (
+    SELECT *, row_number() OVER (PARTITION BY conv_id ORDER BY turn DESC, statement DESC) AS back,
+           count(*) OVER (PARTITION BY conv_id) AS n
+    FROM users WHERE statement IS NOT NULL AND statement <> ''
+)
+SELECT conv_id, CAST(least(n, 15) - back + 1 AS INTEGER) AS position, turn, statement
+FROM kept WHERE back <= 15
+"""

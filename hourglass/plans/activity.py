@@ -306,3 +306,36 @@ FROM segments
 WHERE (segment_type = 'visit' AND (place_semantic_type IS NULL OR place_semantic_type NOT LIKE '%HOME%'))
    OR (segment_type = 'activity' AND activity_type IN ('IN_VEHICLE', 'ON_BICYCLE'))
 """
+
+_ACTIVITY_LOGS = """
+activity_latest AS (
+    SELECT subject_id, dt, json_extract_string(raw_json, '$.raw_json') AS payload FROM wearable_days
+    QUALIFY row_number() OVER (PARTITION BY subject_id, dt ORDER BY fetched_at DESC) = 1
+),
+activity_entries AS (
+    SELECT subject_id, dt, unnest(from_json(json_extract(payload, '$.activities.activities'),
+        '[{"logId": "BIGINT", "name": "VARCHAR", "startDate": "VARCHAR", "startTime": "VARCHAR",
+           "duration": "BIGINT", "steps": "BIGINT", "calories": "BIGINT", "distance": "DOUBLE"}]')) AS e
+    FROM activity_latest
+),
+activity_logs AS (
+    SELECT subject_id, e.logId AS log_id, CAST(dt AS DATE) AS activity_date, e.name AS name,
+           try_strptime(e.startDate || ' ' || e.startTime, '%Y-%m-%d %H:%M') AS start_ts,
+           CAST(trunc(e.duration / 1000) AS BIGINT) AS duration_sec, e.steps AS steps, e.calories AS calories,
+           e.distance AS distance
+    FROM activity_entries WHERE e.logId IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY subject_id, e.logId ORDER BY dt DESC) = 1
+)"""
+
+WEARABLE_ACTIVITY_LOGS_SQL = f"""
+WITH {_ACTIVITY_LOGS}
+SELECT * FROM activity_logs
+"""
+
+EXERCISE_EVENTS_SQL = f"""
+WITH {_ACTIVITY_LOGS}
+SELECT subject_id, upper(md5('fitbit_activity|' || CAST(log_id AS VARCHAR))) AS event_pk, CAST(start_ts AS DATE) AS event_date,
+       'fitbit' AS source_system, 'fitbit_activity' AS source_detail, start_ts,
+       start_ts + to_seconds(duration_sec) AS end_ts, 'HEALTH' AS cat_main, name AS cat_sub, 90 AS priority
+FROM activity_logs WHERE name IS NOT NULL AND lower(name) NOT IN ('walk', 'walking')
+"""

@@ -339,3 +339,32 @@ SELECT subject_id, upper(md5('fitbit_activity|' || CAST(log_id AS VARCHAR))) AS
        start_ts + to_seconds(duration_sec) AS end_ts, 'HEALTH' AS cat_main, name AS cat_sub, 90 AS priority
 FROM activity_logs WHERE name IS NOT NULL AND lower(name) NOT IN ('walk', 'walking')
 """
+
+STAYS_MART_SQL = f"""
+WITH segments AS ({LOCATION_SEGMENTS_SQL}),
+visits AS (
+    SELECT *,
+           CASE WHEN regexp_matches(place_lat_lng, '^\\s*([+-]?\\d+(?:\\.\\d+)?)°\\s*,\\s*([+-]?\\d+(?:\\.\\d+)?)°\\s*$')
+                THEN TRY_CAST(regexp_extract(place_lat_lng, '^\\s*([+-]?\\d+(?:\\.\\d+)?)°', 1) AS DOUBLE) END AS lat,
+           CASE WHEN regexp_matches(place_lat_lng, '^\\s*([+-]?\\d+(?:\\.\\d+)?)°\\s*,\\s*([+-]?\\d+(?:\\.\\d+)?)°\\s*$')
+                THEN TRY_CAST(regexp_extract(place_lat_lng, ',\\s*([+-]?\\d+(?:\\.\\d+)?)°\\s*$', 1) AS DOUBLE) END AS lng
+    FROM segments
+    WHERE segment_type = 'visit' AND (place_semantic_type IS NULL OR place_semantic_type NOT LIKE '%HOME%')
+),
+away AS (
+    SELECT v.* FROM visits v JOIN subjects h USING (subject_id)
+    WHERE v.lat IS NOT NULL AND v.lng IS NOT NULL
+      AND 2 * 6371010.0 * asin(least(1.0, sqrt(
+            pow(sin((radians(v.lat) - radians(h.home_lat)) / 2), 2)
+            + cos(radians(h.home_lat)) * cos(radians(v.lat)) * pow(sin((radians(v.lng) - radians(h.home_lng)) / 2), 2)))) > 150
+),
+places AS (
+    SELECT place_id, place_name, formatted_address FROM place_cache WHERE place_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY place_id ORDER BY fetched_at DESC) = 1
+)
+SELECT a.subject_id, a.segment_pk AS stay_pk, a.event_date AS stay_date,
+       coalesce(p.place_name, 'Unknown Place') AS place_name, a.place_id, p.formatted_address,
+       a.lat, a.lng, a.start_ts AS arrived_at, a.end_ts AS departed_at,
+       CAST(floor(trunc(epoch(a.end_ts) - epoch(a.start_ts)) / 60) AS BIGINT) AS duration_min
+FROM away a LEFT JOIN places p USING (place_id)
+"""

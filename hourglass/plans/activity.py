@@ -368,3 +368,32 @@ SELECT a.subject_id, a.segment_pk AS stay_pk, a.event_date AS stay_date,
        CAST(floor(trunc(epoch(a.end_ts) - epoch(a.start_ts)) / 60) AS BIGINT) AS duration_min
 FROM away a LEFT JOIN places p USING (place_id)
 """
+
+WEARABLE_DAILY_SUMMARY_SQL = """
+WITH latest AS (
+    SELECT subject_id, dt, json_extract_string(raw_json, '$.raw_json') AS payload FROM wearable_days
+    QUALIFY row_number() OVER (PARTITION BY subject_id, dt ORDER BY fetched_at DESC) = 1
+)
+SELECT subject_id, CAST(dt AS DATE) AS target_date,
+       TRY_CAST(json_extract(payload, '$.activities.summary.steps') AS BIGINT) AS steps,
+       TRY_CAST(json_extract(payload, '$.activities.summary.caloriesOut') AS BIGINT) AS calories_out,
+       TRY_CAST(json_extract(payload, '$.activities.summary.activityCalories') AS BIGINT) AS activity_calories,
+       TRY_CAST(json_extract(payload, '$.activities.summary.caloriesBMR') AS BIGINT) AS calories_bmr,
+       TRY_CAST(json_extract(payload, '$.activities.summary.floors') AS BIGINT) AS floors,
+       TRY_CAST(json_extract(payload, '$.activities.summary.elevation') AS DOUBLE) AS elevation,
+       TRY_CAST(json_extract(payload, '$.activities.summary.sedentaryMinutes') AS BIGINT) AS sedentary_minutes,
+       TRY_CAST(json_extract(payload, '$.activities.summary.lightlyActiveMinutes') AS BIGINT) AS lightly_active_minutes,
+       TRY_CAST(json_extract(payload, '$.activities.summary.fairlyActiveMinutes') AS BIGINT) AS fairly_active_minutes,
+       TRY_CAST(json_extract(payload, '$.activities.summary.veryActiveMinutes') AS BIGINT) AS very_active_minutes,
+       TRY_CAST(json_extract(payload, '$.sleep.summary.totalMinutesAsleep') AS BIGINT) AS total_minutes_asleep,
+       TRY_CAST(json_extract(payload, '$.sleep.summary.totalTimeInBed') AS BIGINT) AS total_time_in_bed,
+       TRY_CAST(json_extract(payload, '$.sleep.summary.stages.deep') AS BIGINT) AS sleep_deep_minutes,
+       TRY_CAST(json_extract(payload, '$.sleep.summary.stages.light') AS BIGINT) AS sleep_light_minutes,
+       TRY_CAST(json_extract(payload, '$.sleep.summary.stages.rem') AS BIGINT) AS sleep_rem_minutes,
+       TRY_CAST(json_extract(payload, '$.sleep.summary.stages.wake') AS BIGINT) AS sleep_wake_minutes,
+       TRY_CAST(json_extract(payload, '$.heart."activities-heart"[0].value.restingHeartRate') AS BIGINT) AS resting_heart_rate,
+       round(TRY_CAST(json_extract(payload, '$.body.body.weight') AS DOUBLE) * 0.453592, 1) AS weight_kg,
+       TRY_CAST(json_extract(payload, '$.body.body.fat') AS DOUBLE) AS body_fat_pct,
+       TRY_CAST(json_extract(payload, '$.body.body.bmi') AS DOUBLE) AS bmi
+FROM latest
+"""

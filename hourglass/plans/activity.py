@@ -397,3 +397,18 @@ SELECT subject_id, CAST(dt AS DATE) AS target_date,
        TRY_CAST(json_extract(payload, '$.body.body.bmi') AS DOUBLE) AS bmi
 FROM latest
 """
+
+LOCATION_WAYPOINTS_SQL = """
+WITH paths AS (
+    SELECT t.subject_id, s.time_zone, t.start_time, t.end_time,
+           unnest(from_json(t.route_points_json, '[{"time": "VARCHAR", "lat": "DOUBLE", "lng": "DOUBLE"}]')) AS pt
+    FROM timeline_raw t JOIN subjects s USING (subject_id)
+    WHERE t.segment_type = 'timelinePath'
+)
+SELECT DISTINCT subject_id,
+       timezone(time_zone, TRY_CAST(start_time AS TIMESTAMPTZ)) AS path_start_ts,
+       timezone(time_zone, TRY_CAST(end_time AS TIMESTAMPTZ)) AS path_end_ts,
+       timezone(time_zone, TRY_CAST(pt.time AS TIMESTAMPTZ)) AS point_ts,
+       pt.lat AS lat, pt.lng AS lng
+FROM paths WHERE pt.lat IS NOT NULL
+"""

@@ -412,3 +412,43 @@ SELECT DISTINCT subject_id,
        pt.lat AS lat, pt.lng AS lng
 FROM paths WHERE pt.lat IS NOT NULL
 """
+
+_HEART_RATE = """
+hr_latest AS (
+    SELECT subject_id, dt, json_extract_string(raw_json, '$.raw_json') AS payload FROM wearable_days
+    QUALIFY row_number() OVER (PARTITION BY subject_id, dt ORDER BY fetched_at DESC) = 1
+),
+hr_entries AS (
+    SELECT subject_id, dt, unnest(from_json(json_extract(payload, '$.heart."activities-heart-intraday".dataset'),
+                                            '[{"time": "VARCHAR", "value": "BIGINT"}]')) AS e
+    FROM hr_latest
+),
+heart_rate AS (
+    SELECT DISTINCT subject_id, TRY_CAST(dt || ' ' || e.time AS TIMESTAMP) AS ts, e.value AS bpm,
+           upper(md5(dt || 'T' || e.time)) AS heartrate_pk
+    FROM hr_entries WHERE e.time IS NOT NULL
+)"""
+
+WEARABLE_HEART_RATE_SQL = f"""
+WITH {_HEART_RATE}
+SELECT * FROM heart_rate
+"""
+
+HEART_RATE_GAPS_SQL = f"""
+WITH {_HEART_RATE},
+gaps AS (
+    SELECT subject_id, ts AS start_ts,
+           coalesce(lead(ts) OVER (PARTITION BY subject_id ORDER BY ts), TIMESTAMP '2026-06-01 00:00:00') AS end_ts
+    FROM (SELECT DISTINCT subject_id, ts FROM heart_rate WHERE ts <= TIMESTAMP '2026-06-01 00:00:00') samples
+),
+sized AS (
+    SELECT *, epoch_us(end_ts) - epoch_us(start_ts) AS gap_us FROM gaps
+)
+SELECT subject_id,
+       upper(md5('fitbit_hr_gap|' || strftime(start_ts, '%Y-%m-%d %H:%M:%S') || '|' || strftime(end_ts, '%Y-%m-%d %H:%M:%S'))) AS event_pk,
+       CAST(start_ts AS DATE) AS event_date, 'fitbit' AS source_system, 'fitbit_hr_gap' AS source_detail, start_ts, end_ts,
+       CASE WHEN gap_us >= 18000000000 THEN 'UNKNOWN' ELSE 'BATH' END AS cat_main,
+       CASE WHEN gap_us >= 18000000000 THEN 'unknown' ELSE 'bath' END AS cat_sub,
+       CASE WHEN gap_us >= 18000000000 THEN 12 ELSE 15 END AS priority
+FROM sized WHERE gap_us >= 900000000
+"""

@@ -294,3 +294,21 @@ UNCACHED_ITEMS_SQL = """
 SELECT item_name FROM (SELECT item_name FROM listings UNION SELECT item_name FROM trades) n
 WHERE item_name IS NOT NULL AND NOT EXISTS (SELECT 1 FROM catalog c WHERE c.item_name = n.item_name)
 """
+
+PRICE_BASELINE_MART_SQL = f"""
+WITH {_HOURLY_BARS},
+daily AS (
+    SELECT item_id, date_trunc('day', ts_hour) AS ts_day, avg(p5_price) AS p5_day, avg(vwap) AS vwap_day
+    FROM bars GROUP BY item_id, date_trunc('day', ts_hour)
+),
+rolled AS (
+    SELECT *,
+           avg(p5_day) OVER (PARTITION BY item_id ORDER BY ts_day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS ma7_p5,
+           avg(p5_day) OVER (PARTITION BY item_id ORDER BY ts_day ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS ma30_p5,
+           stddev_samp(p5_day) OVER (PARTITION BY item_id ORDER BY ts_day ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS sd30_p5
+    FROM daily
+)
+SELECT item_id, ts_day, p5_day, vwap_day, ma7_p5, ma30_p5, sd30_p5,
+       CASE WHEN sd30_p5 IS NULL OR sd30_p5 = 0 THEN NULL ELSE (p5_day - ma30_p5) / sd30_p5 END AS z30_p5
+FROM rolled
+"""

@@ -312,3 +312,29 @@ SELECT item_id, ts_day, p5_day, vwap_day, ma7_p5, ma30_p5, sd30_p5,
        CASE WHEN sd30_p5 IS NULL OR sd30_p5 = 0 THEN NULL ELSE (p5_day - ma30_p5) / sd30_p5 END AS z30_p5
 FROM rolled
 """
+
+EXPECTED_PROFIT_SQL = f"""
+WITH {_PRICED_LISTINGS},
+item_p5 AS (
+    SELECT item_name, date_trunc('hour', observed_at) AS h, quantile_cont(price, 0.05) AS p5
+    FROM priced GROUP BY item_name, date_trunc('hour', observed_at)
+),
+product_p5 AS (
+    SELECT r.recipe_id, date_trunc('hour', p.observed_at) AS h, quantile_cont(p.price, 0.05) AS pp
+    FROM priced p JOIN recipes r ON p.item_name = r.product_item AND p.quantity <= r.product_lot_cap
+    GROUP BY r.recipe_id, date_trunc('hour', p.observed_at)
+),
+costed AS (
+    SELECT pc.h AS snapshot_hour, r.recipe_id, pc.pp AS product_p5,
+           least(pm.p5, r.fragments_per_material * pf.p5) AS input_cost,
+           r.fee_rate, r.products_per_batch, r.materials_per_batch
+    FROM recipes r
+    JOIN product_p5 pc ON pc.recipe_id = r.recipe_id
+    LEFT JOIN item_p5 pm ON pm.item_name = r.material_item AND pm.h = pc.h
+    LEFT JOIN item_p5 pf ON pf.item_name = r.fragment_item AND pf.h = pc.h
+)
+SELECT snapshot_hour, recipe_id, product_p5, input_cost,
+       CAST(trunc(product_p5 * (0.1 + 0.5 * 75.0 / 99 + 0.4 * 45.0 / 99) * fee_rate * products_per_batch
+                  - materials_per_batch * input_cost) AS BIGINT) AS expected_profit
+FROM costed WHERE product_p5 IS NOT NULL AND input_cost IS NOT NULL
+"""

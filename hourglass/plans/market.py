@@ -338,3 +338,36 @@ SELECT snapshot_hour, recipe_id, product_p5, input_cost,
                   - materials_per_batch * input_cost) AS BIGINT) AS expected_profit
 FROM costed WHERE product_p5 IS NOT NULL AND input_cost IS NOT NULL
 """
+
+REALIZED_PROFIT_SQL = f"""
+WITH {_PRICED_LISTINGS},
+item_p5 AS (
+    SELECT item_name, date_trunc('hour', observed_at) AS h, quantile_cont(price, 0.05) AS p5
+    FROM priced GROUP BY item_name, date_trunc('hour', observed_at)
+),
+product_p5 AS (
+    SELECT r.recipe_id, date_trunc('hour', p.observed_at) AS h, quantile_cont(p.price, 0.05) AS pp
+    FROM priced p JOIN recipes r ON p.item_name = r.product_item AND p.quantity <= r.product_lot_cap
+    GROUP BY r.recipe_id, date_trunc('hour', p.observed_at)
+),
+costed AS (
+    SELECT pc.h, r.recipe_id, pc.pp, least(pm.p5, r.fragments_per_material * pf.p5) AS input_cost
+    FROM recipes r
+    JOIN product_p5 pc ON pc.recipe_id = r.recipe_id
+    LEFT JOIN item_p5 pm ON pm.item_name = r.material_item AND pm.h = pc.h
+    LEFT JOIN item_p5 pf ON pf.item_name = r.fragment_item AND pf.h = pc.h
+),
+latest AS (
+    SELECT recipe_id, pp, input_cost FROM costed WHERE pp IS NOT NULL AND input_cost IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY recipe_id ORDER BY h DESC) = 1
+),
+counts AS (
+    SELECT account_id, recipe_id, count(*) AS n_all, count(*) FILTER (WHERE outcome = 'q45') AS n45,
+           count(*) FILTER (WHERE outcome = 'q75') AS n75, count(*) FILTER (WHERE outcome = 'full') AS n_full
+    FROM craft_runs WHERE outcome IS NOT NULL GROUP BY account_id, recipe_id
+)
+SELECT c.account_id, c.recipe_id, c.n_all, c.n45, c.n75, c.n_full,
+       CAST(trunc(r.fee_rate * l.pp * (c.n45 * 45.0 / 99 + c.n75 * 75.0 / 99 + c.n_full)
+                  - r.materials_per_batch * l.input_cost * c.n_all / r.products_per_batch) AS BIGINT) AS realized_profit
+FROM counts c LEFT JOIN recipes r USING (recipe_id) LEFT JOIN latest l USING (recipe_id)
+"""

@@ -158,3 +158,14 @@ kept AS (
 SELECT conv_id, CAST(least(n, 15) - back + 1 AS INTEGER) AS position, turn, statement
 FROM kept WHERE back <= 15
 """
+
+PRICE_RANGE_SCAN_SQL = """
+SELECT item_name, unit_price, quantity, observed_at FROM listings
+WHERE observed_at BETWEEN TIMESTAMP '2026-03-01 00:00:00' AND TIMESTAMP '2026-06-01 00:00:00'
+"""
+
+# The default weekly report: the week ending at the last 21:00 before 2026-06-01 00:00.
+RELATIVE_PERIOD_LISTINGS_SQL = """
+SELECT item_name, unit_price, quantity, observed_at FROM listings
+WHERE observed_at BETWEEN TIMESTAMP '2026-05-24 21:00:00' AND TIMESTAMP '2026-05-31 21:00:00'
+"""

@@ -169,3 +169,16 @@ RELATIVE_PERIOD_LISTINGS_SQL = """
 SELECT item_name, unit_price, quantity, observed_at FROM listings
 WHERE observed_at BETWEEN TIMESTAMP '2026-05-24 21:00:00' AND TIMESTAMP '2026-05-31 21:00:00'
 """
+
+BOARD_POSTS_PARSE_SQL = r"""
+WITH latest AS (
+    SELECT * FROM board_posts
+    QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY fetched_at DESC) = 1
+),
+found AS (
+    SELECT *, regexp_extract(posted_raw, '(\d{4}-\d{2}-\d{2} \d{2}:\d{2}|\d{4}/\d{2}/\d{2} \d{2}:\d{2})', 1) AS t
+    FROM latest
+)
+SELECT post_id, title, link, author, try_strptime(replace(t, '/', '-'), '%Y-%m-%d %H:%M') AS posting_time, content
+FROM found WHERE try_strptime(replace(t, '/', '-'), '%Y-%m-%d %H:%M') IS NOT NULL
+"""

@@ -452,3 +452,22 @@ SELECT subject_id,
        CASE WHEN gap_us >= 18000000000 THEN 12 ELSE 15 END AS priority
 FROM sized WHERE gap_us >= 900000000
 """
+
+_MEALS = ("breakfast", "lunch", "dinner", "snack")
+
+NUTRITION_MART_SQL = f"""
+WITH items AS ({MEAL_ITEMS_SQL}),
+nutrients AS ({NUTRIENT_COLUMNS_SQL}),
+per_meal AS (
+    SELECT subject_id, meal_date, meal_type, string_agg(item_name, '||' ORDER BY item_position) AS names,
+           sum(kcal) AS kcal
+    FROM items GROUP BY subject_id, meal_date, meal_type
+)
+SELECT n.subject_id, n.target_date, """ + ", ".join(
+    f"coalesce({m}.names, '') AS {m}_items, CAST(coalesce({m}.kcal, 0) AS DOUBLE) AS {m}_calories" for m in _MEALS
+) + ", " + ", ".join(f"n.{col}" for _, col in _NUTRIENT_SQL_COLUMNS) + """
+FROM nutrients n""" + "".join(
+    f"""
+LEFT JOIN per_meal {m} ON {m}.subject_id = n.subject_id AND {m}.meal_date = n.target_date AND {m}.meal_type = '{m}'"""
+    for m in _MEALS
+) + "\n"

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourglass.llm import packing, simhash, windows
+from hourglass.llm import contamination, licenses, lines, packing, pages, quality, secrets, simhash, token_counts, windows
+from hourglass.session import new_table_path
 from hourglass.sources.tables import read_table
 
 
@@ -31,3 +32,51 @@ def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = windows.remove_repeats(read_table(spark, sf_dir, "documents"))
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
     return found.select("doc_id", "n_words", removed.alias("n_removed"), "kept_sha256")
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page, with its length."""
+    found = pages.extract_text(read_table(spark, sf_dir, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def token_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents and tokens per source, language and tokenizer, from a first batch with all documents."""
+    counts = token_counts.count_tokens(read_table(spark, sf_dir, "documents"), word_tokenizer(), "word_bpe_49k")
+    table = new_table_path(spark, "token-counts")
+    token_counts.commit(spark, table, "first-load", token_counts.changes(None, counts))
+    return token_counts.totals(spark, table)
+
+
+def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document and benchmark item of which the document holds a copy or a slightly edited one."""
+    return contamination.find_contamination(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def judged_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's counts, and whether fixed and learned quality rules keep it."""
+    docs = read_table(spark, sf_dir, "documents")
+    found = quality.judge(docs, quality.fit_rules(docs, read_table(spark, sf_dir, "labels")))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule")
+
+
+def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's secrets: counts by kind, their places, and a digest of those of the basic kinds."""
+    found = secrets.find_secrets(read_table(spark, sf_dir, "documents"))
+    base = [k.name for k in secrets.BASE]
+    count = lambda name: F.size(F.filter("found", lambda s: s["kind"] == name)).cast("long").alias(f"n_{name}")
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select("doc_id", *map(count, base),
+                        F.sha2(joined(F.filter("found", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
+                        joined(F.col("found")).alias("spans"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents without the runs of lines that earlier documents hold."""
+    return lines.remove_repeated_lines(read_table(spark, sf_dir, "documents"))
+
+
+def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every paragraph of a document that states a licence, with the licence's family."""
+    docs = read_table(spark, sf_dir, "documents")
+    return licenses.find_licenses(docs, licenses.fit(docs))

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from hourglass.llm.words import word_hashes
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
-#: Windows that one group compares, about; there are as many groups as the table needs.
-WINDOWS_A_GROUP = 2_000_000
+#: Windows that one group compares, about, and the least number of groups, so that many tasks share small tables too.
+WINDOWS_A_GROUP, LEAST_GROUPS = 2_000_000, 128
+#: Bytes of text that a task turns into windows at a time; a longer text is taken alone.
+TEXT_AT_ONCE = 16 << 20
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
@@ -28,6 +30,13 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in parts whose texts have about :data:`TEXT_AT_ONCE` bytes."""
+    block = np.cumsum([len(t.as_buffer()) for t in batch.column(1)]) // TEXT_AT_ONCE
+    cuts = np.r_[0, np.flatnonzero(np.diff(block)) + 1, len(block)]
+    return (batch.slice(a, b - a) for a, b in zip(cuts.tolist(), cuts[1:].tolist()) if b > a)
+
+
 def _pack(values: np.ndarray) -> bytes:
     """Ascending numbers as compressed differences, one byte plane after the other."""
     planes = np.diff(values, prepend=values.dtype.type(0)).view(np.uint8).reshape(-1, values.dtype.itemsize).T
@@ -51,7 +60,7 @@ def _repeats(docs: DataFrame, size: int, groups: int) -> DataFrame:
     bits = int(math.log2(groups))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in _parts(whole)):
             ids = batch.column(0).to_numpy()
             order = np.argsort(ids, kind="stable")
             hashes, lengths = [], []
@@ -66,7 +75,7 @@ def _repeats(docs: DataFrame, size: int, groups: int) -> DataFrame:
             first = ids[doc[np.maximum.accumulate(np.where(new, np.arange(len(hashes)), 0))]] if len(hashes) else ids
             yield from _answers(ids[doc[~new]], hashes[~new], first[~new])
             hashes, doc = hashes[new], doc[new]
-            ends = np.searchsorted(hashes >> np.uint64(64 - bits), np.arange(groups + 1)) if bits else [0, len(hashes)]
+            ends = np.searchsorted(hashes >> np.uint64(64 - bits), np.arange(groups + 1)) 
             rows = []
             for group in range(groups):
                 a, b = ends[group], ends[group + 1]
@@ -133,7 +142,7 @@ def remove_repeats(docs: DataFrame, size: int = 13, id_col: str = "doc_id", text
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = 1 << max(0, math.ceil(math.log2(max(1, total / 6 / WINDOWS_A_GROUP))))
+    groups = 1 << math.ceil(math.log2(max(LEAST_GROUPS, total / 6 / WINDOWS_A_GROUP)))
     found = _repeats(docs.where("id IS NOT NULL"), size, groups)
     found = found.groupBy("id").agg(F.collect_list("hashes").alias("hashes"))
 

@@ -36,12 +36,9 @@ class _Memo(dict):
         return value
 
 
-_hashes = _Memo(xxh64_intdigest)
-
-
 def word_hashes(words: list[bytes]) -> np.ndarray:
     """The XXH64 value of each word."""
-    return np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
+    return np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
 
 
 class Tokenizer:

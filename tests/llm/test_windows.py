@@ -43,7 +43,8 @@ def documents():
 
 
 def test_removal_equals_all_windows(spark, monkeypatch):
-    monkeypatch.setattr(windows, "WINDOWS_A_GROUP", 9000)
+    monkeypatch.setattr(windows, "LEAST_GROUPS", 4)
+    monkeypatch.setattr(windows, "TEXT_AT_ONCE", 5000)
     rows = documents()
     docs = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, hashes int").repartition(5)
     got = windows.remove_repeats(docs, 5).collect()

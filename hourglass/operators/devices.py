@@ -32,7 +32,7 @@ def _typed_events(device_events: DataFrame, subjects: DataFrame, prefix: str, sp
         device_events.where(F.col("feed").startswith(prefix))
         .where(F.col("event_id").isNotNull() & F.col("timestamp").isNotNull())
         .join(zones, "subject_id", "left")
-        .withColumn("host", F.substring(F.col("feed"), len(prefix) + 1, 1000))
+        .withColumn("host", F.substr("feed", F.lit(len(prefix) + 1)))
         .withColumn("start_ts", to_local("timestamp", "time_zone", spark))
         .where(F.col("start_ts").isNotNull() & (F.col("duration") > 0))
         .withColumn("end_ts", F.col("start_ts") + seconds(F.col("duration")))

@@ -116,7 +116,7 @@ def stays(segments: DataFrame, cache: DataFrame, subjects: DataFrame, radius_m:
 
 def routes(points: DataFrame, segments: DataFrame, min_points: int = 2, min_spread: float = 0.0005) -> DataFrame:
     """Paths as time-ordered JSON point arrays with enough points and spread, labelled with
-    the overlapping activity segment whose type sorts first ('UNKNOWN' when none)."""
+    the overlapping activity segment whose type sorts first, one without a type last ('UNKNOWN' when none)."""
     path = ["subject_id", "path_start_ts", "path_end_ts"]
     grouped = points.groupBy(*path).agg(
         F.sort_array(F.collect_list(F.struct("point_ts", "lat", "lng"))).alias("_pts"),
@@ -141,7 +141,7 @@ def routes(points: DataFrame, segments: DataFrame, min_points: int = 2, min_spre
         labelled_in, acts, ["subject_id"], "started_at", ["activity_type", "distance_meters", "act_start"]
     )
     best = pairs.groupBy("subject_id", "started_at", "ended_at").agg(
-        F.min(F.struct(F.col("activity_type"), F.col("act_start"), F.col("distance_meters"))).alias("_best")
+        F.min(F.struct(F.col("activity_type").isNull(), F.col("activity_type"), F.col("act_start"), F.col("distance_meters"))).alias("_best")
     )
     df = paths.join(best, ["subject_id", "started_at", "ended_at"], "left")
     return df.select(

@@ -293,32 +293,20 @@ def volume_zscore(priced: DataFrame, n: int = 168) -> DataFrame:
     """Offered volume per item-hour on a dense grid (empty hour 0), z-scored against the
     trailing ``n`` grid hours; NULL before ``n`` hours exist or at zero deviation.
 
-    Volumes are integers, so the trailing sums of v and v^2 are taken as exact differences of
-    running (bigint) sums: one pass per item instead of re-aggregating a 168-row frame per row,
-    and a constant window gives a deviation of exactly 0.
+    Mean and deviation are taken over the frame itself, in floating point, so large volumes don't overflow.
     """
     hourly = priced.groupBy("item_name", floor_hour("observed_at").alias("hour")).agg(
         F.sum("quantity").alias("volume")
     )
     grid = hourly_grid(hourly, "item_name", "hour")
     df = grid.join(hourly, ["item_name", "hour"], "left").withColumn("volume", F.coalesce("volume", F.lit(0)).cast("bigint"))
-    w = Window.partitionBy("item_name").orderBy("hour")
-    running = w.rowsBetween(Window.unboundedPreceding, 0)
-    df = (
-        df.withColumn("_i", F.row_number().over(w))
-        .withColumn("_s1", F.sum("volume").over(running))
-        .withColumn("_s2", F.sum(F.col("volume") * F.col("volume")).over(running))
-    )
-    s1 = F.col("_s1") - F.coalesce(F.lag("_s1", n).over(w), F.lit(0))
-    s2 = F.col("_s2") - F.coalesce(F.lag("_s2", n).over(w), F.lit(0))
-    df = df.withColumn("_w1", s1).withColumn("_w2", s2)
-    numerator = F.lit(n) * F.col("_w2") - F.col("_w1") * F.col("_w1")
-    sd = F.sqrt(numerator.cast("double") / (n * (n - 1)))
-    mean = F.col("_w1") / n
-    full = F.col("_i") >= n
+    w = Window.partitionBy("item_name").orderBy("hour").rowsBetween(-(n - 1), 0)
+    volume = F.col("volume").cast("double")
+    df = df.select("item_name", "hour", "volume", F.count("*").over(w).alias("_n"),
+                   F.avg(volume).over(w).alias("_mean"), F.stddev_samp(volume).over(w).alias("_sd"))
     return df.select(
         "item_name", "hour", "volume",
-        F.when(full & (numerator != 0), (F.col("volume") - mean) / sd).alias("zscore"),
+        F.when((F.col("_n") == n) & (F.col("_sd") > 0), (F.col("volume") - F.col("_mean")) / F.col("_sd")).alias("zscore"),
     )
 
 

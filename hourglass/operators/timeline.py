@@ -59,7 +59,8 @@ def behavior_timeline(events: DataFrame, as_of, idle_priority_floor: int = 20, a
     ``main`` sums a category and ``active`` the slot's time at priority >= 20.  When
     ``active`` reaches 60 s, low-priority candidates rank last; then ``main * priority``,
     ``sub`` and priority decide, descending, and names break ties.  An empty slot is
-    UNOBSERVED with 900 s.
+    UNOBSERVED with 900 s.  A subject's timeline starts at midnight of the first day with an event that is
+    not idle and starts before ``as_of``; subjects without one have none.
     """
     cutoff = F.lit(as_of).cast("timestamp_ntz")
     active = events.where(~F.col("is_afk") & (F.col("start_ts") < cutoff))
@@ -85,7 +86,7 @@ def behavior_timeline(events: DataFrame, as_of, idle_priority_floor: int = 20, a
         .where(F.col("_rn") == 1)
         .select(*slot, "cat_main", "cat_sub", F.least(F.col("sub"), F.lit(SLOT_SECONDS)).cast("bigint").alias("overlap_sec"))
     )
-    spine = slot_spine(events, as_of)
+    spine = slot_spine(active, as_of)
     df = spine.join(winners, slot, "left")
     step = F.expr(f"INTERVAL {SLOT_MINUTES} MINUTES")
     return df.select(

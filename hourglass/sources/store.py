@@ -65,7 +65,7 @@ def append_table(
     sorted by ``sort_by`` inside each file, which keeps row-group statistics selective."""
     out = df
     if partition_by:
-        out = out.repartition(*partition_by)
+        out = out.hint("rebalance", *map(F.col, partition_by))
     if sort_by:
         out = out.sortWithinPartitions(*partition_by, *sort_by)
     writer = out.write.mode("append").format(fmt)
@@ -87,7 +87,7 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        out = df.repartition(*partition_by) if partition_by else df
+        out = df.hint("rebalance", *map(F.col, partition_by)) if partition_by else df
         writer = out.write.mode("overwrite").format(fmt)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -96,6 +96,49 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
+def _partitions(df: DataFrame, partition_by: Sequence[str]) -> set[tuple]:
+    """The partition values of ``df``: a short list, as a table has few partitions for its size."""
+    return {tuple(r) for r in df.select(*partition_by).distinct().collect()} if partition_by else set()
+
+
+def _replace(
+    rows: DataFrame,
+    path: str,
+    stale: Callable[[DataFrame, str], DataFrame],
+    partition_by: Sequence[str],
+    fmt: str,
+    moves: bool = True,
+) -> None:
+    """Delete the stored rows that ``stale(table, "left_semi")`` finds and insert ``rows``.
+
+    ``stale(table, "left_anti")`` gives the rows to keep.  Only partitions that lose or receive rows are read in
+    full and rewritten; one that is left without rows becomes an empty file.  ``moves`` is False where stale rows
+    can only lie in partitions that receive new ones, which saves looking for them.
+    """
+    spark = rows.sparkSession
+    if not table_exists(spark, path):
+        replace_table(rows, path, partition_by, fmt)
+        return
+    current = read_table_at(spark, path, fmt, rows.schema).select(*rows.columns)
+    touched = _partitions(rows, partition_by)
+    if partition_by:
+        if moves:
+            touched |= _partitions(stale(current, "left_semi"), partition_by)
+        wanted = F.lit(False)
+        for values in touched:
+            same = F.lit(True)
+            for name, value in zip(partition_by, values):
+                same &= F.col(name).isNull() if value is None else F.col(name) == F.lit(value)
+            wanted |= same
+        current = current.where(wanted)
+    merged = materialize(stale(current, "left_anti").unionByName(rows), "replace")
+    _overwrite_partitions(merged, path, partition_by, fmt)
+    folder = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+    for values in touched - _partitions(merged, partition_by):
+        names = (folder(c, None if v is None else str(v)) for c, v in zip(partition_by, values))
+        merged.where("false").drop(*partition_by).coalesce(1).write.mode("overwrite").format(fmt).save("/".join([path, *names]))
+
+
 def merge_upsert(
     updates: DataFrame,
     path: str,
@@ -108,20 +151,16 @@ def merge_upsert(
     A matched key is replaced, a new key inserted, every other row kept.  Keys in ``updates``
     must be unique.  Only partitions that receive rows are read and rewritten.
     """
-    spark = updates.sparkSession
-    work_root(spark)
-    key = list(key)
     updates = materialize(updates, "upsert")
-    if not table_exists(spark, path):
-        replace_table(updates, path, partition_by, fmt)
-        return
-    current = read_table_at(spark, path, fmt, updates.schema).select(*updates.columns)
-    if partition_by:
-        touched = updates.select(*partition_by).distinct()
-        current = current.join(touched, list(partition_by), "left_semi")
-    kept = current.join(updates.select(*key), key, "left_anti")
-    merged = materialize(kept.unionByName(updates), "upsert")
-    _overwrite_partitions(merged, path, partition_by, fmt)
+    keys = updates.select(*key)
+    _replace(updates, path, lambda table, how: table.join(keys, list(key), how), partition_by, fmt, moves=False)
+
+
+def replace_scopes(rows: DataFrame, path: str, scope: Sequence[str], partition_by: Sequence[str] = (), fmt: str = "parquet") -> None:
+    """Replace all stored rows that agree with some new row in the columns ``scope``; other scopes stay."""
+    rows = materialize(rows, "replace")
+    keys = rows.select(*scope).distinct()
+    _replace(rows, path, lambda table, how: table.join(keys, list(scope), how), partition_by, fmt)
 
 
 def replace_where(
@@ -133,26 +172,13 @@ def replace_where(
 ) -> None:
     """Delete the rows of one scope (a predicate over the table) and insert ``rows`` in its place.
 
-    Every row of ``rows`` must satisfy ``scope``.  Rows outside the scope are kept; partitions
-    that receive no new rows are left as they are.  ``scope`` may be a function of the staged
-    rows, for a scope that depends on them (such as their smallest timestamp): it then reads
-    the staged rows instead of recomputing them.
+    Every row of ``rows`` must satisfy ``scope``.  Rows outside the scope are kept, and a part of the scope that gets
+    no new rows is emptied.  ``scope`` may be a function of the staged rows, for a scope that depends on them (such
+    as their smallest timestamp): it then reads the staged rows instead of recomputing them.
     """
-    spark = rows.sparkSession
-    work_root(spark)
     rows = materialize(rows, "replace")
-    if callable(scope):
-        scope = scope(rows)
-    if not table_exists(spark, path):
-        replace_table(rows, path, partition_by, fmt)
-        return
-    current = read_table_at(spark, path, fmt, rows.schema).select(*rows.columns)
-    if partition_by:
-        touched = rows.select(*partition_by).distinct()
-        current = current.join(touched, list(partition_by), "left_semi")
-    kept = current.where(~F.coalesce(scope, F.lit(False)))
-    merged = materialize(kept.unionByName(rows), "replace")
-    _overwrite_partitions(merged, path, partition_by, fmt)
+    hit = F.coalesce(scope(rows) if callable(scope) else scope, F.lit(False))
+    _replace(rows, path, lambda table, how: table.where(hit if how == "left_semi" else ~hit), partition_by, fmt)
 
 
 def compact_table(
@@ -204,23 +230,13 @@ def replace_key_ranges(
     fmt: str = "parquet",
 ) -> None:
     """Replace, for each scope row (``keys`` plus ``lo_col``), the stored rows of those keys
-    with ``range_col >= lo_col`` by ``rows``.  Other keys and older rows are kept.
-
-    Only partitions at or after the smallest lower bound are rewritten when the table is
-    partitioned by a date derived from ``range_col``."""
-    spark = rows.sparkSession
-    work_root(spark)
+    with ``range_col >= lo_col`` by ``rows``.  Other keys and older rows are kept, and a day of the range that gets no
+    new rows is emptied."""
     rows = materialize(rows, "replace")
-    if not table_exists(spark, path):
-        replace_table(rows, path, partition_by, fmt)
-        return
-    keys = list(keys)
-    current = read_table_at(spark, path, fmt, rows.schema).select(*rows.columns)
-    if partition_by:
-        touched = rows.select(*partition_by).distinct()
-        current = current.join(touched, list(partition_by), "left_semi")
-    s = scope.select(*keys, F.col(lo_col).alias("_lo")).alias("s")
-    cond = [F.col(f"c.{k}") == F.col(f"s.{k}") for k in keys] + [F.col(f"c.{range_col}") >= F.col("s._lo")]
-    kept = current.alias("c").join(s, cond, "left_anti")
-    merged = materialize(kept.unionByName(rows), "replace")
-    _overwrite_partitions(merged, path, partition_by, fmt)
+    low = materialize(scope.select(*keys, F.col(lo_col).alias("_lo")), "scope").alias("s")
+
+    def stale(table: DataFrame, how: str) -> DataFrame:
+        same = [F.col(f"c.{k}") == F.col(f"s.{k}") for k in keys]
+        return table.alias("c").join(low, [*same, F.col(f"c.{range_col}") >= F.col("s._lo")], how)
+
+    _replace(rows, path, stale, partition_by, fmt)

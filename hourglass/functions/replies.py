@@ -11,11 +11,8 @@ FENCE = "```"
 
 
 def reply_text(envelope: Column | str) -> Column:
-    """The generated text inside a reply envelope (first candidate, first part); a body that
-    is not an envelope is taken as the text itself."""
-    c = F.col(envelope) if isinstance(envelope, str) else envelope
-    inner = F.get_json_object(c, "$.candidates[0].content.parts[0].text")
-    return F.coalesce(inner, c)
+    """The generated text inside a reply envelope; NULL when it holds none, such as an error."""
+    return F.get_json_object(envelope, "$.outputs[0].outputs[0].results.message.data.text")
 
 
 def fenced_block(text: Column) -> Column:
@@ -26,16 +23,9 @@ def fenced_block(text: Column) -> Column:
 
 def parse_model_responses(df: DataFrame, col: str = "reply", keys=("reply_id",)) -> DataFrame:
     """One row per message of each reply: ``position``, ``type``, ``message``.  A reply whose
-    payload is not a JSON list of {type, message} yields no rows (``parsed_ok`` false in
-    :func:`reply_status`)."""
+    payload is not a JSON list of {type, message} yields no rows."""
     parsed = df.select(*keys, F.from_json(fenced_block(reply_text(col)), MESSAGES_SCHEMA).alias("_m"))
     return parsed.select(*keys, F.posexplode("_m").alias("position", "_e")).select(
         *keys, (F.col("position") + 1).cast("int").alias("position"), F.col("_e.type").alias("type"),
         F.col("_e.message").alias("message"),
     ).where(F.col("message").isNotNull())
-
-
-def reply_status(df: DataFrame, col: str = "reply", keys=("reply_id",)) -> DataFrame:
-    """Whether each reply parses into a message list."""
-    parsed = F.from_json(fenced_block(reply_text(col)), MESSAGES_SCHEMA)
-    return df.select(*keys, (parsed.isNotNull() & (F.size(parsed) > 0)).alias("parsed_ok"))

@@ -16,6 +16,7 @@ from hourglass.operators import market as m
 from hourglass.sources.store import merge_upsert, read_table_at, replace_where, table_exists
 
 HOURLY_KEY = ["item_id", "ts_hour"]
+DAILY_KEY = ["item_id", "ts_day"]
 
 
 def refresh_hourly_prices(listings: DataFrame, table_path: str, overlap_hours: int = 50) -> None:
@@ -34,6 +35,25 @@ def refresh_hourly_prices(listings: DataFrame, table_path: str, overlap_hours: i
     merge_upsert(bars, table_path, HOURLY_KEY, ["day"])
 
 
+def refresh_price_rollups(hourly: DataFrame, daily_path: str, baseline_path: str, daily_days: int = 3, baseline_days: int = 35) -> None:
+    """One refresh run of the daily price and baseline tables after a refresh of the hourly table.
+
+    With M the daily table's latest day before the run, daily rows from ``M - daily_days`` on and baseline rows from
+    ``M - baseline_days`` on are recomputed and merged on (item_id, ts_day); an empty table takes everything.  The
+    baseline's windows read the daily table, so they see older days however far back they lie."""
+    spark = hourly.sparkSession
+    high = read_table_at(spark, daily_path).agg(F.max("ts_day")).first()[0] if table_exists(spark, daily_path) else None
+
+    def since(rows: DataFrame, column: str, days: int) -> DataFrame:
+        return rows if high is None else rows.where(F.col(column) >= F.lit(high - dt.timedelta(days=days)).cast("timestamp_ntz"))
+
+    month = F.trunc("ts_day", "month").alias("month")
+    daily = m.daily_price_bars(since(hourly, "ts_hour", daily_days)).select("*", month)
+    merge_upsert(daily, daily_path, DAILY_KEY, ["month"])
+    baseline = m.price_baseline(read_table_at(spark, daily_path, schema=daily.schema))
+    merge_upsert(since(baseline, "ts_day", baseline_days).select("*", month), baseline_path, DAILY_KEY, ["month"])
+
+
 def refresh_device_activity(
     device_events: DataFrame,
     subjects: DataFrame,

@@ -211,18 +211,48 @@ def normalized_names(names: DataFrame, catalog: DataFrame, aliases: Sequence[tup
     )
 
 
-def refresh_lookup_cache(cache: DataFrame, wanted: DataFrame, responses: DataFrame, key: str,
-                         keep_misses: bool = False) -> DataFrame:
-    """Rows to append to a lookup cache: answers for keys the cache lacks.
-
-    ``responses`` holds one answer per looked-up key with ``ok`` telling success.  Failed
-    lookups are left out (and so asked again next time) unless ``keep_misses``, in which case
-    they are cached with NULL attributes.  Keys already cached are never appended again."""
-    todo = uncached_keys(wanted, cache, key)
-    answered = todo.join(responses, key)
-    if not keep_misses:
-        answered = answered.where(F.col("ok"))
-    else:
-        attrs = [c for c in responses.columns if c not in (key, "ok", "fetched_at")]
-        answered = answered.select(key, *[F.when(F.col("ok"), F.col(c)).alias(c) for c in attrs], "ok", "fetched_at")
-    return answered.select(*cache.columns)
+def refresh_lookup_cache(cache: DataFrame, wanted: DataFrame, answers: DataFrame, key: str) -> DataFrame:
+    """Rows to append to a lookup cache: the answers (one per key) for wanted keys that the cache lacks.  A key
+    without an answer is asked again next time; a cached key is never appended again."""
+    return uncached_keys(wanted, cache, key).join(answers, key).select(*cache.columns)
+
+
+def outcome_rates(craft_runs: DataFrame) -> DataFrame:
+    """Per recipe, the share of each crafting outcome and the worth of one product relative to a full one, beside
+    the worth that :func:`expected_profit` assumes.  Runs without a known outcome do not count."""
+    shares = {f"{o}_share": F.avg(F.when(F.col("outcome") == o, 1.0).otherwise(0.0)) for o in ("fail", "q45", "q75", "full")}
+    rates = craft_runs.where(F.col("outcome").isin("fail", "q45", "q75", "full")).groupBy("recipe_id").agg(
+        F.count(F.lit(1)).alias("runs"), *(share.alias(name) for name, share in shares.items()))
+    return rates.withColumn("value_factor", F.expr("q45_share * 45 / 99 + q75_share * 75 / 99 + full_share")).withColumn(
+        "assumed_factor", F.lit(EXPECTED_YIELD))
+
+
+def taken_offers(listings: DataFrame) -> DataFrame:
+    """Per item and day, the offers that left the market before their listing ended: an estimate of real sales.
+
+    An offer is gone at the item's first snapshot after the offer's last sighting; one still seen at the item's last
+    snapshot is not gone.  Repeated rows and gaps between sightings do not matter."""
+    rows = listings.withColumn("item_name", F.trim("item_name"))
+    offer = ["item_name", "seller", "quality", "quantity", "total_price", "listing_start", "listing_end"]
+    offers = rows.groupBy(*offer).agg(F.max("observed_at").alias("observed_at"))
+    snapshots = rows.select("item_name", "observed_at").distinct()
+    following = F.lead("observed_at").over(Window.partitionBy("item_name").orderBy("observed_at"))
+    gone = offers.join(snapshots.withColumn("day", F.to_date(following)), ["item_name", "observed_at"])
+    real = F.when(F.col("listing_end").rlike(r"^\d{4}/\d{2}/\d{2}$"), F.try_to_date("listing_end", "yyyy/MM/dd"))
+    return gone.where(F.col("day") < real).groupBy("item_name", "day").agg(
+        F.count(F.lit(1)).alias("offers_taken"), F.sum("quantity").alias("quantity_taken"),
+        F.sum(F.col("total_price").cast("double")).alias("_value"),
+    ).withColumn("vwap_taken", F.when(F.col("quantity_taken") != 0, F.col("_value") / F.col("quantity_taken"))).drop("_value")
+
+
+def trade_price_review(trades: DataFrame, daily: DataFrame) -> DataFrame:
+    """Per account, side and item, what priced trades paid or earned against the day's market price (``vwap_day`` of
+    the daily bars).  A trade fetched repeatedly counts once; one without a market price does not count."""
+    done = (F.col("side") == "purchase") | ((F.col("side") == "sale") & (F.col("status") == "sold"))
+    once = trades.where(done & F.col("price").isNotNull()).withColumn("trade_date", parse_trade_date("trade_date")).drop("fetched_at").distinct()
+    market = daily.where(F.col("vwap_day").isNotNull()).select(
+        F.col("item_id").alias("item_name"), F.to_date("ts_day").alias("trade_date"), "vwap_day")
+    out = once.join(market, ["item_name", "trade_date"]).groupBy("account_id", "side", "item_name").agg(
+        F.count(F.lit(1)).alias("trades"), F.sum("quantity").alias("quantity"),
+        F.sum(F.col("price").cast("double")).alias("traded_value"), F.sum(F.col("quantity") * F.col("vwap_day")).alias("market_value"))
+    return out.withColumn("price_ratio", F.when(F.col("market_value") != 0, F.col("traded_value") / F.col("market_value")))

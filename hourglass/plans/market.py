@@ -115,6 +115,29 @@ def bargain_listings(spark: SparkSession, base: str, margin: float = 500, top_n:
     )
 
 
+def price_drop_alerts(spark: SparkSession, base: str, max_z: float = -2) -> DataFrame:
+    """Each item's latest daily p5 against its 30-row baseline, flagged when it is unusually low."""
+    daily = m.price_baseline(m.daily_price_bars(m.hourly_price_bars(_listings(spark, base), trimmed_mean=False)))
+    latest = daily.groupBy("item_id").agg(F.max_by(F.struct("ts_day", "p5_day", "ma30_p5", "sd30_p5", "z30_p5"), "ts_day").alias("_r"))
+    return latest.select("item_id", "_r.*").withColumn("is_drop", F.coalesce(F.col("z30_p5") <= max_z, F.lit(False)))
+
+
+def taken_offers_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Stock that left the market before its listing ended, per item and day."""
+    return t.taken_offers(_listings(spark, base))
+
+
+def craft_outcome_rates(spark: SparkSession, base: str) -> DataFrame:
+    """Observed crafting outcomes per recipe beside the fixed mix that expected profit assumes."""
+    return t.outcome_rates(read_table(spark, base, "craft_runs"))
+
+
+def trade_price_review(spark: SparkSession, base: str) -> DataFrame:
+    """What each account paid or earned per item against the market price of the day."""
+    daily = m.daily_price_bars(m.hourly_price_bars(_listings(spark, base), trimmed_mean=False))
+    return t.trade_price_review(read_table(spark, base, "trades"), daily)
+
+
 def trade_history_day(spark: SparkSession, base: str, day: str = DEFAULT_TRADE_DAY) -> DataFrame:
     """Purchases and completed sales of one trade date, each trade once."""
     return t.trades_of_day(read_table(spark, base, "trades"), day)
@@ -371,3 +394,50 @@ SELECT c.account_id, c.recipe_id, c.n_all, c.n45, c.n75, c.n_full,
                   - r.materials_per_batch * l.input_cost * c.n_all / r.products_per_batch) AS BIGINT) AS realized_profit
 FROM counts c LEFT JOIN recipes r USING (recipe_id) LEFT JOIN latest l USING (recipe_id)
 """
+
+PRICE_DROP_ALERTS_SQL = f"""
+SELECT item_id, ts_day, p5_day, ma30_p5, sd30_p5, z30_p5, coalesce(z30_p5 <= -2, false) AS is_drop
+FROM ({PRICE_BASELINE_MART_SQL}) QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY ts_day DESC) = 1
+"""
+
+CRAFT_OUTCOME_RATES_SQL = """
+WITH rates AS (
+    SELECT recipe_id, count(*) AS runs, count(*) FILTER (outcome = 'fail') / count(*) AS fail_share,
+           count(*) FILTER (outcome = 'q45') / count(*) AS q45_share, count(*) FILTER (outcome = 'q75') / count(*) AS q75_share,
+           count(*) FILTER (outcome = 'full') / count(*) AS full_share
+    FROM craft_runs WHERE outcome IN ('fail', 'q45', 'q75', 'full') GROUP BY recipe_id
+)
+SELECT *, q45_share * 45 / 99 + q75_share * 75 / 99 + full_share AS value_factor,
+       0.1 + 0.5 * 75 / 99 + 0.4 * 45 / 99 AS assumed_factor
+FROM rates
+"""
+
+TAKEN_OFFERS_DAILY_SQL = """
+WITH seen AS (SELECT DISTINCT trim(item_name) AS item_name, observed_at FROM listings),
+offers AS (
+    SELECT trim(item_name) AS item_name, seller, quality, quantity, total_price, listing_start, listing_end,
+           max(observed_at) AS last_seen
+    FROM listings GROUP BY ALL
+),
+gone AS (
+    SELECT o.*, (SELECT min(s.observed_at) FROM seen s WHERE s.item_name = o.item_name AND s.observed_at > o.last_seen) AS gone_at
+    FROM offers o
+)
+SELECT item_name, CAST(gone_at AS DATE) AS day, count(*) AS offers_taken, sum(quantity) AS quantity_taken,
+       CASE WHEN sum(quantity) <> 0 THEN sum(total_price) / sum(quantity) END AS vwap_taken
+FROM gone WHERE CAST(gone_at AS DATE) < CAST(try_strptime(listing_end, '%Y/%m/%d') AS DATE)
+GROUP BY item_name, CAST(gone_at AS DATE)
+"""
+
+TRADE_PRICE_REVIEW_SQL = f"""
+WITH once AS (
+    SELECT DISTINCT account_id, side, item_name, kind, quality, quantity, price, status, counterparty,
+           CAST(coalesce(try_strptime(trade_date, '%Y-%m-%d'), try_strptime(trade_date, '%Y/%m/%d')) AS DATE) AS trade_date
+    FROM trades WHERE price IS NOT NULL AND (side = 'purchase' OR side = 'sale' AND status = 'sold')
+)
+SELECT account_id, side, item_name, count(*) AS trades, sum(quantity) AS quantity, sum(price) AS traded_value,
+       sum(quantity * vwap_day) AS market_value,
+       CASE WHEN sum(quantity * vwap_day) <> 0 THEN sum(price) / sum(quantity * vwap_day) END AS price_ratio
+FROM once JOIN ({PRICE_DAILY_MART_SQL}) d ON d.item_id = item_name AND CAST(d.ts_day AS DATE) = trade_date
+WHERE vwap_day IS NOT NULL GROUP BY account_id, side, item_name
+"""

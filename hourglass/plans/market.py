@@ -54,7 +54,11 @@ def price_hourly_bars_approx(spark: SparkSession, base: str) -> DataFrame:
 
 def latest_price_export(spark: SparkSession, base: str) -> DataFrame:
     """Each item's p5 at the global latest hour, upserted into a serving table on item_id."""
-    hourly = m.hourly_price_bars(_listings(spark, base), trimmed_mean=False)
+    listings = _listings(spark, base)
+    latest = listings.agg(F.max("observed_at")).first()[0]
+    # Only the latest hour is read: every listing counts in the bar of its hour.
+    start = latest and latest.replace(minute=0, second=0, microsecond=0).isoformat(" ")
+    hourly = m.hourly_price_bars(m.in_time_range(listings, "observed_at", start), trimmed_mean=False)
     return _upserted(m.latest_prices(hourly), "latest_prices", ["item_id"])
 
 

@@ -11,7 +11,7 @@ from hourglass.operators.posts import parse_posts
 from hourglass.operators.quality import KeyCheckError, check_keys
 from hourglass.plans import activity as act
 from hourglass.session import new_table_path
-from hourglass.sources.landing import DEVICE_EVENT_SCHEMA, land_raw, read_partitioned_jsonl, register_partitions
+from hourglass.sources.landing import DEVICE_EVENT_SCHEMA, land_raw, register_partitions
 from hourglass.sources.scan import relative_period, scan_range
 from hourglass.sources.store import compact_table, count_files, merge_upsert, read_table_at, replace_table
 from hourglass.sources.tables import read_table

@@ -18,8 +18,8 @@ from hourglass.sources.tables import read_table
 
 DEVICE_COLUMNS = ["subject_id", "feed", "event_id", "timestamp", "duration", "data", "dt"]
 
-# Whole span of the listing snapshots, the default range of range scans.
-SPAN_START, SPAN_END = "2026-03-01 00:00:00", "2026-06-01 00:00:00"
+# The default range of range scans holds every time.
+SPAN_START, SPAN_END = "0001-01-01 00:00:00", "9999-12-31 23:59:59"
 
 
 def key_checks(spark: SparkSession, base: str) -> DataFrame:
@@ -107,7 +107,7 @@ def load_listing_snapshots(raw: DataFrame, table_path: str, quarantine_path: str
     missing = F.col("item_name").isNull() | F.col("total_price").isNull() | F.col("observed_at").isNull()
     reason = F.when(missing, "missing item, price or time").when(bad_start | bad_end, "malformed listing date")
     quarantine = dates.select(*raw.columns, LISTING_KEY, reason.alias("reason")).where(F.col("reason").isNotNull())
-    merge_upsert(quarantine, quarantine_path, [LISTING_KEY])
+    merge_upsert(quarantine, quarantine_path, [LISTING_KEY], ["reason"])
 
 
 def listing_snapshot_load(spark: SparkSession, base: str) -> DataFrame:
@@ -161,7 +161,7 @@ FROM kept WHERE back <= 15
 
 PRICE_RANGE_SCAN_SQL = """
 SELECT item_name, unit_price, quantity, observed_at FROM listings
-WHERE observed_at BETWEEN TIMESTAMP '2026-03-01 00:00:00' AND TIMESTAMP '2026-06-01 00:00:00'
+WHERE observed_at IS NOT NULL
 """
 
 # The default weekly report: the week ending at the last 21:00 before 2026-06-01 00:00.

@@ -20,7 +20,7 @@ def _listings(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "listings")
 
 
-def _upserted(df: DataFrame, name: str, key: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
+def _upserted(df: DataFrame, name: str, key: Sequence[str], partition_by: Sequence[str]) -> DataFrame:
     """Upsert the job's rows into its stored table and return the table as stored."""
     spark = df.sparkSession
     path = new_table_path(spark, name)
@@ -38,13 +38,15 @@ def price_hourly_mart(spark: SparkSession, base: str) -> DataFrame:
 def price_daily_mart(spark: SparkSession, base: str) -> DataFrame:
     """Daily bars rolled up from the hourly bars, upserted on (item_id, ts_day)."""
     daily = m.daily_price_bars(m.hourly_price_bars(_listings(spark, base), trimmed_mean=False))
-    return _upserted(daily, "price_daily", ["item_id", "ts_day"])
+    stored = daily.withColumn("month", F.trunc("ts_day", "month"))
+    return _upserted(stored, "price_daily", ["item_id", "ts_day"], ["month"]).drop("month")
 
 
 def price_baseline_mart(spark: SparkSession, base: str) -> DataFrame:
     """Rolling baseline and z-score of each item's daily p5, upserted on (item_id, ts_day)."""
     daily = m.daily_price_bars(m.hourly_price_bars(_listings(spark, base), trimmed_mean=False))
-    return _upserted(m.price_baseline(daily), "price_baseline", ["item_id", "ts_day"])
+    stored = m.price_baseline(daily).withColumn("month", F.trunc("ts_day", "month"))
+    return _upserted(stored, "price_baseline", ["item_id", "ts_day"], ["month"]).drop("month")
 
 
 def price_hourly_bars_approx(spark: SparkSession, base: str) -> DataFrame:
@@ -59,7 +61,8 @@ def latest_price_export(spark: SparkSession, base: str) -> DataFrame:
     # Only the latest hour is read: every listing counts in the bar of its hour.
     start = latest and latest.replace(minute=0, second=0, microsecond=0).isoformat(" ")
     hourly = m.hourly_price_bars(m.in_time_range(listings, "observed_at", start), trimmed_mean=False)
-    return _upserted(m.latest_prices(hourly), "latest_prices", ["item_id"])
+    stored = m.latest_prices(hourly).withColumn("part", F.pmod(F.xxhash64("item_id"), F.lit(16)).cast("int"))
+    return _upserted(stored, "latest_prices", ["item_id"], ["part"]).drop("part")
 
 
 def price_curve(spark: SparkSession, base: str, start=None, end=None) -> DataFrame:

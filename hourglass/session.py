@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,3 +67,16 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     path = new_table_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def staged(df: DataFrame, name: str = "stage") -> Iterator[DataFrame]:
+    """:func:`materialize` for the body of a ``with`` statement, which must be done with the copy at its end.
+
+    The copy is removed after the body; when the body fails it stays, as it may hold the only whole set of rows."""
+    spark = df.sparkSession
+    path = new_table_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    yield spark.read.schema(df.schema).parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -3,9 +3,12 @@
 Plain Parquet has no MERGE or DELETE, so the upserts below follow the pattern a Spark user
 writes by hand: read only the partitions the update touches, anti-join away the replaced keys,
 union the new rows, stage the result as a Parquet table in the shared work folder (cutting
-the lineage, and never reading a table while overwriting it), and write the result back with *dynamic* partition overwrite, so untouched partitions
-are never rewritten.  A table's partition columns must be fixed by its key (a key never moves
-to another partition); rewriting several partitions is not atomic as a whole.
+the lineage, and never reading a table while overwriting it), and write the result back with
+*dynamic* partition overwrite: new files are written aside and take the place of the old ones
+when all are complete, and untouched partitions are never rewritten.  Spark has no such mode for
+tables without partitions, whose old files it deletes first, so these upserts need
+``partition_by``.  A table's partition columns must be fixed by its key (a key never moves to
+another partition); rewriting several partitions is not atomic as a whole.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourglass.session import materialize, work_root
+from hourglass.session import staged
 
 
 def _fs(spark: SparkSession, path: str):
@@ -87,18 +90,27 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        out = df.hint("rebalance", *map(F.col, partition_by)) if partition_by else df
-        writer = out.write.mode("overwrite").format(fmt)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(path)
+        out = df.hint("rebalance", *map(F.col, partition_by))
+        out.write.mode("overwrite").format(fmt).partitionBy(*partition_by).save(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
 def _partitions(df: DataFrame, partition_by: Sequence[str]) -> set[tuple]:
     """The partition values of ``df``: a short list, as a table has few partitions for its size."""
-    return {tuple(r) for r in df.select(*partition_by).distinct().collect()} if partition_by else set()
+    return {tuple(r) for r in df.select(*partition_by).distinct().collect()}
+
+
+def _within(table: DataFrame, partition_by: Sequence[str], values: set[tuple]) -> DataFrame:
+    """``table`` in the given partitions alone; the scan skips the others."""
+    types = [table.schema[c].dataType for c in partition_by]
+    wanted = [F.struct(*(F.lit(v).cast(t).alias(c) for c, v, t in zip(partition_by, row, types))) for row in values]
+    return table.where(F.struct(*partition_by).isin(wanted)) if wanted else table.where("false")
+
+
+def same_partitions(table: DataFrame, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """The partitions of ``table`` that hold the partition values of ``rows``."""
+    return _within(table, partition_by, _partitions(rows, partition_by))
 
 
 def _replace(
@@ -115,35 +127,31 @@ def _replace(
     full and rewritten; one that is left without rows becomes an empty file.  ``moves`` is False where stale rows
     can only lie in partitions that receive new ones, which saves looking for them.
     """
+    if not partition_by:
+        raise ValueError("a table that is updated in place needs partition columns")
     spark = rows.sparkSession
     if not table_exists(spark, path):
         replace_table(rows, path, partition_by, fmt)
         return
     current = read_table_at(spark, path, fmt, rows.schema).select(*rows.columns)
     touched = _partitions(rows, partition_by)
-    if partition_by:
-        if moves:
-            touched |= _partitions(stale(current, "left_semi"), partition_by)
-        wanted = F.lit(False)
-        for values in touched:
-            same = F.lit(True)
-            for name, value in zip(partition_by, values):
-                same &= F.col(name).isNull() if value is None else F.col(name) == F.lit(value)
-            wanted |= same
-        current = current.where(wanted)
-    merged = materialize(stale(current, "left_anti").unionByName(rows), "replace")
-    _overwrite_partitions(merged, path, partition_by, fmt)
-    folder = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
-    for values in touched - _partitions(merged, partition_by):
-        names = (folder(c, None if v is None else str(v)) for c, v in zip(partition_by, values))
-        merged.where("false").drop(*partition_by).coalesce(1).write.mode("overwrite").format(fmt).save("/".join([path, *names]))
+    if moves:
+        touched |= _partitions(stale(current, "left_semi"), partition_by)
+    current = _within(current, partition_by, touched)
+    with staged(stale(current, "left_anti").unionByName(rows), "replace") as merged:
+        _overwrite_partitions(merged, path, partition_by, fmt)
+        folder = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+        for values in touched - _partitions(merged, partition_by):
+            names = (folder(c, None if v is None else str(v)) for c, v in zip(partition_by, values))
+            empty = merged.where("false").drop(*partition_by).coalesce(1)
+            empty.write.mode("overwrite").format(fmt).save("/".join([path, *names]))
 
 
 def merge_upsert(
     updates: DataFrame,
     path: str,
     key: Sequence[str],
-    partition_by: Sequence[str] = (),
+    partition_by: Sequence[str],
     fmt: str = "parquet",
 ) -> None:
     """Upsert ``updates`` into the table at ``path`` on ``key``.
@@ -151,23 +159,23 @@ def merge_upsert(
     A matched key is replaced, a new key inserted, every other row kept.  Keys in ``updates``
     must be unique.  Only partitions that receive rows are read and rewritten.
     """
-    updates = materialize(updates, "upsert")
-    keys = updates.select(*key)
-    _replace(updates, path, lambda table, how: table.join(keys, list(key), how), partition_by, fmt, moves=False)
+    with staged(updates, "upsert") as rows:
+        keys = rows.select(*key)
+        _replace(rows, path, lambda table, how: table.join(keys, list(key), how), partition_by, fmt, moves=False)
 
 
-def replace_scopes(rows: DataFrame, path: str, scope: Sequence[str], partition_by: Sequence[str] = (), fmt: str = "parquet") -> None:
+def replace_scopes(rows: DataFrame, path: str, scope: Sequence[str], partition_by: Sequence[str], fmt: str = "parquet") -> None:
     """Replace all stored rows that agree with some new row in the columns ``scope``; other scopes stay."""
-    rows = materialize(rows, "replace")
-    keys = rows.select(*scope).distinct()
-    _replace(rows, path, lambda table, how: table.join(keys, list(scope), how), partition_by, fmt)
+    with staged(rows, "update") as new:
+        keys = new.select(*scope).distinct()
+        _replace(new, path, lambda table, how: table.join(keys, list(scope), how), partition_by, fmt)
 
 
 def replace_where(
     rows: DataFrame,
     path: str,
     scope: Column | Callable[[DataFrame], Column],
-    partition_by: Sequence[str] = (),
+    partition_by: Sequence[str],
     fmt: str = "parquet",
 ) -> None:
     """Delete the rows of one scope (a predicate over the table) and insert ``rows`` in its place.
@@ -176,47 +184,31 @@ def replace_where(
     no new rows is emptied.  ``scope`` may be a function of the staged rows, for a scope that depends on them (such
     as their smallest timestamp): it then reads the staged rows instead of recomputing them.
     """
-    rows = materialize(rows, "replace")
-    hit = F.coalesce(scope(rows) if callable(scope) else scope, F.lit(False))
-    _replace(rows, path, lambda table, how: table.where(hit if how == "left_semi" else ~hit), partition_by, fmt)
+    with staged(rows, "update") as new:
+        hit = F.coalesce(scope(new) if callable(scope) else scope, F.lit(False))
+        _replace(new, path, lambda table, how: table.where(hit if how == "left_semi" else ~hit), partition_by, fmt)
 
 
 def compact_table(
     spark: SparkSession,
     path: str,
-    partition_by: Sequence[str] = (),
-    target_files_per_partition: int = 1,
+    partition_by: Sequence[str],
+    small_bytes: int = 16 << 20,
     fmt: str = "parquet",
     schema=None,
 ) -> None:
     """Rewrite small files into fewer large ones; the rows are unchanged.
 
-    The table is staged as a copy in the shared work folder and then written back with
-    dynamic partition overwrite, so each partition is swapped in one step.  ``rebalance``
-    spreads a large partition over several files instead of one huge task.
-    """
-    work_root(spark)
+    Only partitions of several files that average less than ``small_bytes`` are read.  They are
+    staged in the shared work folder and written back with dynamic partition overwrite;
+    ``rebalance`` spreads a large partition over several files instead of one huge task."""
     current = read_table_at(spark, path, fmt, schema)
-    columns = current.columns
-    staged = materialize(current, "compact")
-    if partition_by:
-        out = staged.repartition(*partition_by)
-        if target_files_per_partition > 1:
-            out = staged.withColumn("_f", F.floor(F.rand(7) * target_files_per_partition)).repartition(
-                *partition_by, "_f"
-            ).drop("_f")
-    else:
-        out = staged.coalesce(max(target_files_per_partition, 1))
-    out = out.select(*columns)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        writer = out.write.mode("overwrite").format(fmt)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    files = current.select(*partition_by, "_metadata.file_path", "_metadata.file_size").distinct()
+    sizes = files.groupBy(*partition_by).agg(F.count("*").alias("files"), F.avg("file_size").alias("bytes"))
+    small = _partitions(sizes.where((F.col("files") > 1) & (F.col("bytes") < small_bytes)), partition_by)
+    if small:
+        with staged(_within(current, partition_by, small), "compact") as rows:
+            _overwrite_partitions(rows, path, partition_by, fmt)
 
 
 def replace_key_ranges(
@@ -226,17 +218,16 @@ def replace_key_ranges(
     keys: Sequence[str],
     range_col: str,
     lo_col: str,
-    partition_by: Sequence[str] = (),
+    partition_by: Sequence[str],
     fmt: str = "parquet",
 ) -> None:
     """Replace, for each scope row (``keys`` plus ``lo_col``), the stored rows of those keys
     with ``range_col >= lo_col`` by ``rows``.  Other keys and older rows are kept, and a day of the range that gets no
     new rows is emptied."""
-    rows = materialize(rows, "replace")
-    low = materialize(scope.select(*keys, F.col(lo_col).alias("_lo")), "scope").alias("s")
+    with staged(rows, "update") as new, staged(scope.select(*keys, F.col(lo_col).alias("_lo")), "scope") as low:
 
-    def stale(table: DataFrame, how: str) -> DataFrame:
-        same = [F.col(f"c.{k}") == F.col(f"s.{k}") for k in keys]
-        return table.alias("c").join(low, [*same, F.col(f"c.{range_col}") >= F.col("s._lo")], how)
+        def stale(table: DataFrame, how: str) -> DataFrame:
+            same = [F.col(f"c.{k}") == F.col(f"s.{k}") for k in keys]
+            return table.alias("c").join(low.alias("s"), [*same, F.col(f"c.{range_col}") >= F.col("s._lo")], how)
 
-    _replace(rows, path, stale, partition_by, fmt)
+        _replace(new, path, stale, partition_by, fmt)

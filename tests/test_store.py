@@ -1,12 +1,14 @@
 """Stored tables after upserts, scoped replacements and reruns with changed rows."""
 
 import datetime as dt
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from hourglass.operators.feedback import recent_feedback, store_feedback
 from hourglass.session import new_table_path
-from hourglass.sources import store
+from hourglass.sources import landing, store
 
 
 def stored(spark, path, columns):
@@ -44,3 +46,56 @@ def test_a_rerun_replaces_one_slot_and_reads_newest_first(spark):
     store_feedback(rows(["morning"], "new"), path)
     got = [r.message for r in recent_feedback(store.read_table_at(spark, path), "2026-04-02").collect()]
     assert got == ["old night", "old noon", "new morning", "older noon"]
+
+
+def test_an_upsert_reads_touched_partitions_and_leaves_no_copies(spark):
+    path = new_table_path(spark, "t")
+    make = lambda rows: spark.createDataFrame(rows, "k int, v string, day date, part string")
+    day = lambda n: dt.date(2026, 4, n)
+    store.merge_upsert(make([(1, "a", day(1), "x y"), (2, "b", day(2), None), (3, "c", day(3), "z")]), path, ["k"], ["day", "part"])
+    store.merge_upsert(make([(2, "B", day(2), None)]), path, ["k"], ["day", "part"])
+    table = store.read_table_at(spark, path, schema=make([]).schema)
+    assert sorted(table.select("k", "v").collect()) == [(1, "a"), (2, "B"), (3, "c")]
+    touched = store.same_partitions(table, make([(9, "", day(2), None), (9, "", day(3), "z")]), ["day", "part"])
+    plan = touched._jdf.queryExecution().toString()
+    assert "PartitionFilters: []" not in plan and len(touched.inputFiles()) == 3
+    assert sorted(r.k for r in touched.collect()) == [2, 3]
+    root = path.rpartition("/")[0].removeprefix("file:")
+    assert not [f for f in os.listdir(root) if f.startswith(("upsert-", "replace-"))]
+
+
+def test_a_failed_upsert_leaves_the_table_as_it_was(spark):
+    path = new_table_path(spark, "t")
+    rows = spark.createDataFrame([(1, 1, "d1"), (2, 2, "d1")], "k int, v int, day string")
+    store.merge_upsert(rows, path, ["k"], ["day"])
+    bad = rows.withColumn("v", F.when(F.col("k") == 2, F.raise_error(F.lit("broken"))).otherwise(F.lit(9)).cast("int"))
+    with pytest.raises(Exception, match="broken"):
+        store.merge_upsert(bad, path, ["k"], ["day"])
+    assert stored(spark, path, ["k", "v"]) == [(1, 1), (2, 2)]
+    with pytest.raises(ValueError, match="partition"):
+        store.merge_upsert(rows, path, ["k"], [])
+
+
+def test_compaction_rewrites_only_partitions_of_small_files(spark):
+    path = new_table_path(spark, "t")
+    make = lambda rows: spark.createDataFrame(rows, "k int, tags map<string,string>, day string").coalesce(1)
+    for k in (1, 2, 2):
+        store.append_table(make([(k, {"a": "b"}, "d1")]), path, ["day"])
+    store.append_table(make([(3, None, "d2")]), path, ["day"])
+    files = lambda day: sorted(f for f in store.read_table_at(spark, path).where(F.col("day") == day).select("_metadata.file_name").distinct().toPandas()["file_name"])
+    before = files("d1"), files("d2")
+    for _ in range(2):
+        store.compact_table(spark, path, ["day"])
+        after = files("d1"), files("d2")
+        assert len(before[0]) == 3 and len(after[0]) == 1 and after[1] == before[1]
+    assert stored(spark, path, ["k", "day"]) == [(1, "d1"), (2, "d1"), (2, "d1"), (3, "d2")]
+
+
+def test_landed_json_lines_are_read_typed_and_replaced_by_day(spark):
+    path, schema = new_table_path(spark, "raw"), "k BIGINT, data MAP<STRING, STRING>, feed STRING, dt STRING"
+    make = lambda rows: spark.createDataFrame(rows, schema)
+    landing.land_raw(make([(1, {"a": "b"}, "f", "2026-04-01"), (2, None, "f", "2026-04-02")]), path)
+    landing.land_raw(make([(3, None, "f", "2026-04-02")]), path)
+    assert sorted(r.k for r in landing.read_partitioned_jsonl(spark, path, schema).collect()) == [1, 3]
+    name = landing.register_partitions(spark, path, schema, ("feed", "dt"))
+    assert sorted(map(tuple, spark.table(name).select("k", "dt").collect())) == [(1, "2026-04-01"), (3, "2026-04-02")]

@@ -7,12 +7,20 @@ trailing range, and merges it into the stored table; repeating a run changes not
 from __future__ import annotations
 
 import datetime as dt
+import math
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourglass.functions.time import to_local
 from hourglass.operators import devices as dev
+from hourglass.operators import location as loc
 from hourglass.operators import market as m
+from hourglass.operators import meals as meal
+from hourglass.operators import timeline as tl
+from hourglass.operators import wearable as wb
+from hourglass.session import materialize
 from hourglass.sources.store import merge_upsert, read_table_at, replace_where, table_exists
 
 HOURLY_KEY = ["item_id", "ts_hour"]
@@ -81,3 +89,73 @@ def refresh_device_activity(
         return
     scope = F.col("start_ts") >= F.lit(dt.datetime(lo.year, lo.month, lo.day)).cast("timestamp_ntz")
     replace_where(out, table_path, scope, ["event_date"])
+
+
+#: The daily activity marts and the column that dates their rows.
+MART_DATES = {"work": "target_date", "nutrition": "target_date", "stays": "stay_date", "routes": "route_date"}
+
+
+def dated_sources(sources: Mapping[str, DataFrame], spark: SparkSession) -> tuple[dict[str, DataFrame], int]:
+    """The device, meal and location rows with ``start_date``, their local day, and how many days the longest
+    event reaches beyond its own."""
+    zones = sources["subjects"].select("subject_id", F.col("time_zone").alias("_tz"))
+    places = sources["timeline_raw"].join(zones, "subject_id", "left")
+    begin, end = to_local("start_time", "_tz", spark), to_local("end_time", "_tz", spark)
+    longest = places.agg(F.max(F.date_diff(F.to_date(end), F.to_date(begin)))).first()[0]
+    seconds = sources["device_events"].agg(F.max("duration")).first()[0]
+    dated = {
+        "device_events": dev.local_start_date(sources["device_events"], sources["subjects"], spark),
+        "meal_days": sources["meal_days"].withColumn("start_date", F.to_date("date")),
+        "timeline_raw": places.withColumn("start_date", F.to_date(begin)).drop("_tz"),
+    }
+    return dated, max(longest or 0, math.ceil((seconds or 0) / 86400))
+
+
+def activity_marts(sources: Mapping[str, DataFrame], spark: SparkSession) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
+    """The marts of :data:`MART_DATES`, with the device activity and location segments they come from."""
+    subjects, raw = sources["subjects"], sources["device_events"]
+    windows = materialize(dev.window_events_clean(raw, subjects, spark), "windows")
+    idle = materialize(dev.idle_events_clean(raw, subjects, spark), "idle")
+    activity = materialize(dev.device_activity(windows, idle, subjects), "activity")
+    segments = materialize(loc.location_segments(sources["timeline_raw"], subjects, spark), "segments")
+    days = materialize(meal.latest_meal_days(sources["meal_days"]), "meals")
+    marts = {
+        "work": dev.work_summary(activity, subjects),
+        "nutrition": meal.nutrition_mart(meal.nutrient_columns(days), meal.meal_items(days)),
+        "stays": loc.stays(segments, sources["place_cache"], subjects),
+        "routes": loc.routes(loc.location_waypoints(sources["timeline_raw"], subjects, spark), segments),
+    }
+    return marts, activity, segments
+
+
+def refresh_activity_marts(sources: Mapping[str, DataFrame], spark: SparkSession, folder: str, run_day: dt.date, days: int = 7) -> None:
+    """One daily refresh run of the work, nutrition, stay, route and timeline tables below ``folder``.
+
+    Sees rows landed up to ``run_day`` and replaces each table's rows dated ``days`` days before it or later; keys
+    no longer produced disappear and older rows stay.  A run on missing tables writes everything.  Only source rows
+    whose events can reach the replaced days are read, except for wearable days: an open gap between heart-rate
+    samples can start at any earlier one."""
+    landed = {n: t.where(F.col("dt") <= F.lit(run_day.isoformat())) if "dt" in t.columns else t for n, t in sources.items()}
+    first = run_day - dt.timedelta(days=days)
+    timeline_path = f"{folder}/timeline"
+    known = read_table_at(spark, timeline_path) if table_exists(spark, timeline_path) else None
+    if known is not None:
+        dated, reach = dated_sources(landed, spark)
+        near = F.col("start_date") >= F.lit(first - dt.timedelta(days=reach))
+        landed |= {n: t.where(near).drop("start_date") for n, t in dated.items()}
+    marts, activity, segments = activity_marts(landed, spark)
+    as_of = (run_day + dt.timedelta(days=1)).isoformat() + " 00:00:00"
+    wearable = materialize(wb.latest_days(landed["wearable_days"]), "wearable-days")
+    events = tl.unify_events(activity, wb.sleep_events(wb.sleep_logs(wearable)), wb.exercise_events(wb.activity_logs(wearable)),
+                             loc.outing_events(segments), wb.heart_rate_gaps(wb.heart_rate(wearable), as_of))
+    if known is not None:
+        # Timelines that began earlier go on through days without events.
+        began = known.where(F.col("slot_date") < F.lit(first)).select("subject_id").distinct()
+        marks = {"event_date": F.lit(first), "start_ts": F.lit(first).cast("timestamp_ntz"), "end_ts": F.lit(first).cast("timestamp_ntz"), "is_afk": F.lit(False)}
+        events = events.unionByName(began.select("subject_id", *(
+            marks.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in events.schema if f.name != "subject_id")))
+    marts["timeline"] = tl.behavior_timeline(materialize(events, "events"), as_of)
+    for name, mart in marts.items():
+        column = {**MART_DATES, "timeline": "slot_date"}[name]
+        recent = F.col(column) >= F.lit(first)
+        replace_where(mart if known is None else mart.where(recent), f"{folder}/{name}", recent, [column])

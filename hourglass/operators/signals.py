@@ -207,8 +207,9 @@ def sleep_by_work_cohort(frame: DataFrame, hi: int = 60, lo: int = 30, min_days:
 
 
 def signed_percent(change: Column) -> Column:
-    """'+12%' / '-8%': a signed whole percent (half-even), as reports print it."""
-    return F.format_string("%+.0f%%", F.bround(change, 0))
+    """'+12%' / '-8%': a signed whole percent (half-even), as reports print it.  A small fall is '-0%'."""
+    whole = F.bround(change, 0)
+    return F.when((whole == 0) & (change < 0), "-0%").otherwise(F.format_string("%+.0f%%", whole))
 
 
 def work_score_vs_week(frame: DataFrame, n: int = 7) -> DataFrame:

@@ -16,7 +16,7 @@ from xxhash import xxh64_intdigest
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>"']|"[^"]*"|'[^']*')*+)>"""
     r"""|</?[a-zA-Z!?][^>]*>""", re.S)
-_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAMED = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 # Elements that never have an end tag, whose content is no markup, and that don't end a line of text.
 _EMPTY = set("area base br col embed hr img input link meta source track wbr".split())
 _RAW = set("script style textarea title noscript iframe template xmp".split())
@@ -24,12 +24,15 @@ _INLINE = set("a abbr b bdi bdo cite code data dfn em font i kbd mark q s samp s
 # An element that starts inside one of these ends it.
 _ENDS = {"li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}, "dt": {"dt", "dd"},
          "dd": {"dt", "dd"}, "option": {"option"}}
-# Elements, and words in an element's class, id or role, that are never part of an article.
+# Elements, and names in an element's class, id or role, that are never part of an article.
 _NEVER = set("head nav footer aside form button select svg canvas object dialog".split()) | _RAW
 _NOISE = set("ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments "
              "complementary consent contentinfo cookie cookies disqus footer gdpr header login masthead menu modal nav "
              "navbar navigation newsletter notice notification pagination popup promo promoted related search share "
              "sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+# With these a noise word still names the same thing, as in site-footer or comment-list.
+_AROUND = set("area bar block body bottom box button buttons container form icons inner item items links list main posts "
+              "primary secondary section site top wrap wrapper".split())
 _MAIN = {"article", "main"}
 #: Weight of what lies below a node against the node's own styles, and the least importance that is kept.
 DECAY, LEAST = 0.9, 0.2
@@ -45,36 +48,50 @@ def site(url: str | None) -> str:
     return found[1].lower() if found else ""
 
 
+def _is_noise(name: str) -> bool:
+    """Whether a class, id or role names something beside the article: ``sidebar`` does, ``has-sidebar`` does not."""
+    words = {w for w in re.split(r"[_-]+|\d+", name) if w}
+    return bool(words & _NOISE) and words <= _NOISE | _AROUND
+
+
 def text_nodes(html: str) -> Iterator[tuple[tuple[str, ...], str, bool]]:
     """(path, text, in an article) for each stretch of text, and (path, "", ...) where an element starts.
 
     A path names the open elements with their classes.  Text that no article holds by the meaning of
     its elements (menus, forms, scripts, notices and the like) is left out.  A space stands at each
     boundary of a block.
+
+    Such an element stays if it is built around the article: if it holds a ``main``, if it is a form
+    with an article, or if no article of the page stands in fewer of them.  So the teasers in a sidebar
+    and the readers' comments go, though they are often marked as articles too.
     """
-    stack: list[tuple[str, str]] = []
-    at, hidden, main = 0, 0, 0
+    stack: list[tuple[str, int]] = []
+    at, main, inner = 0, 0, -1
     path: tuple[str, ...] = ()
+    # Elements that may be hidden: the next one around each, and its tag.  ``inner`` is the innermost open one.
+    outer: list[int] = []
+    tags: list[str] = []
+    marked: list[tuple[str, int]] = []
+    nodes: list[tuple[tuple[str, ...], str, bool, int]] = []
 
     def leave(depth: int) -> None:
-        nonlocal hidden, main, path
+        nonlocal inner, main, path
         while len(stack) > depth:
-            tag, kind = stack.pop()
-            hidden -= kind == "hidden"
+            tag, inner = stack.pop()
             main -= tag in _MAIN
         path = path[:depth]
 
     for m in _MARKUP.finditer(html):
         if m.start() < at:
             continue
-        if not hidden and m.start() > at:
-            yield path, unescape(html[at:m.start()]), main > 0
+        if m.start() > at:
+            nodes.append((path, html[at:m.start()], main > 0, inner))
         at = m.end()
         if not m["tag"]:
             continue
         tag = m["tag"].lower()
-        if tag not in _INLINE and not hidden:
-            yield path, " ", main > 0
+        if tag not in _INLINE:
+            nodes.append((path, " ", main > 0, inner))
         if m["close"]:
             if found := [k for k, (t, _) in enumerate(stack) if t == tag]:
                 leave(found[-1])
@@ -85,19 +102,44 @@ def text_nodes(html: str) -> Iterator[tuple[tuple[str, ...], str, bool]]:
             leave(len(stack) - 1)
         if tag in _EMPTY or m["rest"].endswith("/") and tag not in _INLINE and "=" not in m["rest"][-2:-1]:
             continue
-        names = sorted({w for x in _NAMED.findall(m["rest"]) for w in re.split(r"[\s_-]+", "".join(x).lower()) if w})
-        noise = tag in _NEVER or tag == "header" and not main or tag not in {"html", "body"} | _MAIN and _NOISE & set(names)
-        stack.append((tag, "hidden" if noise else ""))
+        named = {n for x in _NAMED.findall(m["rest"]) for n in "".join(x).lower().split()}
+        names = sorted({w for n in named for w in re.split(r"[_-]+", n) if w})
+        if tag == "header":
+            noise = not main
+        else:
+            noise = tag in _NEVER or tag not in {"html", "body"} | _MAIN and any(map(_is_noise, named))
+        stack.append((tag, inner))
         path += (".".join([tag, *names]),)
-        hidden += bool(noise)
-        main += tag in _MAIN
+        if tag in _MAIN:
+            marked.append((tag, inner))
+            main += 1
+        if noise:
+            outer.append(inner)
+            tags.append(tag)
+            inner = len(outer) - 1
         if tag in _RAW:
             end = re.compile(rf"</{tag}\b", re.I).search(html, at)
             at = end.start() if end else len(html)
-        elif not hidden:
-            yield path, "", main > 0
-    if not hidden and at < len(html):
-        yield path, unescape(html[at:]), main > 0
+        else:
+            nodes.append((path, "", main > 0, inner))
+    if at < len(html):
+        nodes.append((path, html[at:], main > 0, inner))
+
+    def around(k: int) -> Iterator[int]:
+        while k >= 0:
+            yield k
+            k = outer[k]
+
+    shown = {k for tag, inside in marked for k in around(inside) if tag == "main" or tags[k] == "form"}
+    articles = [set(around(inside)) - shown for tag, inside in marked if tag == "article"]
+    fewest = min(map(len, articles), default=0)
+    shown.update(*(a for a in articles if len(a) == fewest))
+    hidden: list[bool] = []
+    for k, parent in enumerate(outer):
+        hidden.append(k not in shown or parent >= 0 and hidden[parent])
+    for path, text, in_article, inside in nodes:
+        if inside < 0 or not hidden[inside]:
+            yield path, unescape(text), in_article
 
 
 def main_text(html: str, noise: set[int] = frozenset()) -> str:

@@ -16,6 +16,19 @@ def test_parts_of_a_page():
     assert [site(u) for u in ("HTTP://u@Ex.org:80/a", "//x.org", "x", None)] == ["ex.org", "x.org", "", ""]
 
 
+def test_elements_around_an_article_do_not_hide_it():
+    story = "<article class='post'><header class='entry-header'><h1>Title</h1></header><p>Story</p></article>"
+    side = "<aside><article>Teaser</article></aside><div id='comments'><article class='comment-body'>Me too</article></div>"
+    for start, end in (("<div class='content-sidebar-wrap'><main>", "</main></div>"), ("<div class='has-sidebar'>", "</div>"),
+                       ("<form id='aspnetForm'>", "</form>"), ("<div class='sidebar'>", "</div>"), ("<div class='widget'><main>", "</main></div>")):
+        assert main_text(f"<body>{start}{story}{end}</body>") == "Title Story", start
+        assert main_text(f"<body>{start}{story}{side}{end}</body>") == "Title Story", start
+    assert main_text("<main><div class='widget'><article>A</article></div><div class='widget'><article>B</article></div></main>") == "A B"
+    plain = "<div class='{}'>Text</div><p>End</p>"
+    assert all(main_text(plain.format(c)) == "Text End" for c in ("has-sidebar", "no-comments", "search-results", "entry-header"))
+    assert all(main_text(plain.format(c)) == "End" for c in ("x sidebar", "comment-list", "site-footer", "widget-2", "cookie_notice"))
+
+
 def test_what_a_site_repeats_is_cut(spark):
     page = lambda i: f"<div class=top><span>All our shops</span></div><div class=text><p>Story {i}</p><p>It began {i * 7}.</p></div><div class=end>Call us</div>"
     rows = [(i, f"http://a.org/{i}", page(i), "x") for i in range(30)] + [(40, "http://b.org", page(1), "y"), (41, None, None, "z"), (42, "http://a.org", "", None)]

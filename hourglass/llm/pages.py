@@ -143,7 +143,7 @@ def text_nodes(html: str) -> Iterator[tuple[tuple[str, ...], str, bool]]:
 
 
 def main_text(html: str, noise: set[int] = frozenset()) -> str:
-    """The text of a page's articles, or of the whole page if it marks none, without the branches in ``noise``."""
+    """The text of a page's articles; if it marks none, that of the whole page without the branches in ``noise``."""
     nodes = list(text_nodes(html))
     article = any(main for _, _, main in nodes)
     known: dict[tuple[str, ...], bool] = {}
@@ -153,7 +153,7 @@ def main_text(html: str, noise: set[int] = frozenset()) -> str:
             known[path] = not path or _key(path) not in noise and kept(path[:-1])
         return known[path]
 
-    return " ".join("".join(t if kept(p) else " " for p, t, main in nodes if main or not article).split())
+    return " ".join("".join(t if main or kept(p) else " " for p, t, main in nodes if main or not article).split())
 
 
 def _key(path: tuple[str, ...]) -> int:
@@ -163,7 +163,7 @@ def _key(path: tuple[str, ...]) -> int:
 def style_nodes(pages: DataFrame) -> DataFrame:
     """The pages' trees laid over each other: (site, node, parent, n_pages, style, content).
 
-    Nodes at the top have parent 0.
+    Nodes at the top have parent 0.  Pages of a site with the same elements and text count as one.
     ``style`` and ``content`` are entropies between 0 (the node is the same on all pages of the site) and
     1 (different on each): of the children that it has, and of the text that it holds.
     """
@@ -176,16 +176,21 @@ def style_nodes(pages: DataFrame) -> DataFrame:
                     texts[path].append(text)
                     for k in range(len(path)):
                         children[path[:k]][path[k]] = None
-                for path in {*texts, *children} - {()}:
+                nodes = []
+                for path in sorted({*texts, *children} - {()}):
                     text = " ".join("".join(texts[path]).split()) if path in texts else ""
-                    rows.append((site(url.as_py()), _key(path), _key(path[:-1]) if path[1:] else 0,
-                                 xxh64_intdigest(" ".join(children[path])) >> 1, xxh64_intdigest(text) >> 1 if text else None))
+                    nodes.append((_key(path), _key(path[:-1]) if path[1:] else 0,
+                                  xxh64_intdigest(" ".join(children[path])) >> 1, xxh64_intdigest(text) >> 1 if text else None))
+                loose = " ".join("".join(texts[()]).split())
+                rows.append((site(url.as_py()), xxh64_intdigest(repr((loose, nodes))) >> 1, *([n[k] for n in nodes] for k in range(4))))
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(types)], names)
 
-    names, types = ["site", "node", "parent", "style", "content"], [pa.string(), *[pa.int64()] * 4]
-    seen = pages.mapInArrow(read, "site string, node long, parent long, style long, content long")
+    columns = ["node", "parent", "style", "content"]
+    names, types = ["site", "page", *columns], [pa.string(), pa.int64(), *[pa.list_(pa.int64())] * 4]
+    seen = pages.mapInArrow(read, "site string, page long, " + ", ".join(f"{c} array<long>" for c in columns))
+    seen = seen.dropDuplicates(["site", "page"]).select("site", F.inline(F.arrays_zip(*columns)))
     # Counts per distinct value come first, so a site with a third of all pages is a few rows per task.
-    by_value = seen.groupBy("site", "node", "parent", "style", "content").agg(F.count("*").alias("n"))
+    by_value = seen.groupBy("site", *columns).agg(F.count("*").alias("n"))
     per = ["site", "node", "parent"]
 
     def entropy(column: str) -> DataFrame:
@@ -225,8 +230,8 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html")
     """``pages`` with ``text``: the article of each page, without what surrounds it.
 
     The pages of a site are merged into one tree of elements.  A node matters as far as its children and its
-    text differ from page to page; a branch that nearly all pages of the site repeat is cut from each of
-    them.  What elements mean counts too: menus, page headers, footers, sidebars, notices, adverts, forms,
+    text differ from page to page; a branch that nearly all different pages of the site repeat is cut from
+    each of them, except inside a marked article.  What elements mean counts too: menus, page headers, footers, sidebars, notices, adverts, forms,
     scripts, styles and reader comments go on every page, and where a page marks its article (``article`` or
     ``main``), only that remains.  Character references are decoded, white space becomes single spaces, and
     nothing else is dropped.

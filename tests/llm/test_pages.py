@@ -40,3 +40,13 @@ def test_what_a_site_repeats_is_cut(spark):
     assert got[40] == ("All our shops Story 1 It began 7. Call us", "y") and got[41] == ("", "z") and got[42] == ("", None)
     assert all(got[50 + i][0] == f"Copy {i % 2}" for i in range(20))
     assert extract_text(pages.limit(0)).count() == 0
+
+
+def test_copies_of_a_page_do_not_empty_it(spark):
+    article = "<article><h2>Ingredients</h2><p>{}</p></article>"
+    rows = [(f"http://copies.org/{i}", article.format(f"Copy {i % 2}"), f"Ingredients Copy {i % 2}") for i in range(200)]
+    rows += [(f"http://copies.org/x{i}", article.format(f"Single {i}"), f"Ingredients Single {i}") for i in range(3)]
+    rows += [(f"http://same.org/{i}", "<div><p>One page</p></div>", "One page") for i in range(50)]
+    rows += [(f"http://mixed.org/{i}", f"<div class=a>Shop</div><div class=b><p>Story {max(i, 80)}</p></div>", f"Story {max(i, 80)}") for i in range(100)]
+    pages = spark.createDataFrame(rows, "url string, html string, want string")
+    assert extract_text(pages).where("text != want").collect() == []

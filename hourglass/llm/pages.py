@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from html import unescape
 
 import pandas as pd
@@ -13,10 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from hourglass.session import materialize
+
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>"']|"[^"]*"|'[^']*')*+)>"""
     r"""|</?[a-zA-Z!?][^>]*>""", re.S)
-_NAMED = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAMED = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 # Elements that never have an end tag, whose content is no markup, and that don't end a line of text.
 _EMPTY = set("area base br col embed hr img input link meta source track wbr".split())
 _RAW = set("script style textarea title noscript iframe template xmp".split())
@@ -57,15 +60,16 @@ def _is_noise(name: str) -> bool:
 def text_nodes(html: str) -> Iterator[tuple[tuple[str, ...], str, bool]]:
     """(path, text, in an article) for each stretch of text, and (path, "", ...) where an element starts.
 
-    A path names the open elements with their classes.  Text that no article holds by the meaning of
-    its elements (menus, forms, scripts, notices and the like) is left out.  A space stands at each
-    boundary of a block.
+    A path names the open elements with their classes and roles.  Ids and words with digits are left out, as
+    each page may have its own; an inline element right inside a like one (often one that was never closed)
+    adds nothing.  Text that no article holds by the meaning of its elements (menus, forms, scripts, notices
+    and the like) is left out.  A space stands at each boundary of a block.
 
     Such an element stays if it is built around the article: if it holds a ``main``, if it is a form
     with an article, or if no article of the page stands in fewer of them.  So the teasers in a sidebar
     and the readers' comments go, though they are often marked as articles too.
     """
-    stack: list[tuple[str, int]] = []
+    stack: list[tuple[str, int, tuple[str, ...]]] = []
     at, main, inner = 0, 0, -1
     path: tuple[str, ...] = ()
     # Elements that may be hidden: the next one around each, and its tag.  ``inner`` is the innermost open one.
@@ -77,9 +81,8 @@ def text_nodes(html: str) -> Iterator[tuple[tuple[str, ...], str, bool]]:
     def leave(depth: int) -> None:
         nonlocal inner, main, path
         while len(stack) > depth:
-            tag, inner = stack.pop()
+            tag, inner, path = stack.pop()
             main -= tag in _MAIN
-        path = path[:depth]
 
     for m in _MARKUP.finditer(html):
         if m.start() < at:
@@ -93,23 +96,25 @@ def text_nodes(html: str) -> Iterator[tuple[tuple[str, ...], str, bool]]:
         if tag not in _INLINE:
             nodes.append((path, " ", main > 0, inner))
         if m["close"]:
-            if found := [k for k, (t, _) in enumerate(stack) if t == tag]:
+            if found := [k for k, (t, *_) in enumerate(stack) if t == tag]:
                 leave(found[-1])
             continue
-        if tag not in _INLINE and tag != "br" and stack and (opened := [k for k, (t, _) in enumerate(stack) if t == "p"]):
+        if tag not in _INLINE and tag != "br" and stack and (opened := [k for k, (t, *_) in enumerate(stack) if t == "p"]):
             leave(opened[-1])
         if tag in _ENDS and stack and stack[-1][0] in _ENDS[tag]:
             leave(len(stack) - 1)
         if tag in _EMPTY or m["rest"].endswith("/") and tag not in _INLINE and "=" not in m["rest"][-2:-1]:
             continue
-        named = {n for x in _NAMED.findall(m["rest"]) for n in "".join(x).lower().split()}
-        names = sorted({w for n in named for w in re.split(r"[_-]+", n) if w})
+        named = {(kind.lower(), n) for kind, *x in _NAMED.findall(m["rest"]) for n in "".join(x).lower().split()}
+        names = sorted({w for kind, n in named if kind != "id" for w in re.split(r"[_-]+", n) if w and not re.search(r"\d", w)})
         if tag == "header":
             noise = not main
         else:
-            noise = tag in _NEVER or tag not in {"html", "body"} | _MAIN and any(map(_is_noise, named))
-        stack.append((tag, inner))
-        path += (".".join([tag, *names]),)
+            noise = tag in _NEVER or tag not in {"html", "body"} | _MAIN and any(_is_noise(n) for _, n in named)
+        stack.append((tag, inner, path))
+        name = ".".join([tag, *names])
+        if tag not in _INLINE or path[-1:] != (name,):
+            path += (name,)
         if tag in _MAIN:
             marked.append((tag, inner))
             main += 1
@@ -161,9 +166,9 @@ def _key(path: tuple[str, ...]) -> int:
 
 
 def style_nodes(pages: DataFrame) -> DataFrame:
-    """The pages' trees laid over each other: (site, node, parent, n_pages, style, content).
+    """The pages' trees laid over each other: (site, node, parent, depth, n_pages, style, content).
 
-    Nodes at the top have parent 0.  Pages of a site with the same elements and text count as one.
+    Nodes at the top have parent 0 and depth 1.  Pages of a site with the same elements and text count as one.
     ``style`` and ``content`` are entropies between 0 (the node is the same on all pages of the site) and
     1 (different on each): of the children that it has, and of the text that it holds.
     """
@@ -179,19 +184,19 @@ def style_nodes(pages: DataFrame) -> DataFrame:
                 nodes = []
                 for path in sorted({*texts, *children} - {()}):
                     text = " ".join("".join(texts[path]).split()) if path in texts else ""
-                    nodes.append((_key(path), _key(path[:-1]) if path[1:] else 0,
+                    nodes.append((_key(path), _key(path[:-1]) if path[1:] else 0, len(path),
                                   xxh64_intdigest(" ".join(children[path])) >> 1, xxh64_intdigest(text) >> 1 if text else None))
                 loose = " ".join("".join(texts[()]).split())
-                rows.append((site(url.as_py()), xxh64_intdigest(repr((loose, nodes))) >> 1, *([n[k] for n in nodes] for k in range(4))))
+                rows.append((site(url.as_py()), xxh64_intdigest(repr((loose, nodes))) >> 1, *([n[k] for n in nodes] for k in range(5))))
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(types)], names)
 
-    columns = ["node", "parent", "style", "content"]
-    names, types = ["site", "page", *columns], [pa.string(), pa.int64(), *[pa.list_(pa.int64())] * 4]
+    columns = ["node", "parent", "depth", "style", "content"]
+    names, types = ["site", "page", *columns], [pa.string(), pa.int64(), *[pa.list_(pa.int64())] * 5]
     seen = pages.mapInArrow(read, "site string, page long, " + ", ".join(f"{c} array<long>" for c in columns))
     seen = seen.dropDuplicates(["site", "page"]).select("site", F.inline(F.arrays_zip(*columns)))
     # Counts per distinct value come first, so a site with a third of all pages is a few rows per task.
     by_value = seen.groupBy("site", *columns).agg(F.count("*").alias("n"))
-    per = ["site", "node", "parent"]
+    per = ["site", "node", "parent", "depth"]
 
     def entropy(column: str) -> DataFrame:
         counts = by_value.groupBy(*per, column).agg(F.sum("n").alias("n"))
@@ -204,26 +209,36 @@ def style_nodes(pages: DataFrame) -> DataFrame:
         *per, "n_pages", "style", F.when(F.col("has_content"), F.col("content")).alias("content"))
 
 
-def _unimportant(nodes: pd.DataFrame) -> pd.DataFrame:
-    """The nodes of one site whose branches say the same on nearly all pages."""
-    below = defaultdict(list)
-    rows = {r.node: r for r in nodes.itertuples()}
-    for r in rows.values():
-        below[r.parent].append(r.node)
-    score: dict[int, float] = {}
-    order = list(below[0])
-    for node in order:
-        order += below[node]
-    for node in reversed(order):
-        r = rows[node]
-        parts = [(score[c], rows[c].n_pages) for c in below[node]]
-        if r.content == r.content:
-            parts.append((r.content, r.n_pages))
-        inner = sum(s * n for s, n in parts) / sum(n for _, n in parts) if parts else r.style
-        weight = DECAY ** len(below[node])
-        score[node] = max(inner, (1 - weight) * r.style + weight * inner)
-    return pd.DataFrame({"site": nodes["site"].iloc[0], "node": [
-        n for n, s in score.items() if s < LEAST and rows[n].n_pages >= LEAST_PAGES]})
+def _unimportant(nodes: DataFrame) -> DataFrame:
+    """(site, node) of the branches that say the same on nearly all pages of their site.
+
+    Importance rises from the deepest nodes to the top, one level of all sites at a time.  Nodes that a single
+    page has are important as they are (1), so only levels that pages share take a pass.
+    """
+    nodes = materialize(nodes, "style-nodes")
+
+    def below(scored: DataFrame) -> DataFrame:
+        return scored.groupBy("site", F.col("parent").alias("node")).agg(
+            F.count("*").alias("children"), F.sum("n_pages").alias("weight"), F.sum(F.col("score") * F.col("n_pages")).alias("total"))
+
+    shared = nodes.where("n_pages > 1")
+    single = below(nodes.where("n_pages = 1").withColumn("score", F.lit(1.0)))
+    shared = materialize(shared.join(single, ["site", "node"], "left"), "shared-style-nodes")
+    levels: list[DataFrame] = []
+    for depth in range(shared.agg(F.max("depth")).first()[0] or 0, 0, -1):
+        level = shared.where(F.col("depth") == depth)
+        if levels:
+            inner = below(levels[-1]).toDF("site", "node", "children_", "weight_", "total_")
+            level = level.join(inner, ["site", "node"], "left")
+        sums = {c: F.coalesce(c, F.lit(0)) + (F.coalesce(f"{c}_", F.lit(0)) if levels else F.lit(0)) for c in ("children", "weight", "total")}
+        own = F.when(F.col("content").isNotNull(), F.col("n_pages")).otherwise(0)
+        level = level.withColumns(sums).withColumn("inner", F.when(F.col("weight") + own > 0, (
+            F.col("total") + F.coalesce("content", F.lit(0.0)) * own) / (F.col("weight") + own)).otherwise(F.col("style")))
+        kept = F.pow(F.lit(DECAY), F.col("children"))
+        score = F.greatest("inner", (1 - kept) * F.col("style") + kept * F.col("inner"))
+        levels.append(materialize(level.select("site", "node", "parent", "n_pages", score.alias("score")), "style-level"))
+    scored = reduce(DataFrame.unionByName, levels) if levels else nodes.withColumn("score", F.lit(1.0))
+    return scored.where((F.col("score") < LEAST) & (F.col("n_pages") >= LEAST_PAGES)).select("site", "node")
 
 
 def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -241,8 +256,7 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html")
     list of unimportant nodes, which follows the templates of a site, comes back to its pages.
     """
     source = pages.select(F.col(url_col).alias("url"), F.col(html_col).alias("html")).where("html IS NOT NULL")
-    noise = style_nodes(source).groupBy("site").applyInPandas(_unimportant, "site string, node long").groupBy("site").agg(
-        F.collect_list("node").alias("_noise"))
+    noise = _unimportant(style_nodes(source)).groupBy("site").agg(F.collect_list("node").alias("_noise"))
 
     @F.pandas_udf("string")
     def host(urls: pd.Series) -> pd.Series:

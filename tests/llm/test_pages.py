@@ -50,3 +50,10 @@ def test_copies_of_a_page_do_not_empty_it(spark):
     rows += [(f"http://mixed.org/{i}", f"<div class=a>Shop</div><div class=b><p>Story {max(i, 80)}</p></div>", f"Story {max(i, 80)}") for i in range(100)]
     pages = spark.createDataFrame(rows, "url string, html string, want string")
     assert extract_text(pages).where("text != want").collect() == []
+
+
+def test_numbered_names_do_not_hide_what_a_site_repeats(spark):
+    page = ("<body class='postid-{0} single'><div id='post-{0}' class='post-{0} entry'><div class=top><b>Our</b> shops</div>"
+            "<div class=text><p>Story {0}</p></div></div></body>")
+    pages = spark.createDataFrame([(i, f"http://a.org/{i}", page.format(i)) for i in range(30)], "page_id long, url string, html string")
+    assert all(r.text == f"Story {r.page_id}" for r in extract_text(pages).collect())

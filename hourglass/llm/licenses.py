@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Usual wordings of licence notices, by family.
@@ -57,6 +59,22 @@ def _grams(words: Column) -> Column:
     return F.concat(words, F.filter(pairs, lambda p: p.contains(" ")))
 
 
+def _split(wording: str) -> list[str]:
+    return "".join(c if c.isascii() and c.isalnum() else " " for c in wording.lower()).split()
+
+
+def _pairs(wording: str) -> list[str]:
+    """The different word pairs of a known wording."""
+    words = _split(wording)
+    return list(dict.fromkeys(f"{a} {b}" for a, b in zip(words, words[1:])))
+
+
+def _similarity(wording: str, grams: Column) -> Column:
+    """The share of a known wording's word pairs that are among ``grams``."""
+    pairs = F.array(*map(F.lit, _pairs(wording)))
+    return F.size(F.array_intersect(pairs, grams)) / F.lit(len(_pairs(wording)))
+
+
 def _wordings(spark: SparkSession) -> DataFrame:
     """(family, wording, words) of :data:`WORDINGS`; the family is a number, its place in :data:`FAMILIES`."""
     rows = [F.struct(F.lit(FAMILIES.index(f)).alias("family"), F.lit(t).alias("wording")) for f, ts in WORDINGS.items() for t in ts]
@@ -112,28 +130,58 @@ def fit(docs: DataFrame, text_col: str = "text") -> Classifier:
     return Classifier(grams, model, max(0.5, least or 0.0))
 
 
+def _stretches(docs: DataFrame, least_similarity: float) -> DataFrame:
+    """(row, id, paragraph, wrapped, grams): each line of ``docs`` (id, text), and each with what follows it.
+
+    A notice may be wrapped over lines, so a line's last words also come joined with the first words of the lines up
+    to the next blank one, as many as the longest wording has.  Texts that lack the word pairs of every wording are
+    left out first, as none of their stretches can have them.
+    """
+    wordings = [t for ts in WORDINGS.values() for t in ts]
+    known = F.array(*map(F.lit, dict.fromkeys(p for t in wordings for p in _pairs(t))))
+    # One-element arrays hold what is used more than once, so that it is worked out once.
+    similar = lambda found: reduce(or_, (_similarity(t, found) >= least_similarity for t in wordings))
+    able = F.exists(F.array(_words(F.col("text"))), lambda words: F.exists(F.array(F.array_intersect(known, _grams(words))), similar))
+    lines = docs.where(able).select(F.monotonically_increasing_id().alias("row"), "id",
+                                    F.transform(F.split("text", "\n"), _words).alias("lines"))
+    longest = max(len(_split(t)) for t in wordings)
+    each = lines.select("row", "id", "lines", F.posexplode("lines").alias("paragraph", "words")).where(F.size("words") > 0)
+    after = F.slice("lines", F.col("paragraph") + 2, F.lit(longest))
+    each = each.select("row", "id", "paragraph", "words", after.alias("after"))
+    blank = F.array_position(F.transform("after", lambda w: F.size(w) == 0), F.lit(True)).cast("int")
+    each = each.withColumn("after", F.slice(F.flatten(F.when(blank > 0, F.slice("after", 1, blank - 1)).otherwise(F.col("after"))), 1, longest))
+    last = F.slice("words", F.greatest(F.size("words") - longest + 1, F.lit(1)), F.lit(longest))
+    alone = F.struct(F.lit(False).alias("wrapped"), F.col("words"))
+    joined = F.struct(F.lit(True).alias("wrapped"), F.concat(last, "after").alias("words"))
+    both = F.when(F.size("after") > 0, F.array(alone, joined)).otherwise(F.array(alone))
+    return each.select("row", "id", "paragraph", F.inline(both)).select(
+        "row", "id", "paragraph", "wrapped", _grams(F.col("words")).alias("grams"))
+
+
 def find_licenses(docs: DataFrame, classifier: Classifier, least_similarity: float = 0.6, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
-    """The paragraphs that are or hold a licence notice.
+    """The paragraphs that are or hold a licence notice, on one line or wrapped over several.
 
     A logistic regression over words and word pairs names a family; a paragraph below the calibrated probability is
     unknown.  The prediction counts if the paragraph also has at least ``least_similarity`` of the word pairs of one
-    of the family's wordings.  Returns ``id_col``, ``paragraph`` (its line, from 0), ``family``, ``probability`` and
-    ``similarity``, one row per notice.  NULL and empty texts have none; repeated rows are each reported.
+    of the family's wordings.  Returns ``id_col``, ``paragraph`` (the line where the notice starts, from 0),
+    ``family``, ``probability`` and ``similarity``, one row per notice.  A blank line ends a notice.  NULL and empty
+    texts have none; repeated rows are each reported.
     """
-    rows = paragraphs(docs, id_col, text_col).select("id", "paragraph", _grams(_words(F.col("text"))).alias("grams"))
+    rows = _stretches(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), least_similarity)
     scored = classifier.model.transform(classifier.grams.transform(rows))
-    scored = scored.select("id", "paragraph", "grams", F.col("prediction").cast("int").alias("number"),
+    scored = scored.select("row", "id", "paragraph", "wrapped", "grams", F.col("prediction").cast("int").alias("number"),
                            F.array_max(vector_to_array("probability")).alias("probability"))
     likely = scored.where((F.col("number") > 0) & (F.col("probability") >= classifier.least))
-
-    def similarity(wording: str) -> Column:
-        words = [w for w in "".join(c if c.isascii() and c.isalnum() else " " for c in wording.lower()).split()]
-        pairs = F.array(*(F.lit(f"{a} {b}") for a, b in zip(words, words[1:])))
-        return F.size(F.array_intersect(pairs, F.col("grams"))) / F.size(F.array_distinct(pairs))
-
-    best = F.coalesce(*(F.when(F.col("number") == FAMILIES.index(f), F.greatest(*map(similarity, ts), F.lit(0.0)))
+    best = F.coalesce(*(F.when(F.col("number") == FAMILIES.index(f), F.greatest(*(_similarity(t, F.col("grams")) for t in ts), F.lit(0.0)))
                         for f, ts in WORDINGS.items()))
+    found = likely.withColumn("similarity", best).where(F.col("similarity") >= least_similarity)
+    # A wrapped notice is also seen from the lines before its first, and in part from those after it.
+    near = Window.partitionBy("row", "number").orderBy("paragraph")
+    single = F.max(~F.col("wrapped")).over(near.rangeBetween(0, 0))
+    later = F.coalesce(F.max("similarity").over(near.rangeBetween(1, 1)), F.lit(-1.0))
+    earlier = F.coalesce(F.max(F.when(F.col("wrapped"), F.col("similarity"))).over(near.rangeBetween(-1, -1)), F.lit(-1.0))
+    found = found.withColumn("starts", ~F.col("wrapped") | ~single & (later < F.col("similarity")) & (earlier <= F.col("similarity")))
     names = F.array(*map(F.lit, FAMILIES))
-    return likely.withColumn("similarity", best).where(F.col("similarity") >= least_similarity).select(
+    return found.where("starts").select(
         F.col("id").alias(id_col), "paragraph", F.get(names, F.col("number")).alias("family"), "probability", "similarity")

@@ -29,3 +29,18 @@ def test_notices_in_unseen_documents(spark):
     got.discard((None, 0, "reserved"))
     assert len(got - want) <= 2 and len(want - got) <= 0.05 * len(want), (got - want, want - got)
     assert licenses.find_licenses(docs.limit(0), fitted).count() == 0
+
+
+def test_notices_wrapped_over_lines(spark):
+    header = ["This program is free software: you can redistribute it and/or modify", "it under the terms of the GNU General Public License as published by",
+              "the Free Software Foundation, either version 3 of the License, or", "(at your option) any later version."]
+    mit = ["Permission is hereby granted, free of", "charge, to any person obtaining a copy", "of this software and associated", "documentation files"]
+    rng = random.Random(5)
+    plain = lambda: " ".join(f"word{rng.randrange(200)}" for _ in range(rng.randrange(5, 60)))
+    texts = {1: header, 2: ["/*", *(f" * {line}" for line in header), " */", "int main() {"], 3: [*(plain() for _ in range(9)), *header, *(plain() for _ in range(9))],
+             4: ["Copyright 2020 X. All rights reserved.", "", *header], 5: [plain(), "Released under the MIT License.", plain()], 6: [plain(), *mit, plain()],
+             7: ["This work is licensed under the GNU", "", "General Public License, version 3."]}
+    want = {(1, 1, "gpl-3.0"), (2, 2, "gpl-3.0"), (3, 10, "gpl-3.0"), (4, 0, "reserved"), (4, 3, "gpl-3.0"), (5, 1, "mit"), (6, 1, "mit")}
+    docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in texts.items()] + [(100 + i, plain()) for i in range(200)], "doc_id long, text string")
+    found = licenses.find_licenses(docs, licenses.fit(docs)).collect()
+    assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == sorted(want)

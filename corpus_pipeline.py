@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.llm import contamination, lines, packing, quality, simhash
@@ -26,16 +26,29 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
         *docs.columns)
 
 
+def _row_key() -> Column:
+    """Tells rows apart by id and text, as an id may come with several texts."""
+    return F.xxhash64("doc_id", "text")
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id."""
-    copies = simhash.near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    keyed = docs.withColumn("_key", _row_key())
+    rows = keyed.groupBy("_key", "doc_id").agg(F.count("*").alias("n"))
+    groups = simhash.near_duplicates(keyed, "_key").select("_key", "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_key", "n")).alias("first")
+    kept = materialize(groups.join(rows, "_key").groupBy("component_id").agg(first).select("first._key", "first.n"), "kept-rows")
+    # Only rows that are there several times are compared with each other.
+    single = keyed.join(kept.where("n = 1"), "_key", "left_semi")
+    repeated = keyed.join(kept.where("n > 1"), "_key", "left_semi").dropDuplicates(["_key"])
+    return single.unionByName(repeated).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that hold no benchmark item."""
-    found = contamination.find_contamination(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    keyed = docs.withColumn("_key", _row_key())
+    found = contamination.find_contamination(keyed, read_table(spark, sf_dir, "benchmark"), id_col="_key").select("_key").distinct()
+    return keyed.join(found, "_key", "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -28,3 +28,15 @@ def test_each_stage_hands_on_documents(spark, small):
 def test_odd_documents_pass(spark, data_root):
     folder = os.path.join(data_root, "odd")
     assert corpus_pipeline.run(spark, folder).count() > 0
+
+
+def test_rows_that_share_an_id_are_told_apart(spark, small):
+    text = lambda n: " ".join(f"w{n}x{k}" for k in range(60))
+    item = read_table(spark, small, "benchmark").where("length(text) > 40").first().text
+    rows = [(1, text(1)), (1, text(1)), (1, text(2)), (2, text(2)), (3, text(1)), (4, text(3)), (5, text(4)), (5, item), (None, text(5)), (None, text(3))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    order = lambda found: sorted(((r.doc_id or 0, r.text) for r in found.collect()))
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, small)
+    want = [(0, text(5)), (1, text(1)), (1, text(2)), (4, text(3)), (5, text(4)), (5, item)]
+    assert order(kept) == sorted(want)
+    assert order(corpus_pipeline.drop_contaminated(spark, kept, small)) == sorted(want[:-1])

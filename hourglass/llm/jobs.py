@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.llm import contamination, licenses, lines, packing, pages, quality, secrets, simhash, token_counts, windows
-from hourglass.session import new_table_path
+from hourglass.session import materialize, new_table_path
 from hourglass.sources.tables import read_table
 
 
@@ -41,10 +41,25 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Documents and tokens per source, language and tokenizer, from a first batch with all documents."""
-    counts = token_counts.count_tokens(read_table(spark, sf_dir, "documents"), word_tokenizer(), "word_bpe_49k")
+    """Documents and tokens per source, language and tokenizer, after batches that end at the whole table.
+
+    By a hash of their ids, a tenth of the documents comes late, a tenth starts as a draft with half its text, and
+    a tenth is deleted, in a batch that is sent twice, and restored.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    tenth = lambda name: F.pmod(F.xxhash64(name), F.lit(10))
+    count = lambda rows: token_counts.count_tokens(rows, word_tokenizer(), "word_bpe_49k")
+    now = materialize(count(docs), "document-tokens")
+    half = F.substring("text", F.lit(1), F.floor(F.length("text") / 2).cast("int"))
+    drafts = docs.where(tenth("doc_id") == 1).withColumns({"text": half, "source": F.lit("draft")})
+    drafts = materialize(count(drafts), "draft-tokens")
+    deleted = token_counts.changes(now.where(tenth("id") == 2), None)
     table = new_table_path(spark, "token-counts")
-    token_counts.commit(spark, table, "first-load", token_counts.changes(None, counts))
+    for batch, delta in (("first-load", token_counts.changes(None, now.where(tenth("id") > 1).unionByName(drafts))),
+                         ("revisions", token_counts.changes(drafts, now.where(tenth("id") < 2))),
+                         ("deletions", deleted), ("deletions", deleted),
+                         ("restored", token_counts.changes(None, now.where(tenth("id") == 2)))):
+        token_counts.commit(spark, table, batch, delta)
     return token_counts.totals(spark, table)
 
 

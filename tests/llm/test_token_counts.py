@@ -2,8 +2,10 @@
 
 import os
 
+from hourglass.llm import jobs
 from hourglass.llm import token_counts as tc
 from hourglass.session import new_table_path
+from hourglass.sources.tables import read_table
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -25,3 +27,11 @@ def test_totals_after_changes(spark):
     assert tc.commit(spark, table, "2", second) and not tc.commit(spark, table, "2", second)
     assert total() == [("", "de", 2, 0), ("s", "en", 1, 5), ("t", "en", 1, 1)]
     assert tc.commit(spark, table, "3", tc.changes(None, counted([]))) and len(total()) == 3
+
+
+def test_batches_end_at_the_totals_of_the_whole_table(spark, small):
+    found = jobs.token_totals(spark, small)
+    assert {f.split("batch=")[1].split("/")[0] for f in found.inputFiles()} == {"first-load", "revisions", "deletions", "restored"}
+    whole = tc.changes(None, tc.count_tokens(read_table(spark, small, "documents"), FILE, "word_bpe_49k"))
+    rows = lambda totals: sorted(map(str, totals.select(*tc.KEYS, "documents", "tokens").collect()))
+    assert rows(found) == rows(whole)

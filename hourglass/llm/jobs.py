@@ -1,13 +1,15 @@
-"""Jobs over the text tables, each a function of (spark, data folder)."""
+"""Jobs over the text and vector tables, each a function of (spark, data folder)."""
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourglass.llm import contamination, licenses, lines, packing, pages, quality, secrets, simhash, token_counts, windows
+from hourglass.llm import contamination, digests, licenses, lines, packing, pages, quality, secrets, simhash, whitening, windows
+from hourglass.llm.vectors import is_finite
 from hourglass.session import materialize, new_table_path
 from hourglass.sources.tables import read_table
 
@@ -40,29 +42,6 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
-def token_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Documents and tokens per source, language and tokenizer, after batches that end at the whole table.
-
-    By a hash of their ids, a tenth of the documents comes late, a tenth starts as a draft with half its text, and
-    a tenth is deleted, in a batch that is sent twice, and restored.
-    """
-    docs = read_table(spark, sf_dir, "documents")
-    tenth = lambda name: F.pmod(F.xxhash64(name), F.lit(10))
-    count = lambda rows: token_counts.count_tokens(rows, word_tokenizer(), "word_bpe_49k")
-    now = materialize(count(docs), "document-tokens")
-    half = F.substring("text", F.lit(1), F.floor(F.length("text") / 2).cast("int"))
-    drafts = docs.where(tenth("doc_id") == 1).withColumns({"text": half, "source": F.lit("draft")})
-    drafts = materialize(count(drafts), "draft-tokens")
-    deleted = token_counts.changes(now.where(tenth("id") == 2), None)
-    table = new_table_path(spark, "token-counts")
-    for batch, delta in (("first-load", token_counts.changes(None, now.where(tenth("id") > 1).unionByName(drafts))),
-                         ("revisions", token_counts.changes(drafts, now.where(tenth("id") < 2))),
-                         ("deletions", deleted), ("deletions", deleted),
-                         ("restored", token_counts.changes(None, now.where(tenth("id") == 2)))):
-        token_counts.commit(spark, table, batch, delta)
-    return token_counts.totals(spark, table)
-
-
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document and benchmark item of which the document holds a copy or a slightly edited one."""
     return contamination.find_contamination(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
@@ -95,3 +74,28 @@ def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every paragraph of a document that states a licence, with the licence's family."""
     docs = read_table(spark, sf_dir, "documents")
     return licenses.find_licenses(docs, licenses.fit(docs))
+
+
+def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with the one that stays of all equal ones: the longest, white space included.
+
+    A new index takes the longer documents first, so the shorter ones find the text that stays in it already.
+    """
+    rows = materialize(digests.text_digests(read_table(spark, sf_dir, "documents")), "text-digests")
+    name = f"document_digests_{uuid.uuid4().hex[:12]}"
+    digests.create_index(spark, name, new_table_path(spark, name))
+    longer = F.col("n_chars") > (rows.agg(F.avg("n_chars")).first()[0] or 0)
+    digests.add_new(rows.where(longer), name)
+    digests.add_new(rows.where(~longer), name)
+    return digests.find_copies(rows, name).select(
+        F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding, rounded down to steps of 1/1024, on its eight principal components with variance 1."""
+    rows = read_table(spark, sf_dir, "embeddings").where(is_finite(F.col("embedding")))
+    steps = F.transform("embedding", lambda x: F.floor(1024 * x.cast("double")) + 100_000)
+    found = whitening.whiten(rows.select("vec_id", steps.alias("vector")))
+    parts = F.posexplode(F.arrays_zip("whitened", "explained")).alias("k", "part")
+    return found.select("vec_id", "n", F.col("deviation").try_cast("long").alias("deviation"), "identity_error", parts).select(
+        "vec_id", (F.col("k") + 1).alias("component"), "n", "deviation", "part.whitened", "part.explained", "identity_error")

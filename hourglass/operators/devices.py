@@ -68,13 +68,13 @@ def best_windows(typed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return dedupe_best(typed, [*by, *WINDOW_DEDUP_KEY], [F.col("duration").desc(), F.col("event_id").desc()])
 
 
-def finish_windows(best: DataFrame, by: Sequence[str] = (), prior: DataFrame | None = None, keep: Sequence[str] = ()) -> DataFrame:
+def finish_windows(best: DataFrame, by: Sequence[str] = (), prior: DataFrame | None = None) -> DataFrame:
     """Trim overlaps per device, drop masking apps, add whole seconds, key and date."""
     df = trim_overlaps(best, [*by, "subject_id", "host"], tiebreak=[F.col("event_id").asc()], prior=prior)
     df = df.where(F.col("app").isNotNull() & ~F.lower("app").isin(*MASKING_APPS))
     return _finish(df).select(
         *by, "subject_id", "event_pk", "feed", "host", "event_id", "start_ts", "end_ts", "duration_sec",
-        "app", "title", "classname", "event_date", *keep,
+        "app", "title", "classname", "event_date",
     )
 
 
@@ -89,27 +89,38 @@ def window_events_clean(
     return finish_windows(best_windows(typed_windows(device_events, subjects, spark, by), by), by)
 
 
-def idle_events_clean(
-    device_events: DataFrame, subjects: DataFrame, spark: SparkSession, by: Sequence[str] = ()
-) -> DataFrame:
-    """Cleaned idle/active intervals per device, de-duplicated and trimmed."""
-    by = list(by)
-    df = _typed_events(device_events, subjects, "afk_", spark)
-    df = df.select(
+IDLE_DEDUP_KEY = ("subject_id", "host", "start_ts", "_status_key")
+
+
+def typed_idle(device_events: DataFrame, subjects: DataFrame, spark: SparkSession, by: Sequence[str] = ()) -> DataFrame:
+    """Idle-feed rows typed: host, local start and end, status, and its de-duplication key (NULL read as '')."""
+    return _typed_events(device_events, subjects, "afk_", spark).select(
         *by, "subject_id", "feed", "host", "event_id", "start_ts", "end_ts", "duration",
         F.col("data").getItem("status").alias("status"),
-    )
-    df = dedupe_best(
-        df,
-        [*by, "subject_id", "host", "start_ts", F.coalesce("status", F.lit(""))],
-        [F.col("duration").desc(), F.col("event_id").desc()],
-    )
-    df = trim_overlaps(df, [*by, "subject_id", "host"], tiebreak=[F.col("event_id").asc()])
+    ).withColumn("_status_key", F.coalesce("status", F.lit("")))
+
+
+def best_idle(typed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per de-duplication key: the longest, then the highest event id."""
+    return dedupe_best(typed, [*by, *IDLE_DEDUP_KEY], [F.col("duration").desc(), F.col("event_id").desc()])
+
+
+def finish_idle(best: DataFrame, by: Sequence[str] = (), prior: DataFrame | None = None) -> DataFrame:
+    """Trim overlaps per device, add whole seconds, key and date."""
+    df = trim_overlaps(best, [*by, "subject_id", "host"], tiebreak=[F.col("event_id").asc()], prior=prior)
     return _finish(df).select(
         *by, "subject_id", "event_pk", "feed", "host", "event_id", "status", "start_ts", "end_ts", "duration_sec", "event_date",
     )
 
 
+def idle_events_clean(
+    device_events: DataFrame, subjects: DataFrame, spark: SparkSession, by: Sequence[str] = ()
+) -> DataFrame:
+    """Cleaned idle/active intervals per device, de-duplicated and trimmed."""
+    by = list(by)
+    return finish_idle(best_idle(typed_idle(device_events, subjects, spark, by), by), by)
+
+
 def usage_type(feed: Column) -> Column:
     out = F.lit("personal")
     for name, usage in reversed(list(FEED_USAGE.items())):

@@ -127,6 +127,10 @@ def hourly_price_bars(
     return df.groupBy(*keys).agg(*aggs)
 
 
+#: Earlier rows that an indicator depends on: the MACD signal is a mean of 9 lines, each over 26 rows.
+INDICATOR_ROWS = 33
+
+
 def price_indicators(bars: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Trend indicators over each item's bars in hour order, with frames counting rows.
 
@@ -293,21 +297,26 @@ def volume_zscore(priced: DataFrame, n: int = 168) -> DataFrame:
     """Offered volume per item-hour on a dense grid (empty hour 0), z-scored against the
     trailing ``n`` grid hours; NULL before ``n`` hours exist or at zero deviation.
 
-    Mean and deviation are taken over the frame itself, in floating point, so large volumes don't overflow.
+    A frame's sums are differences of running totals, so the work doesn't grow with ``n``.  They are whole
+    decimals: nothing is rounded, and volumes of up to 10^16 don't overflow.
     """
     hourly = priced.groupBy("item_name", floor_hour("observed_at").alias("hour")).agg(
         F.sum("quantity").alias("volume")
     )
     grid = hourly_grid(hourly, "item_name", "hour")
     df = grid.join(hourly, ["item_name", "hour"], "left").withColumn("volume", F.coalesce("volume", F.lit(0)).cast("bigint"))
-    w = Window.partitionBy("item_name").orderBy("hour").rowsBetween(-(n - 1), 0)
-    volume = F.col("volume").cast("double")
-    df = df.select("item_name", "hour", "volume", F.count("*").over(w).alias("_n"),
-                   F.avg(volume).over(w).alias("_mean"), F.stddev_samp(volume).over(w).alias("_sd"))
-    return df.select(
-        "item_name", "hour", "volume",
-        F.when((F.col("_n") == n) & (F.col("_sd") > 0), (F.col("volume") - F.col("_mean")) / F.col("_sd")).alias("zscore"),
-    )
+    w = Window.partitionBy("item_name").orderBy("hour")
+    so_far = w.rowsBetween(Window.unboundedPreceding, 0)
+    whole = lambda c: c.cast("decimal(19,0)")
+    total, squares = F.sum(whole(F.col("volume"))).over(so_far), F.sum(whole(F.col("volume")) * whole(F.col("volume"))).over(so_far)
+    df = df.select("item_name", "hour", "volume", F.row_number().over(w).alias("_row"), total.alias("_total"), squares.alias("_squares"))
+    inside = lambda c: F.col(c) - F.lag(c, n, 0).over(w)
+    df = df.select("item_name", "hour", "volume", "_row", inside("_total").alias("_sum"), inside("_squares").alias("_square_sum"))
+    # n * n times the variance with divisor n; the sums of a frame are exact, so equal volumes give 0.
+    spread = n * F.col("_square_sum") - F.col("_sum").cast("decimal(19,0)") * F.col("_sum").cast("decimal(19,0)")
+    deviation = F.sqrt(spread.cast("double") / (n * (n - 1)))
+    score = (n * F.col("volume") - F.col("_sum")).cast("double") / n / deviation
+    return df.select("item_name", "hour", "volume", F.when((F.col("_row") >= n) & (spread > 0), score).alias("zscore"))
 
 
 def latest_prices(hourly: DataFrame) -> DataFrame:

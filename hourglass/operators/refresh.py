@@ -88,7 +88,7 @@ def refresh_device_activity(
         merge_upsert(out, table_path, ["subject_id", "event_pk"], ["event_date"])
         return
     scope = F.col("start_ts") >= F.lit(dt.datetime(lo.year, lo.month, lo.day)).cast("timestamp_ntz")
-    replace_where(out, table_path, scope, ["event_date"])
+    replace_where(out, table_path, scope, ["event_date"], within=F.col("event_date") >= F.lit(lo))
 
 
 #: The daily activity marts and the column that dates their rows.

@@ -139,8 +139,8 @@ def behavior_timeline_mart(spark: SparkSession, base: str, as_of: str = DEFAULT_
     path = new_table_path(spark, "behavior_timeline")
 
     def recomputed(staged: DataFrame):
-        lo = staged.agg(F.min("time_slot")).first()[0]
-        return (F.col("time_slot") >= F.lit(lo)) & (F.col("time_slot") < F.lit(as_of).cast("timestamp_ntz"))
+        lo = F.lit(staged.agg(F.min("time_slot")).first()[0])
+        return (F.col("slot_date") >= F.to_date(lo)) & (F.col("time_slot") >= lo) & (F.col("time_slot") < F.lit(as_of).cast("timestamp_ntz"))
 
     replace_where(df, path, recomputed, ["slot_date"])
     return read_table_at(spark, path, schema=df.schema).select(*df.columns)

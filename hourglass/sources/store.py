@@ -119,13 +119,14 @@ def _replace(
     stale: Callable[[DataFrame, str], DataFrame],
     partition_by: Sequence[str],
     fmt: str,
-    moves: bool = True,
+    near: Callable[[DataFrame], DataFrame] | None,
 ) -> None:
     """Delete the stored rows that ``stale(table, "left_semi")`` finds and insert ``rows``.
 
     ``stale(table, "left_anti")`` gives the rows to keep.  Only partitions that lose or receive rows are read in
-    full and rewritten; one that is left without rows becomes an empty file.  ``moves`` is False where stale rows
-    can only lie in partitions that receive new ones, which saves looking for them.
+    full and rewritten; one that is left without rows becomes an empty file.  ``near`` narrows the table to the
+    partitions where stale rows can lie, so that looking for them does not read the others; None means that they
+    only lie in partitions that receive new rows.
     """
     if not partition_by:
         raise ValueError("a table that is updated in place needs partition columns")
@@ -135,8 +136,8 @@ def _replace(
         return
     current = read_table_at(spark, path, fmt, rows.schema).select(*rows.columns)
     touched = _partitions(rows, partition_by)
-    if moves:
-        touched |= _partitions(stale(current, "left_semi"), partition_by)
+    if near:
+        touched |= _partitions(stale(near(current), "left_semi"), partition_by)
     current = _within(current, partition_by, touched)
     with staged(stale(current, "left_anti").unionByName(rows), "replace") as merged:
         _overwrite_partitions(merged, path, partition_by, fmt)
@@ -161,14 +162,22 @@ def merge_upsert(
     """
     with staged(updates, "upsert") as rows:
         keys = rows.select(*key)
-        _replace(rows, path, lambda table, how: table.join(keys, list(key), how), partition_by, fmt, moves=False)
+        _replace(rows, path, lambda table, how: table.join(keys, list(key), how), partition_by, fmt, near=None)
 
 
-def replace_scopes(rows: DataFrame, path: str, scope: Sequence[str], partition_by: Sequence[str], fmt: str = "parquet") -> None:
-    """Replace all stored rows that agree with some new row in the columns ``scope``; other scopes stay."""
+def replace_scopes(rows: DataFrame, path: str, scope: Sequence[str], partition_by: Sequence[str], fmt: str = "parquet",
+                   scopes: DataFrame | None = None) -> None:
+    """Replace all stored rows that agree with some new row in the columns ``scope``; other scopes stay.
+
+    ``scopes`` names more scopes, which are emptied where they get no new rows.  Partition columns that are part of
+    the scope tell where its stored rows lie; only those partitions are looked at."""
     with staged(rows, "update") as new:
-        keys = new.select(*scope).distinct()
-        _replace(new, path, lambda table, how: table.join(keys, list(scope), how), partition_by, fmt)
+        keys = new.select(*scope)
+        keys = (keys.unionByName(scopes.select(*scope)) if scopes is not None else keys).distinct()
+        with staged(keys, "scopes") as keys:
+            known = [c for c in partition_by if c in scope]
+            near = (lambda table: same_partitions(table, keys, known)) if known else lambda table: table
+            _replace(new, path, lambda table, how: table.join(keys, list(scope), how), partition_by, fmt, near)
 
 
 def replace_where(
@@ -177,16 +186,19 @@ def replace_where(
     scope: Column | Callable[[DataFrame], Column],
     partition_by: Sequence[str],
     fmt: str = "parquet",
+    within: Column | None = None,
 ) -> None:
     """Delete the rows of one scope (a predicate over the table) and insert ``rows`` in its place.
 
     Every row of ``rows`` must satisfy ``scope``.  Rows outside the scope are kept, and a part of the scope that gets
     no new rows is emptied.  ``scope`` may be a function of the staged rows, for a scope that depends on them (such
-    as their smallest timestamp): it then reads the staged rows instead of recomputing them.
+    as their smallest timestamp): it then reads the staged rows instead of recomputing them.  If the scope is not a
+    condition on partition columns, ``within`` should be one that all its rows fulfil: other partitions are not read.
     """
     with staged(rows, "update") as new:
         hit = F.coalesce(scope(new) if callable(scope) else scope, F.lit(False))
-        _replace(new, path, lambda table, how: table.where(hit if how == "left_semi" else ~hit), partition_by, fmt)
+        near = (lambda table: table.where(within)) if within is not None else lambda table: table
+        _replace(new, path, lambda table, how: table.where(hit if how == "left_semi" else ~hit), partition_by, fmt, near)
 
 
 def compact_table(
@@ -220,14 +232,24 @@ def replace_key_ranges(
     lo_col: str,
     partition_by: Sequence[str],
     fmt: str = "parquet",
+    day_col: str | None = None,
 ) -> None:
     """Replace, for each scope row (``keys`` plus ``lo_col``), the stored rows of those keys
     with ``range_col >= lo_col`` by ``rows``.  Other keys and older rows are kept, and a day of the range that gets no
-    new rows is emptied."""
+    new rows is emptied.
+
+    Partitions before the lowest ``lo_col`` are not read: by ``range_col`` if that is a partition column, else by
+    ``day_col``, the partition column with its date."""
     with staged(rows, "update") as new, staged(scope.select(*keys, F.col(lo_col).alias("_lo")), "scope") as low:
+        first = low.agg(F.min("_lo")).first()[0]
+
+        def near(table: DataFrame) -> DataFrame:
+            if range_col in partition_by:
+                return table.where(F.col(range_col) >= F.lit(first))
+            return table.where(F.col(day_col) >= F.to_date(F.lit(first))) if day_col else table
 
         def stale(table: DataFrame, how: str) -> DataFrame:
             same = [F.col(f"c.{k}") == F.col(f"s.{k}") for k in keys]
             return table.alias("c").join(low.alias("s"), [*same, F.col(f"c.{range_col}") >= F.col("s._lo")], how)
 
-        _replace(new, path, stale, partition_by, fmt)
+        _replace(new, path, stale, partition_by, fmt, near)

@@ -20,6 +20,7 @@ from hourglass.operators import market as m
 from hourglass.operators import meals as meal
 from hourglass.operators import timeline as tl
 from hourglass.operators import wearable as wb
+from hourglass.operators.quality import require_keys
 from hourglass.session import materialize
 from hourglass.sources.store import merge_upsert, read_table_at, replace_where, table_exists
 
@@ -93,6 +94,8 @@ def refresh_device_activity(
 
 #: The daily activity marts and the column that dates their rows.
 MART_DATES = {"work": "target_date", "nutrition": "target_date", "stays": "stay_date", "routes": "route_date"}
+#: The key of a subject's rows in each of them and in the timeline.
+MART_KEYS = {"work": "target_date", "nutrition": "target_date", "stays": "stay_pk", "routes": "route_pk", "timeline": "time_slot"}
 
 
 def dated_sources(sources: Mapping[str, DataFrame], spark: SparkSession) -> tuple[dict[str, DataFrame], int]:
@@ -132,7 +135,8 @@ def refresh_activity_marts(sources: Mapping[str, DataFrame], spark: SparkSession
     """One daily refresh run of the work, nutrition, stay, route and timeline tables below ``folder``.
 
     Sees rows landed up to ``run_day`` and replaces each table's rows dated ``days`` days before it or later; keys
-    no longer produced disappear and older rows stay.  A run on missing tables writes everything.  Only source rows
+    no longer produced disappear and older rows stay.  A run on missing tables writes everything.  At the end the keys
+    of the replaced rows are checked; routes that are still open have none yet.  Only source rows
     whose events can reach the replaced days are read, except for wearable days: an open gap between heart-rate
     samples can start at any earlier one."""
     landed = {n: t.where(F.col("dt") <= F.lit(run_day.isoformat())) if "dt" in t.columns else t for n, t in sources.items()}
@@ -155,7 +159,11 @@ def refresh_activity_marts(sources: Mapping[str, DataFrame], spark: SparkSession
         events = events.unionByName(began.select("subject_id", *(
             marks.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in events.schema if f.name != "subject_id")))
     marts["timeline"] = tl.behavior_timeline(materialize(events, "events"), as_of)
+    checks = []
     for name, mart in marts.items():
         column = {**MART_DATES, "timeline": "slot_date"}[name]
         recent = F.col(column) >= F.lit(first)
         replace_where(mart if known is None else mart.where(recent), f"{folder}/{name}", recent, [column])
+        stored = read_table_at(spark, f"{folder}/{name}", schema=mart.schema).where(recent)
+        checks.append((name, stored.where("ended_at IS NOT NULL") if name == "routes" else stored, MART_KEYS[name]))
+    require_keys(checks)

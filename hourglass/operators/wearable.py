@@ -82,14 +82,15 @@ def daily_summary(days: DataFrame) -> DataFrame:
     )
 
 
-def _latest_log(df: DataFrame, day_col: str) -> DataFrame:
+def latest_log(df: DataFrame, day_col: str) -> DataFrame:
+    """One row per log; one seen on several days keeps the latest day."""
     return dedupe_best(df, ["subject_id", "log_id"], [F.col(day_col).desc()])
 
 
-def sleep_logs(days: DataFrame) -> DataFrame:
-    """One row per sleep log with an id; a log seen on several days keeps the latest day."""
+def sleep_entries(days: DataFrame) -> DataFrame:
+    """One row per day and sleep log with an id."""
     df = days.select("subject_id", "dt", F.explode("p.sleep.sleep").alias("e")).where(F.col("e.logId").isNotNull())
-    df = df.select(
+    return df.select(
         "subject_id",
         F.col("e.logId").alias("log_id"),
         F.to_date("dt").alias("sleep_date"),
@@ -100,16 +101,20 @@ def sleep_logs(days: DataFrame) -> DataFrame:
         F.col("e.minutesAsleep").alias("minutes_asleep"),
         F.col("e.efficiency").alias("efficiency"),
     )
-    return _latest_log(df, "sleep_date")
 
 
-def activity_logs(days: DataFrame) -> DataFrame:
-    """One row per logged workout with an id; start = start date plus ``HH:mm``."""
+def sleep_logs(days: DataFrame) -> DataFrame:
+    """One row per sleep log with an id; a log seen on several days keeps the latest day."""
+    return latest_log(sleep_entries(days), "sleep_date")
+
+
+def activity_entries(days: DataFrame) -> DataFrame:
+    """One row per day and logged workout with an id; start = start date plus ``HH:mm``."""
     df = days.select("subject_id", "dt", F.explode("p.activities.activities").alias("e")).where(
         F.col("e.logId").isNotNull()
     )
     start = F.concat_ws(" ", F.col("e.startDate"), F.col("e.startTime"))
-    df = df.select(
+    return df.select(
         "subject_id",
         F.col("e.logId").alias("log_id"),
         F.to_date("dt").alias("activity_date"),
@@ -120,7 +125,11 @@ def activity_logs(days: DataFrame) -> DataFrame:
         F.col("e.calories").alias("calories"),
         F.col("e.distance").alias("distance"),
     )
-    return _latest_log(df, "activity_date")
+
+
+def activity_logs(days: DataFrame) -> DataFrame:
+    """One row per logged workout with an id; one seen on several days keeps the latest day."""
+    return latest_log(activity_entries(days), "activity_date")
 
 
 def heart_rate(days: DataFrame) -> DataFrame:

@@ -52,10 +52,10 @@ def device_activity(spark: SparkSession, base: str) -> DataFrame:
     return materialize(dev.device_activity(windows, idle, subjects))
 
 
-def device_activity_mart(spark: SparkSession, base: str) -> DataFrame:
-    """Categorized device activity, merged into its table on (subject_id, event_pk)."""
+def device_activity_mart(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
+    """Categorized device activity, merged on (subject_id, event_pk) into the table stored at ``table`` (if None, a new one)."""
     df = device_activity(spark, base)
-    path = new_table_path(spark, "device_activity")
+    path = table or new_table_path(spark, "device_activity")
     merge_upsert(df, path, ["subject_id", "event_pk"], ["event_date"])
     return read_table_at(spark, path, schema=df.schema).select(*df.columns)
 
@@ -133,10 +133,10 @@ def behavior_timeline(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF
     return tl.behavior_timeline(materialize(unified_events(spark, base, as_of, activity)), as_of)
 
 
-def behavior_timeline_mart(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Dense 15-minute timeline, replacing the recomputed slot range of its table."""
+def behavior_timeline_mart(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF, table: str | None = None) -> DataFrame:
+    """Dense 15-minute timeline, replacing the recomputed slot range of the table stored at ``table`` (if None, a new one)."""
     df = behavior_timeline(spark, base, as_of)
-    path = new_table_path(spark, "behavior_timeline")
+    path = table or new_table_path(spark, "behavior_timeline")
 
     def recomputed(staged: DataFrame):
         lo = F.lit(staged.agg(F.min("time_slot")).first()[0])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hourglass.operators import market as m
 from hourglass.operators.chat import recent_user_statements as _recent_user_statements
 from hourglass.operators.posts import parse_posts
-from hourglass.operators.quality import KeyCheckError, check_keys
+from hourglass.operators.quality import require_keys
 from hourglass.plans import activity as act
 from hourglass.session import new_table_path
 from hourglass.sources.landing import DEVICE_EVENT_SCHEMA, land_raw, register_partitions
@@ -38,15 +38,7 @@ def key_checks(spark: SparkSession, base: str) -> DataFrame:
         ("fitness_summary_mart", act.fitness_summary_mart(spark, base), "target_date"),
         ("nutrition_mart", act.nutrition_mart(spark, base), "target_date"),
     ]
-    report = None
-    for name, df, key in checks:
-        one = check_keys(df, name, key)
-        report = one if report is None else report.unionByName(one)
-    rows = report.collect()
-    failures = [r for r in rows if not r["passed"]]
-    if failures:
-        raise KeyCheckError(failures)
-    return spark.createDataFrame(rows, report.schema)
+    return spark.createDataFrame(require_keys(checks))
 
 
 def recent_user_statements(spark: SparkSession, base: str) -> DataFrame:

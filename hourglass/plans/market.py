@@ -1,4 +1,7 @@
-"""Market jobs: price marts, screens, summaries and lookups over the listing snapshots."""
+"""Market jobs: price marts, screens, summaries and lookups over the listing snapshots.
+
+Jobs that keep a table take its path as ``table``: rows with the same key are replaced, others stay.  Without a
+path they fill a new table in the shared work folder."""
 
 from __future__ import annotations
 
@@ -20,33 +23,33 @@ def _listings(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "listings")
 
 
-def _upserted(df: DataFrame, name: str, key: Sequence[str], partition_by: Sequence[str]) -> DataFrame:
-    """Upsert the job's rows into its stored table and return the table as stored."""
+def _upserted(df: DataFrame, table: str | None, key: Sequence[str], partition_by: Sequence[str]) -> DataFrame:
+    """Upsert the job's rows into the table stored at ``table`` (if None, a new one) and return it as stored."""
     spark = df.sparkSession
-    path = new_table_path(spark, name)
+    path = table or new_table_path(spark, "prices")
     merge_upsert(df, path, key, partition_by)
     return read_table_at(spark, path, schema=df.schema).select(*df.columns)
 
 
-def price_hourly_mart(spark: SparkSession, base: str) -> DataFrame:
+def price_hourly_mart(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
     """Hourly price bars and trend indicators per item, upserted on (item_id, ts_hour)."""
     hourly = m.hourly_price_mart(_listings(spark, base))
     stored = hourly.withColumn("day", F.to_date("ts_hour"))
-    return _upserted(stored, "price_hourly", ["item_id", "ts_hour"], ["day"]).drop("day")
+    return _upserted(stored, table, ["item_id", "ts_hour"], ["day"]).drop("day")
 
 
-def price_daily_mart(spark: SparkSession, base: str) -> DataFrame:
+def price_daily_mart(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
     """Daily bars rolled up from the hourly bars, upserted on (item_id, ts_day)."""
     daily = m.daily_price_bars(m.hourly_price_bars(_listings(spark, base), trimmed_mean=False))
     stored = daily.withColumn("month", F.trunc("ts_day", "month"))
-    return _upserted(stored, "price_daily", ["item_id", "ts_day"], ["month"]).drop("month")
+    return _upserted(stored, table, ["item_id", "ts_day"], ["month"]).drop("month")
 
 
-def price_baseline_mart(spark: SparkSession, base: str) -> DataFrame:
+def price_baseline_mart(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
     """Rolling baseline and z-score of each item's daily p5, upserted on (item_id, ts_day)."""
     daily = m.daily_price_bars(m.hourly_price_bars(_listings(spark, base), trimmed_mean=False))
     stored = m.price_baseline(daily).withColumn("month", F.trunc("ts_day", "month"))
-    return _upserted(stored, "price_baseline", ["item_id", "ts_day"], ["month"]).drop("month")
+    return _upserted(stored, table, ["item_id", "ts_day"], ["month"]).drop("month")
 
 
 def price_hourly_bars_approx(spark: SparkSession, base: str) -> DataFrame:
@@ -54,7 +57,7 @@ def price_hourly_bars_approx(spark: SparkSession, base: str) -> DataFrame:
     return m.hourly_price_bars(_listings(spark, base), approx_accuracy=1000)
 
 
-def latest_price_export(spark: SparkSession, base: str) -> DataFrame:
+def latest_price_export(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
     """Each item's p5 at the global latest hour, upserted into a serving table on item_id."""
     listings = _listings(spark, base)
     latest = listings.agg(F.max("observed_at")).first()[0]
@@ -62,7 +65,7 @@ def latest_price_export(spark: SparkSession, base: str) -> DataFrame:
     start = latest and latest.replace(minute=0, second=0, microsecond=0).isoformat(" ")
     hourly = m.hourly_price_bars(m.in_time_range(listings, "observed_at", start), trimmed_mean=False)
     stored = m.latest_prices(hourly).withColumn("part", F.pmod(F.xxhash64("item_id"), F.lit(16)).cast("int"))
-    return _upserted(stored, "latest_prices", ["item_id"], ["part"]).drop("part")
+    return _upserted(stored, table, ["item_id"], ["part"]).drop("part")
 
 
 def price_curve(spark: SparkSession, base: str, start=None, end=None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hourglass.functions.text import normalize_text
 from hourglass.operators import health
 from hourglass.operators import market as m
-from hourglass.operators.quality import check_keys
+from hourglass.operators.quality import KeyCheckError, check_keys
 from hourglass.operators.timeline import hourly_category_minutes
 from hourglass.plans import maintenance
 from hourglass.session import new_table_path
@@ -34,7 +34,7 @@ def test_a_failed_check_stops_the_job(spark, small, monkeypatch):
         good = spark.range(1).select(F.lit(1).alias("subject_id"), *(F.lit("x").alias(c) for c in columns))
         monkeypatch.setattr(maintenance.act, name, lambda *args, good=good, **named: good)
     monkeypatch.setattr(maintenance.act, "window_events_clean", lambda *args: repeated)
-    with pytest.raises(maintenance.KeyCheckError, match="window_events_clean.event_pk"):
+    with pytest.raises(KeyCheckError, match="window_events_clean.event_pk"):
         maintenance.key_checks(spark, small)
 
 

@@ -44,3 +44,28 @@ def test_notices_wrapped_over_lines(spark):
     docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in texts.items()] + [(100 + i, plain()) for i in range(200)], "doc_id long, text string")
     found = licenses.find_licenses(docs, licenses.fit(docs)).collect()
     assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == sorted(want)
+
+
+GNU = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License "
+       "as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+NOTICES = {
+    GNU.format("General", "2"): "gpl-2.0", GNU.format("General", "3"): "gpl-3.0", GNU.format("Lesser General", "2.1"): "lgpl-2.1",
+    GNU.format("Lesser General", "3"): "lgpl-3.0", GNU.format("Affero General", "3"): "agpl-3.0",
+    "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.": "cc-by-nc-sa-4.0",
+    "Content licensed under CC BY-ND 4.0": "cc-by-nd-4.0", "Text is licensed under CC BY 3.0.": "cc-by-3.0", "Licensed under CC BY 4.0": "cc-by-4.0",
+    "Licensed under CC BY 2.5": None, "Licensed under the Apache Software License, Version 1.1": "apache-1.1",
+    "Licensed under the Apache License, Version 2.0 (the License)": "apache-2.0", "Licensed under the Apache License, Version 1.0": None,
+    "This tool is not licensed under the MIT License": None, "You need a license to fish here": None, "The MIT is in Cambridge": None,
+    "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the "
+    "above copyright notice and this permission notice appear in all copies.": "isc",
+    "The contents of this file are subject to the Mozilla Public License Version 1.1 (the License)": "mpl-1.1",
+    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2.0",
+}
+
+
+def test_related_licences_are_told_apart(spark):
+    rng = random.Random(8)
+    plain = [(100 + i, " ".join(f"word{rng.randrange(200)}" for _ in range(rng.randrange(5, 60)))) for i in range(300)]
+    docs = spark.createDataFrame([*enumerate(NOTICES), *plain], "doc_id long, text string")
+    found = {r.doc_id: r.family for r in licenses.find_licenses(docs, licenses.fit(docs)).collect()}
+    assert found == {i: f for i, f in enumerate(NOTICES.values()) if f}

@@ -4,18 +4,16 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from html import unescape
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from hourglass.session import materialize
-
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>"']|"[^"]*"|'[^']*')*+)>"""
     r"""|</?[a-zA-Z!?][^>]*>""", re.S)
@@ -39,8 +37,8 @@ _AROUND = set("area bar block body bottom box button buttons container form icon
 _MAIN = {"article", "main"}
 #: Weight of what lies below a node against the node's own styles, and the least importance that is kept.
 DECAY, LEAST = 0.9, 0.2
-#: Fewer pages than this say nothing about a site's style.
-LEAST_PAGES = 8
+#: Elements nested deeper than this count as part of the one around them.
+DEEPEST = 48
 #: Parts of a site's pages that are handled apart.
 SITE_PARTS = 64
 
@@ -57,64 +55,88 @@ def _is_noise(name: str) -> bool:
     return bool(words & _NOISE) and words <= _NOISE | _AROUND
 
 
-def text_nodes(html: str) -> Iterator[tuple[tuple[str, ...], str, bool]]:
-    """(path, text, in an article) for each stretch of text, and (path, "", ...) where an element starts.
+@dataclass
+class Page:
+    """A page's elements, those of one name in one place taken together, and its stretches of text.
+
+    ``keys`` has a number for each place, made from the names of the elements around it, and ``parents`` the place
+    around it; place 0 is the page.  ``texts`` has (place, text, in an article) in page order."""
+
+    keys: list[int]
+    parents: list[int]
+    texts: list[tuple[int, str, bool]]
 
-    A path names the open elements with their classes and roles.  Ids and words with digits are left out, as
-    each page may have its own; an inline element right inside a like one (often one that was never closed)
-    adds nothing.  Text that no article holds by the meaning of its elements (menus, forms, scripts, notices
-    and the like) is left out.  A space stands at each boundary of a block.
+
+def read_page(html: str) -> Page:
+    """The places and texts of a page.
+
+    An element is named with its classes and roles.  Ids and words with digits are left out, as each page may have
+    its own; an inline element right inside a like one (often one that was never closed) adds nothing.  Text that no
+    article holds by the meaning of its elements (menus, forms, scripts, notices and the like) is left out.  A space
+    stands at each boundary of a block.
 
     Such an element stays if it is built around the article: if it holds a ``main``, if it is a form
     with an article, or if no article of the page stands in fewer of them.  So the teasers in a sidebar
     and the readers' comments go, though they are often marked as articles too.
+
+    Each tag takes about the same time, however deep it is nested.
     """
-    stack: list[tuple[str, int, tuple[str, ...]]] = []
-    at, main, inner = 0, 0, -1
-    path: tuple[str, ...] = ()
+    keys, parents, names, depths = [0], [0], [""], [0]
+    places: dict[tuple[int, str], int] = {}
+    stack: list[tuple[str, int, int]] = []
+    opened: dict[str, list[int]] = defaultdict(list)
+    at, main, inner, place = 0, 0, -1, 0
     # Elements that may be hidden: the next one around each, and its tag.  ``inner`` is the innermost open one.
     outer: list[int] = []
     tags: list[str] = []
     marked: list[tuple[str, int]] = []
-    nodes: list[tuple[tuple[str, ...], str, bool, int]] = []
+    nodes: list[tuple[int, str, bool, int]] = []
 
     def leave(depth: int) -> None:
-        nonlocal inner, main, path
+        nonlocal inner, main, place
         while len(stack) > depth:
-            tag, inner, path = stack.pop()
+            tag, inner, place = stack.pop()
+            opened[tag].pop()
             main -= tag in _MAIN
 
     for m in _MARKUP.finditer(html):
         if m.start() < at:
             continue
         if m.start() > at:
-            nodes.append((path, html[at:m.start()], main > 0, inner))
+            nodes.append((place, html[at:m.start()], main > 0, inner))
         at = m.end()
         if not m["tag"]:
             continue
         tag = m["tag"].lower()
         if tag not in _INLINE:
-            nodes.append((path, " ", main > 0, inner))
+            nodes.append((place, " ", main > 0, inner))
         if m["close"]:
-            if found := [k for k, (t, *_) in enumerate(stack) if t == tag]:
-                leave(found[-1])
+            if opened[tag]:
+                leave(opened[tag][-1])
             continue
-        if tag not in _INLINE and tag != "br" and stack and (opened := [k for k, (t, *_) in enumerate(stack) if t == "p"]):
-            leave(opened[-1])
+        if tag not in _INLINE and tag != "br" and opened["p"]:
+            leave(opened["p"][-1])
         if tag in _ENDS and stack and stack[-1][0] in _ENDS[tag]:
             leave(len(stack) - 1)
         if tag in _EMPTY or m["rest"].endswith("/") and tag not in _INLINE and "=" not in m["rest"][-2:-1]:
             continue
         named = {(kind.lower(), n) for kind, *x in _NAMED.findall(m["rest"]) for n in "".join(x).lower().split()}
-        names = sorted({w for kind, n in named if kind != "id" for w in re.split(r"[_-]+", n) if w and not re.search(r"\d", w)})
+        words = sorted({w for kind, n in named if kind != "id" for w in re.split(r"[_-]+", n) if w and not re.search(r"\d", w)})
         if tag == "header":
             noise = not main
         else:
             noise = tag in _NEVER or tag not in {"html", "body"} | _MAIN and any(_is_noise(n) for _, n in named)
-        stack.append((tag, inner, path))
-        name = ".".join([tag, *names])
-        if tag not in _INLINE or path[-1:] != (name,):
-            path += (name,)
+        opened[tag].append(len(stack))
+        stack.append((tag, inner, place))
+        name = ".".join([tag, *words])
+        if depths[place] < DEEPEST and (tag not in _INLINE or names[place] != name):
+            if (place, name) not in places:
+                places[place, name] = len(keys)
+                keys.append(xxh64_intdigest(name, keys[place]) >> 1)
+                parents.append(place)
+                names.append(name)
+                depths.append(depths[place] + 1)
+            place = places[place, name]
         if tag in _MAIN:
             marked.append((tag, inner))
             main += 1
@@ -126,119 +148,103 @@ def text_nodes(html: str) -> Iterator[tuple[tuple[str, ...], str, bool]]:
             end = re.compile(rf"</{tag}\b", re.I).search(html, at)
             at = end.start() if end else len(html)
         else:
-            nodes.append((path, "", main > 0, inner))
+            nodes.append((place, "", main > 0, inner))
     if at < len(html):
-        nodes.append((path, html[at:], main > 0, inner))
-
-    def around(k: int) -> Iterator[int]:
-        while k >= 0:
-            yield k
-            k = outer[k]
-
-    shown = {k for tag, inside in marked for k in around(inside) if tag == "main" or tags[k] == "form"}
-    articles = [set(around(inside)) - shown for tag, inside in marked if tag == "article"]
-    fewest = min(map(len, articles), default=0)
-    shown.update(*(a for a in articles if len(a) == fewest))
-    hidden: list[bool] = []
+        nodes.append((place, html[at:], main > 0, inner))
+
+    def around(elements: Iterable[int]) -> set[int]:
+        """The elements that may be hidden among these and all those around them."""
+        found: set[int] = set()
+        for k in elements:
+            while k >= 0 and k not in found:
+                found.add(k)
+                k = outer[k]
+        return found
+
+    shown = around(k for tag, k in marked if tag == "main") | {k for k in around(k for _, k in marked) if tags[k] == "form"}
+    covers = [0]  # the last entry is that of -1, which stands for no such element
     for k, parent in enumerate(outer):
-        hidden.append(k not in shown or parent >= 0 and hidden[parent])
-    for path, text, in_article, inside in nodes:
-        if inside < 0 or not hidden[inside]:
-            yield path, unescape(text), in_article
+        covers.insert(k, covers[parent] + (k not in shown))
+    articles = [k for tag, k in marked if tag == "article"]
+    fewest = min((covers[k] for k in articles), default=0)
+    shown |= around(k for k in articles if covers[k] == fewest)
+    hidden = [False]
+    for k, parent in enumerate(outer):
+        hidden.insert(k, k not in shown or hidden[parent])
+    return Page(keys, parents, [(place, unescape(text), article) for place, text, article, inside in nodes if not hidden[inside]])
 
 
 def main_text(html: str, noise: set[int] = frozenset()) -> str:
     """The text of a page's articles; if it marks none, that of the whole page without the branches in ``noise``."""
-    nodes = list(text_nodes(html))
-    article = any(main for _, _, main in nodes)
-    known: dict[tuple[str, ...], bool] = {}
-
-    def kept(path: tuple[str, ...]) -> bool:
-        if path not in known:
-            known[path] = not path or _key(path) not in noise and kept(path[:-1])
-        return known[path]
-
-    return " ".join("".join(t if main or kept(p) else " " for p, t, main in nodes if main or not article).split())
-
-
-def _key(path: tuple[str, ...]) -> int:
-    return xxh64_intdigest("/".join(path)) >> 1
+    page = read_page(html)
+    article = any(main for *_, main in page.texts)
+    kept = [True]
+    for key, parent in zip(page.keys[1:], page.parents[1:]):
+        kept.append(kept[parent] and key not in noise)
+    return " ".join("".join(t if main or kept[place] else " " for place, t, main in page.texts if main or not article).split())
 
 
 def style_nodes(pages: DataFrame) -> DataFrame:
-    """The pages' trees laid over each other: (site, node, parent, depth, n_pages, style, content).
+    """The pages' trees laid over each other: (site, path, n_pages, style, content), one row for each place.
 
-    Nodes at the top have parent 0 and depth 1.  Pages of a site with the same elements and text count as one.
-    ``style`` and ``content`` are entropies between 0 (the node is the same on all pages of the site) and
-    1 (different on each): of the children that it has, and of the text that it holds.
+    ``path`` has the numbers of the places from the top to this one.  Pages of a site with the same elements and text
+    count as one.  ``style`` and ``content`` are entropies between 0 (the place is the same on all pages of the site)
+    and 1 (different on each): of the children that it has, and of the text that it holds (NULL if it holds none).
+    One more page that differs from all others is added to each place: what a few pages share may be chance, so
+    they are only similar to a part.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for url, html in zip(batch.column("url"), batch.column("html")):
-                texts, children = defaultdict(list), defaultdict(dict)
-                for path, text, _ in text_nodes(html.as_py()):
-                    texts[path].append(text)
-                    for k in range(len(path)):
-                        children[path[:k]][path[k]] = None
-                nodes = []
-                for path in sorted({*texts, *children} - {()}):
-                    text = " ".join("".join(texts[path]).split()) if path in texts else ""
-                    nodes.append((_key(path), _key(path[:-1]) if path[1:] else 0, len(path),
-                                  xxh64_intdigest(" ".join(children[path])) >> 1, xxh64_intdigest(text) >> 1 if text else None))
-                loose = " ".join("".join(texts[()]).split())
-                rows.append((site(url.as_py()), xxh64_intdigest(repr((loose, nodes))) >> 1, *([n[k] for n in nodes] for k in range(5))))
+                page = read_page(html.as_py())
+                texts, children, seen = defaultdict(list), defaultdict(list), {0}
+                for place, text, _ in page.texts:
+                    texts[place].append(text)
+                    while place not in seen:
+                        seen.add(place)
+                        place = page.parents[place]
+                for place in sorted(seen - {0}):
+                    children[page.parents[place]].append(page.keys[place])
+                paths, nodes = {0: []}, []
+                for place in sorted(seen - {0}):
+                    paths[place] = [*paths[page.parents[place]], page.keys[place]]
+                    text = " ".join("".join(texts[place]).split())
+                    nodes.append((paths[place], xxh64_intdigest(repr(children[place])) >> 1, xxh64_intdigest(text) >> 1 if text else None))
+                loose = " ".join("".join(texts[0]).split())
+                rows.append((site(url.as_py()), xxh64_intdigest(repr((loose, nodes))) >> 1, *([n[k] for n in nodes] for k in range(3))))
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(types)], names)
 
-    columns = ["node", "parent", "depth", "style", "content"]
-    names, types = ["site", "page", *columns], [pa.string(), pa.int64(), *[pa.list_(pa.int64())] * 5]
-    seen = pages.mapInArrow(read, "site string, page long, " + ", ".join(f"{c} array<long>" for c in columns))
-    seen = seen.dropDuplicates(["site", "page"]).select("site", F.inline(F.arrays_zip(*columns)))
+    names, types = ["site", "page", "path", "style", "content"], [pa.string(), pa.int64(), pa.list_(pa.list_(pa.int64())), *[pa.list_(pa.int64())] * 2]
+    seen = pages.mapInArrow(read, "site string, page long, path array<array<long>>, style array<long>, content array<long>")
+    seen = seen.dropDuplicates(["site", "page"]).select("site", F.inline(F.arrays_zip("path", "style", "content")))
     # Counts per distinct value come first, so a site with a third of all pages is a few rows per task.
-    by_value = seen.groupBy("site", *columns).agg(F.count("*").alias("n"))
-    per = ["site", "node", "parent", "depth"]
+    values = seen.groupBy("site", "path", "style", "content").agg(F.count("*").alias("n")).select(
+        "site", "path", "n", F.expr("stack(2, true, style, false, content) AS (is_style, value)"))
+    counts = values.groupBy("site", "path", "is_style", "value").agg(F.sum("n").alias("n"))
+    total = F.sum(F.when(F.col("is_style"), F.col("n"))) + 1
 
-    def entropy(column: str) -> DataFrame:
-        counts = by_value.groupBy(*per, column).agg(F.sum("n").alias("n"))
-        n, spread = F.sum("n"), F.sum(F.col("n") * F.log("n"))
-        return counts.groupBy(*per).agg(n.alias("n_pages"), F.when(n > 1, 1 - spread / n / F.log(n)).otherwise(1.0).alias(column),
-                                        F.max(F.col(column).isNotNull()).alias(f"has_{column}"))
+    def entropy(kind: Column) -> Column:
+        return 1 - F.sum(F.when(kind, F.col("n") * F.log("n")).otherwise(0.0)) / total / F.log(total)
 
-    content = entropy("content").select(F.struct(*per).alias("key"), "content", "has_content")
-    return entropy("style").select(*per, "n_pages", "style", F.struct(*per).alias("key")).join(content, "key").select(
-        *per, "n_pages", "style", F.when(F.col("has_content"), F.col("content")).alias("content"))
+    has_text = F.max(~F.col("is_style") & F.col("value").isNotNull())
+    return counts.groupBy("site", "path").agg(
+        (total - 1).alias("n_pages"), entropy(F.col("is_style")).alias("style"), F.when(has_text, entropy(~F.col("is_style"))).alias("content"))
 
 
 def _unimportant(nodes: DataFrame) -> DataFrame:
     """(site, node) of the branches that say the same on nearly all pages of their site.
 
-    Importance rises from the deepest nodes to the top, one level of all sites at a time.  Nodes that a single
-    page has are important as they are (1), so only levels that pages share take a pass.
-    """
-    nodes = materialize(nodes, "style-nodes")
-
-    def below(scored: DataFrame) -> DataFrame:
-        return scored.groupBy("site", F.col("parent").alias("node")).agg(
-            F.count("*").alias("children"), F.sum("n_pages").alias("weight"), F.sum(F.col("score") * F.col("n_pages")).alias("total"))
-
-    shared = nodes.where("n_pages > 1")
-    single = below(nodes.where("n_pages = 1").withColumn("score", F.lit(1.0)))
-    shared = materialize(shared.join(single, ["site", "node"], "left"), "shared-style-nodes")
-    levels: list[DataFrame] = []
-    for depth in range(shared.agg(F.max("depth")).first()[0] or 0, 0, -1):
-        level = shared.where(F.col("depth") == depth)
-        if levels:
-            inner = below(levels[-1]).toDF("site", "node", "children_", "weight_", "total_")
-            level = level.join(inner, ["site", "node"], "left")
-        sums = {c: F.coalesce(c, F.lit(0)) + (F.coalesce(f"{c}_", F.lit(0)) if levels else F.lit(0)) for c in ("children", "weight", "total")}
-        own = F.when(F.col("content").isNotNull(), F.col("n_pages")).otherwise(0)
-        level = level.withColumns(sums).withColumn("inner", F.when(F.col("weight") + own > 0, (
-            F.col("total") + F.coalesce("content", F.lit(0.0)) * own) / (F.col("weight") + own)).otherwise(F.col("style")))
-        kept = F.pow(F.lit(DECAY), F.col("children"))
-        score = F.greatest("inner", (1 - kept) * F.col("style") + kept * F.col("inner"))
-        levels.append(materialize(level.select("site", "node", "parent", "n_pages", score.alias("score")), "style-level"))
-    scored = reduce(DataFrame.unionByName, levels) if levels else nodes.withColumn("score", F.lit(1.0))
-    return scored.where((F.col("score") < LEAST) & (F.col("n_pages") >= LEAST_PAGES)).select("site", "node")
+    A branch is as important as the texts in it are on average.  Its own styles add to that, the more so the more
+    children it has.  Each place counts for all those around it, so the whole tree is rolled up at once, however
+    deep it is.  Branches without text are left out, as there is nothing to cut."""
+    depth = F.size("path") - F.col("at")
+    branches = nodes.select("*", F.posexplode("path").alias("at", "node"))
+    texts = F.col("content").isNotNull()
+    scored = branches.groupBy("site", "node").agg(
+        (F.sum(F.when(texts, F.col("content") * F.col("n_pages"))) / F.sum(F.when(texts, F.col("n_pages")))).alias("inner"), F.max(F.when(depth == 1, F.col("style"))).alias("style"), F.count_if(depth == 2).alias("children"))
+    kept = F.pow(F.lit(DECAY), F.col("children"))
+    return scored.where(F.col("inner").isNotNull() & (F.greatest("inner", (1 - kept) * F.col("style") + kept * F.col("inner")) < LEAST)).select("site", "node")
 
 
 def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -246,8 +252,9 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html")
 
     The pages of a site are merged into one tree of elements.  A node matters as far as its children and its
     text differ from page to page; a branch that nearly all different pages of the site repeat is cut from
-    each of them, except inside a marked article.  What elements mean counts too: menus, page headers, footers, sidebars, notices, adverts, forms,
-    scripts, styles and reader comments go on every page, and where a page marks its article (``article`` or
+    each of them, except inside a marked article.  The fewer pages a site has, the more alike they must be; under
+    seven, nothing is cut.  What elements mean counts too: menus, page headers, footers, sidebars, notices, adverts,
+    forms, scripts, styles and reader comments go on every page, and where a page marks its article (``article`` or
     ``main``), only that remains.  Character references are decoded, white space becomes single spaces, and
     nothing else is dropped.
 

@@ -1,5 +1,10 @@
 """Articles come out of pages whole, and what a site repeats does not."""
 
+import random
+import time
+
+import pytest
+
 from hourglass.llm.pages import extract_text, main_text, site
 
 PAGE = """<!DOCTYPE html><html><head><title>No</title><style>p{}</style><script>var a="</p>";</script></head><body class="comment">
@@ -57,3 +62,34 @@ def test_numbered_names_do_not_hide_what_a_site_repeats(spark):
             "<div class=text><p>Story {0}</p></div></div></body>")
     pages = spark.createDataFrame([(i, f"http://a.org/{i}", page.format(i)) for i in range(30)], "page_id long, url string, html string")
     assert all(r.text == f"Story {r.page_id}" for r in extract_text(pages).collect())
+
+
+def test_the_tree_finds_menus_without_telling_names(spark):
+    rng = random.Random(4)
+    menu = "<div class=k><p><a href=/>Start</a> <a href=/a>Boats</a></p><ul><li>Sails<li>Ropes<li>{}</ul></div>"
+    end = "<table><tr><td>Harbour 7<td>Open at nine</table>"
+
+    def page(i):
+        story = " ".join(f"w{rng.randrange(500)}" for _ in range(40))
+        # Every page's menu shows one of three offers, and the text lies deep in plain elements.
+        return menu.format(rng.choice(["Oars", "Masts", "Nets"])) + f"<div><div><div><section><div><h2>No. {i}</h2><p>{story}</p></div></section></div></div></div>" + end, f"No. {i} {story}"
+
+    rows = [(f"http://boats.org/{i}", *page(i)) for i in range(60)]
+    pages = spark.createDataFrame(rows, "url string, html string, want string")
+    assert extract_text(pages).where("text != want").count() == 0
+    assert all(main_text(html) != want for _, html, want in rows), "element and class names alone are not enough"
+
+
+@pytest.mark.parametrize("tag", ["div", "b", "nav", "article", "p", "span class=a"])
+def test_deeply_nested_pages(tag):
+    began = time.process_time()
+    name = tag.split()[0]
+    text = main_text(f"<{tag}>x" * 5000 + f"</{name}>" * 5000 + "<p>end")
+    assert text.endswith("end") or tag == "article"
+    assert time.process_time() - began < 1
+
+
+def test_deep_and_odd_pages_of_one_site(spark):
+    rows = [("http://deep.org", f"<div>{i}" * 3000) for i in range(12)] + [("http://deep.org", None), ("http://deep.org", "<<>>"), (None, "<p>a")]
+    got = [r.text for r in extract_text(spark.createDataFrame(rows, "url string, html string")).collect()]
+    assert sorted(map(len, got))[-12:] == sorted(len(" ".join([str(i)] * 3000)) for i in range(12))

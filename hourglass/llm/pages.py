@@ -39,8 +39,6 @@ _MAIN = {"article", "main"}
 DECAY, LEAST = 0.9, 0.2
 #: Elements nested deeper than this count as part of the one around them.
 DEEPEST = 48
-#: Parts of a site's pages that are handled apart.
-SITE_PARTS = 64
 
 
 def site(url: str | None) -> str:
@@ -273,8 +271,6 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html")
     def text(html: pd.Series, noise: pd.Series) -> pd.Series:
         return pd.Series([main_text(h, set() if n is None else set(n.tolist())) if h else "" for h, n in zip(html, noise)], dtype=object)
 
-    # The short lists are repeated, so that the pages of one large site go to many tasks.
-    noise = noise.withColumnRenamed("site", "_site").withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SITE_PARTS - 1))))
-    known = pages.withColumns({"_site": host(F.col(url_col)), "_part": F.pmod(F.xxhash64(url_col, html_col), F.lit(SITE_PARTS)).cast("int")})
-    known = known.join(noise, ["_site", "_part"], "left")
-    return known.withColumn("text", text(F.col(html_col), F.col("_noise"))).drop("_site", "_part", "_noise")
+    # The join is left to Spark, which splits a site with many pages where it shuffles them.
+    known = pages.withColumn("_site", host(F.col(url_col))).join(noise.withColumnRenamed("site", "_site"), "_site", "left")
+    return known.withColumn("text", text(F.col(html_col), F.col("_noise"))).drop("_site", "_noise")

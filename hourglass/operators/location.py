@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourglass.functions.geo import haversine_m, parse_coordinates
@@ -153,3 +153,29 @@ def routes(points: DataFrame, segments: DataFrame, min_points: int = 2, min_spre
         F.col("_best.distance_meters").alias("distance_meters"),
         "route_json",
     )
+
+
+def place_trips(segments: DataFrame, cache: DataFrame) -> DataFrame:
+    """Per subject and pair of places: how often one went from the first to the second, the median time on the way in
+    minutes, and the means of transport that covers most of that time ('UNKNOWN' without any).
+
+    A trip lies between two visits that follow each other."""
+    order = Window.partitionBy("subject_id").orderBy("start_ts", "end_ts", "segment_pk")
+    visits = segments.where((F.col("segment_type") == "visit") & F.col("place_id").isNotNull())
+    trips = visits.select(
+        "subject_id", F.col("segment_pk").alias("trip_pk"), F.col("place_id").alias("from_place_id"), F.lead("place_id").over(order).alias("to_place_id"),
+        F.col("end_ts").alias("start_ts"), F.lead("start_ts").over(order).alias("end_ts"))
+    trips = trips.where((F.col("from_place_id") != F.col("to_place_id")) & (F.col("end_ts") >= F.col("start_ts")))
+    micros = lambda: F.timestamp_diff("MICROSECOND", F.col("start_ts"), F.col("end_ts"))
+    pair = ["subject_id", "from_place_id", "to_place_id"]
+    out = trips.groupBy(*pair).agg(F.count("*").alias("trips"), F.percentile(micros() / 60_000_000, F.lit(0.5)).alias("median_minutes"))
+    moves = segments.where((F.col("segment_type") == "activity") & F.col("activity_type").isNotNull() & (F.col("end_ts") > F.col("start_ts")))
+    moves = interval_intersect(trips.where("end_ts > start_ts"), moves, ["subject_id"], "trip_pk", ["activity_type"])
+    moves = moves.groupBy(*pair, "activity_type").agg(F.sum(micros()).alias("_time"))
+    main = moves.groupBy(*pair).agg(F.min(F.struct(-F.col("_time"), "activity_type")).alias("_main"))
+    names = latest_places(cache).select("place_id", F.coalesce("place_name", F.lit("Unknown Place")).alias("name"))
+    out = out.join(main, pair, "left")
+    for end in ("from", "to"):
+        out = out.join(names.toDF(f"{end}_place_id", f"{end}_place"), f"{end}_place_id", "left")
+    name = lambda end: F.coalesce(f"{end}_place", F.lit("Unknown Place")).alias(f"{end}_place")
+    return out.select(*pair, name("from"), name("to"), "trips", "median_minutes", F.coalesce("_main.activity_type", F.lit("UNKNOWN")).alias("transport_mode"))

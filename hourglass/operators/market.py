@@ -210,6 +210,22 @@ def price_baseline(daily: DataFrame) -> DataFrame:
     )
 
 
+def drop_outcomes(baseline: DataFrame, max_z: float = -2) -> DataFrame:
+    """For every day on which an item's price lay unusually low: when it came back to its baseline of that day, and
+    how far it fell before.  An item's prices are one list, with a number for each day, beside each of its drops."""
+    later = baseline.where(F.col("p5_day").isNotNull()).groupBy("item_id").agg(
+        F.sort_array(F.collect_list(F.struct("ts_day", "p5_day"))).alias("_days"))
+    drops = baseline.where(F.col("z30_p5") <= max_z).select("item_id", "ts_day", "p5_day", "ma30_p5", "z30_p5").join(later, "item_id", "left")
+    drops = drops.withColumn("_after", F.filter("_days", lambda d: d["ts_day"] > F.col("ts_day")))
+    back = F.filter("_after", lambda d: d["p5_day"] >= F.col("ma30_p5"))
+    drops = drops.withColumn("recovered_day", F.try_element_at(back, F.lit(1))["ts_day"])
+    low = F.filter("_after", lambda d: F.col("recovered_day").isNull() | (d["ts_day"] < F.col("recovered_day")))
+    return drops.select(
+        "item_id", "ts_day", "p5_day", "ma30_p5", "z30_p5", "recovered_day",
+        F.date_diff(F.to_date("recovered_day"), F.to_date("ts_day")).alias("days_to_recover"),
+        F.array_min(F.transform(low, lambda d: d["p5_day"])).alias("lowest_after"))
+
+
 def price_summary(priced: DataFrame, q: float = 0.05) -> DataFrame:
     """Per item: minimum, mean and interpolated ``q``-quantile of price, and row count.
 

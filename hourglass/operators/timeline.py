@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hourglass.functions.time import floor_minutes
 from hourglass.operators.devices import EVENT_COLUMNS
 from hourglass.operators.intervals import slot_overlaps
 
@@ -107,3 +108,16 @@ def hourly_category_minutes(timeline: DataFrame) -> DataFrame:
         .groupBy("subject_id", "slot_date", F.hour("time_slot").alias("hour"), "cat_main")
         .agg(F.round(F.sum("overlap_sec") / 60).cast("bigint").alias("minutes"))
     )
+
+
+def category_heart_rate(timeline: DataFrame, samples: DataFrame, daily: DataFrame) -> DataFrame:
+    """Per subject and activity category: heart-rate samples, their mean and maximum, and the mean distance from the
+    day's resting rate.  A sample belongs to the slot of the timeline that holds its time."""
+    known = timeline.where(~F.col("cat_main").isin("UNOBSERVED", "UNKNOWN")).select("subject_id", "time_slot", "cat_main")
+    resting = daily.select("subject_id", F.col("target_date").alias("_day"), F.nullif("resting_heart_rate", F.lit(0)).alias("_resting"))
+    samples = samples.where(F.col("bpm").isNotNull()).select(
+        "subject_id", "bpm", F.to_date("ts").alias("_day"), floor_minutes("ts", SLOT_MINUTES).alias("time_slot"))
+    rows = samples.join(known, ["subject_id", "time_slot"]).join(resting, ["subject_id", "_day"], "left")
+    return rows.groupBy("subject_id", "cat_main").agg(
+        F.count("*").alias("samples"), F.avg("bpm").alias("mean_bpm"), F.max("bpm").alias("max_bpm"),
+        F.avg(F.col("bpm") - F.col("_resting")).alias("mean_above_resting"))

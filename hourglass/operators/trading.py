@@ -245,14 +245,48 @@ def taken_offers(listings: DataFrame) -> DataFrame:
     ).withColumn("vwap_taken", F.when(F.col("quantity_taken") != 0, F.col("_value") / F.col("quantity_taken"))).drop("_value")
 
 
+def priced_trades(trades: DataFrame) -> DataFrame:
+    """Purchases and sold sales with a price, each once however often it was fetched, with ``trade_date`` as a date."""
+    done = (F.col("side") == "purchase") | ((F.col("side") == "sale") & (F.col("status") == "sold"))
+    return trades.where(done & F.col("price").isNotNull()).withColumn("trade_date", parse_trade_date("trade_date")).drop("fetched_at").distinct()
+
+
 def trade_price_review(trades: DataFrame, daily: DataFrame) -> DataFrame:
     """Per account, side and item, what priced trades paid or earned against the day's market price (``vwap_day`` of
     the daily bars).  A trade fetched repeatedly counts once; one without a market price does not count."""
-    done = (F.col("side") == "purchase") | ((F.col("side") == "sale") & (F.col("status") == "sold"))
-    once = trades.where(done & F.col("price").isNotNull()).withColumn("trade_date", parse_trade_date("trade_date")).drop("fetched_at").distinct()
+    once = priced_trades(trades)
     market = daily.where(F.col("vwap_day").isNotNull()).select(
         F.col("item_id").alias("item_name"), F.to_date("ts_day").alias("trade_date"), "vwap_day")
     out = once.join(market, ["item_name", "trade_date"]).groupBy("account_id", "side", "item_name").agg(
         F.count(F.lit(1)).alias("trades"), F.sum("quantity").alias("quantity"),
         F.sum(F.col("price").cast("double")).alias("traded_value"), F.sum(F.col("quantity") * F.col("vwap_day")).alias("market_value"))
     return out.withColumn("price_ratio", F.when(F.col("market_value") != 0, F.col("traded_value") / F.col("market_value")))
+
+
+def trade_profit(trades: DataFrame) -> DataFrame:
+    """Per account and item: profit on resold goods, first bought first sold, and the stock left at cost.
+
+    Purchases and sales each stand in a queue, by date and then by unit price.  A sold unit takes the next purchased
+    one that was bought by then; if there is none, it was crafted or found and stays unmatched.  So the units matched
+    after a sale are the smaller of all bought by its date and those matched before it plus its own.  A running
+    minimum gives this for all sales at once, and the purchases taken are the first ones of their queue.
+    """
+    key = ["account_id", "item_name"]
+    rows = priced_trades(trades).where((F.col("quantity") >= 1) & F.col("trade_date").isNotNull()).select(
+        *key, "trade_date", "quantity", (F.col("side") == "sale").alias("is_sale"), (F.col("price") / F.col("quantity")).alias("unit"))
+    bought, sold = (F.when(F.col("is_sale") == side, F.col("quantity")).otherwise(0) for side in (False, True))
+    by_date = Window.partitionBy(*key).orderBy("trade_date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    queue = Window.partitionBy(*key).orderBy("is_sale", "trade_date", "unit", "quantity")
+    so_far = queue.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.select("*", F.sum(bought).over(by_date).alias("in_stock"), F.sum(sold).over(so_far).alias("sales"), F.sum(bought).over(so_far).alias("buys"))
+    short = F.least(F.lit(0), F.min(F.when(F.col("is_sale"), F.col("in_stock") - F.col("sales"))).over(so_far))
+    rows = rows.withColumn("taken", F.when(F.col("is_sale"), F.col("sales") + short).otherwise(0))
+    matched = F.col("taken") - F.lag("taken", 1, 0).over(queue)
+    rows = rows.select("*", F.when(F.col("is_sale"), matched).otherwise(0).alias("resold"), F.max("taken").over(Window.partitionBy(*key)).alias("matched"))
+    used = F.when(F.col("is_sale"), 0).otherwise(F.greatest(F.lit(0), F.least("quantity", F.col("matched") - F.col("buys") + F.col("quantity"))))
+    out = rows.groupBy(*key).agg(
+        F.sum(bought).alias("bought"), F.sum(sold).alias("sold"), F.max("matched").alias("matched"),
+        F.sum(F.col("resold") * F.col("unit")).alias("revenue"), F.sum(used * F.col("unit")).alias("cost"),
+        F.sum((bought - used) * F.col("unit")).alias("stock_cost"))
+    return out.select(*key, "bought", "sold", "matched", "revenue", "cost", (F.col("revenue") - F.col("cost")).alias("profit"),
+                      (F.col("bought") - F.col("matched")).alias("stock"), "stock_cost")

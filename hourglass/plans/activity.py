@@ -193,6 +193,17 @@ def routes_mart(spark: SparkSession, base: str) -> DataFrame:
     return loc.routes(location_waypoints(spark, base), location_segments(spark, base))
 
 
+def place_trips(spark: SparkSession, base: str) -> DataFrame:
+    """How often and how each person travels between two places."""
+    return loc.place_trips(materialize(location_segments(spark, base), "segments"), _t(spark, base, "place_cache"))
+
+
+def activity_heart_rate(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Heart rate during each category of activity, and its distance from the resting rate."""
+    days = materialize(_wearable_days(spark, base), "wearable_days")
+    return tl.category_heart_rate(behavior_timeline(spark, base, as_of), wb.heart_rate(days), wb.daily_summary(days))
+
+
 def uncached_places(spark: SparkSession, base: str) -> DataFrame:
     """Visited place ids that the place cache does not hold yet."""
     visits = _t(spark, base, "timeline_raw").where(F.col("segment_type") == "visit")

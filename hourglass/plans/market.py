@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hourglass.operators import market as m
 from hourglass.operators import trading as t
-from hourglass.session import new_table_path
+from hourglass.session import materialize, new_table_path
 from hourglass.sources.store import merge_upsert, read_table_at
 from hourglass.sources.tables import read_table
 
@@ -132,6 +132,17 @@ def price_drop_alerts(spark: SparkSession, base: str, max_z: float = -2) -> Data
     return latest.select("item_id", "_r.*").withColumn("is_drop", F.coalesce(F.col("z30_p5") <= max_z, F.lit(False)))
 
 
+def price_drop_outcomes(spark: SparkSession, base: str, max_z: float = -2) -> DataFrame:
+    """Whether and when the price came back after each past drop, to judge the threshold ``max_z`` of the alerts."""
+    daily = m.price_baseline(m.daily_price_bars(m.hourly_price_bars(_listings(spark, base), trimmed_mean=False)))
+    return m.drop_outcomes(materialize(daily, "baseline"), max_z)
+
+
+def trade_profit(spark: SparkSession, base: str) -> DataFrame:
+    """Profit on resold goods per account and item, and the stock left at cost."""
+    return t.trade_profit(read_table(spark, base, "trades"))
+
+
 def taken_offers_daily(spark: SparkSession, base: str) -> DataFrame:
     """Stock that left the market before its listing ended, per item and day."""
     return t.taken_offers(_listings(spark, base))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from itertools import accumulate, combinations
 
 import numpy as np
@@ -19,6 +20,8 @@ from hourglass.session import materialize
 BITS = 64
 #: Fingerprint variants that a task holds at a time (8 bytes each, and as much again to sort them).
 VARIANTS_AT_ONCE = 4_000_000
+#: A bucket with more fingerprints than this is split by so many further bits.
+FULL, FURTHER = 10_000, 12
 
 
 def fingerprint(text: bytes, shingle_words: int = 4) -> int:
@@ -113,6 +116,31 @@ def _collide(prints: np.ndarray, left: np.ndarray, free: int, max_bits: int) ->
     return label
 
 
+def _dealt(rows: DataFrame, lead: int, further: int, radius: int) -> DataFrame:
+    """``rows`` (print, first, bucket, left) in the smaller buckets that ``further`` bits of their variants name.
+
+    ``bucket`` has the first ``lead`` bits of a variant, ``left`` the number of changes that are still allowed."""
+    masks = [(sum(1 << b for b in c), k) for k in range(radius + 1) for c in combinations(range(further), k)]
+    changes = F.explode(F.array(*(F.struct(F.lit(m).cast("long").alias("mask"), F.lit(k).alias("bits")) for m, k in masks))).alias("change")
+    bits = F.shiftrightunsigned("print", BITS - lead - further).bitwiseAND(F.lit((1 << further) - 1))
+    bucket = F.shiftleft("bucket", further).bitwiseOR(bits.bitwiseXOR(F.col("change.mask")))
+    return rows.select("*", changes).where(F.col("change.bits") <= F.col("left")).select(
+        "print", "first", bucket.alias("bucket"), (F.col("left") - F.col("change.bits")).alias("left"))
+
+
+def _linked(rows: DataFrame, free: int, max_bits: int) -> DataFrame:
+    """Links (a, b) between the ids of fingerprints with a common variant; the last ``free`` bits are tried in each bucket."""
+    def link(table: pa.Table) -> pa.Table:
+        ids, values, left = (table[c].to_numpy() for c in ("first", "print", "left"))
+        order = np.argsort(ids, kind="stable")
+        ids, values, left = ids[order], values[order].view(np.uint64), left[order].astype(np.int64)
+        label = _collide(values, left, free, max_bits)
+        moved = label != np.arange(len(label))
+        return pa.table({"a": ids[moved], "b": ids[label[moved]]})
+
+    return rows.groupBy("bucket").applyInArrow(link, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """Groups of documents that chains of similar fingerprints connect.
@@ -125,7 +153,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Variants are not shuffled one by one: a fingerprint goes once to each bucket (leading bits of
     a variant) that holds some of its variants, and they are written out there, in blocks of
-    bounded size.  Equal texts share one fingerprint and are one row from the start, so thousands
+    bounded size.  Where many different fingerprints are close to each other, their bucket is split by further
+    bits, down to single variants if need be, so such a group spreads over many tasks.  Equal texts share one fingerprint and are one row from the start, so thousands
     of copies weigh as much as one document.
 
     Returns one row per input row: ``id_col``, ``fingerprint`` (16 hexadecimal digits) and
@@ -142,21 +171,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     nodes = materialize(nodes, "fingerprint-nodes")
     # A bucket holds the variants of about 2,000 fingerprints, whatever the size of the table.
     lead = max(6, math.ceil(math.log2(max(1, nodes.count()) / 2000)))
-    free = BITS - lead
-    masks = [sum(1 << b for b in c) for k in range(radius + 1) for c in combinations(range(lead), k)]
-
-    def link(key: tuple, table: pa.Table) -> pa.Table:
-        ids, values = table["first"].to_numpy(), table["print"].to_numpy().view(np.uint64)
-        order = np.argsort(ids, kind="stable")
-        ids, values = ids[order], values[order]
-        off = np.bitwise_count((values >> np.uint64(free)) ^ np.uint64(key[0].as_py())).astype(np.int64)
-        label = _collide(values, radius - off, free, max_bits)
-        moved = label != np.arange(len(label))
-        return pa.table({"a": ids[moved], "b": ids[label[moved]]})
-
-    sent = nodes.select("print", "first", F.explode(F.array(*map(F.lit, masks))).alias("mask")).select(
-        "print", "first", F.shiftrightunsigned("print", free).bitwiseXOR(F.col("mask")).alias("bucket"))
-    links = sent.groupBy("bucket").applyInArrow(link, "a long, b long")
+    rows = _dealt(nodes.withColumns({"bucket": F.lit(0).cast("long"), "left": F.lit(radius)}), 0, lead, radius)
+    links = []
+    while rows is not None:
+        counts = rows.groupBy("bucket").count().where(F.col("count") > FULL).select("bucket")
+        full = materialize(counts, "full-buckets") if lead < BITS else counts.limit(0)
+        split = not full.isEmpty()
+        links.append(_linked(rows.join(full, "bucket", "left_anti") if split else rows, BITS - lead, max_bits))
+        further = min(FURTHER, BITS - lead)
+        rows = materialize(_dealt(rows.join(full, "bucket", "left_semi"), lead, further, radius), "split-buckets") if split else None
+        lead += further
+    links = reduce(DataFrame.unionByName, links)
     roots = connected(links)
     groups = nodes.join(roots, F.col("first") == F.col("node"), "left").select(
         "print", F.coalesce("root", "first").alias("component_id"))

@@ -36,7 +36,10 @@ def test_fingerprint_of_odd_texts():
         assert simhash.fingerprint(text.encode()) == slow_fingerprint(text)
 
 
-def test_groups_equal_all_pairs(spark):
+@pytest.mark.parametrize("full, further", [(10_000, 12), (20, 12), (0, 29)])
+def test_groups_equal_all_pairs(spark, monkeypatch, full, further):
+    monkeypatch.setattr(simhash, "FULL", full)
+    monkeypatch.setattr(simhash, "FURTHER", further)
     rng = random.Random(3)
     vocabulary = [f"w{i}" for i in range(300)]
     texts = []

@@ -20,8 +20,8 @@ from hourglass.session import materialize
 BITS = 64
 #: Fingerprint variants that a task holds at a time (8 bytes each, and as much again to sort them).
 VARIANTS_AT_ONCE = 4_000_000
-#: A bucket with more fingerprints than this is split by so many further bits.
-FULL, FURTHER = 10_000, 12
+#: Fingerprints for each bucket on average; how many times as full a bucket is split; by how many further bits.
+AVERAGE, FULL, FURTHER = 2_000, 4, 12
 
 
 def fingerprint(text: bytes, shingle_words: int = 4) -> int:
@@ -169,12 +169,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     prints = materialize(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
     nodes = prints.groupBy("print").agg(F.min("id").alias("first")).where("first IS NOT NULL")
     nodes = materialize(nodes, "fingerprint-nodes")
-    # A bucket holds the variants of about 2,000 fingerprints, whatever the size of the table.
-    lead = max(6, math.ceil(math.log2(max(1, nodes.count()) / 2000)))
+    # Buckets are about as full whatever the size of the table; each fingerprint has variants in several.
+    lead = max(6, math.ceil(math.log2(max(1, nodes.count()) / AVERAGE)))
+    most = FULL * AVERAGE * sum(math.comb(lead, k) for k in range(radius + 1))
     rows = _dealt(nodes.withColumns({"bucket": F.lit(0).cast("long"), "left": F.lit(radius)}), 0, lead, radius)
     links = []
     while rows is not None:
-        counts = rows.groupBy("bucket").count().where(F.col("count") > FULL).select("bucket")
+        counts = rows.groupBy("bucket").count().where(F.col("count") > most).select("bucket")
         full = materialize(counts, "full-buckets") if lead < BITS else counts.limit(0)
         split = not full.isEmpty()
         links.append(_linked(rows.join(full, "bucket", "left_anti") if split else rows, BITS - lead, max_bits))

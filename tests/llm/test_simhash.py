@@ -36,7 +36,7 @@ def test_fingerprint_of_odd_texts():
         assert simhash.fingerprint(text.encode()) == slow_fingerprint(text)
 
 
-@pytest.mark.parametrize("full, further", [(10_000, 12), (20, 12), (0, 29)])
+@pytest.mark.parametrize("full, further", [(4, 12), (0.0003, 12), (0, 29)])
 def test_groups_equal_all_pairs(spark, monkeypatch, full, further):
     monkeypatch.setattr(simhash, "FULL", full)
     monkeypatch.setattr(simhash, "FURTHER", further)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +63,37 @@ def refresh_price_rollups(hourly: DataFrame, daily_path: str, baseline_path: str
     merge_upsert(since(baseline, "ts_day", baseline_days).select("*", month), baseline_path, DAILY_KEY, ["month"])
 
 
+def _merge_changes(rows: DataFrame, path: str, key: Sequence[str], partition_by: Sequence[str]) -> None:
+    """Upsert the rows that differ from the stored ones, so that only their partitions are rewritten."""
+    stored = read_table_at(rows.sparkSession, path, schema=rows.schema).select(*rows.columns)
+    merge_upsert(rows.subtract(stored), path, key, partition_by)
+
+
+def repair_prices(listings: DataFrame, hourly_path: str, daily_path: str, baseline_path: str) -> DataFrame:
+    """Bring the hourly, daily and baseline price tables in line with all listings.
+
+    The hourly refresh never reads listings that land after its overlap, and its oldest hours lack earlier rows in
+    their windows.  Bars are compared with the listings by their number of rows, and only those that miss some are
+    replaced; the indicators of all hours are then computed over the stored bars, which are few beside the listings.
+    Returns the repaired bars, one row per (item_id, ts_hour), with some figures before (NULL for a new hour) and
+    after.  A second run finds none."""
+    spark = listings.sparkSession
+    bars = m.hourly_price_bars(listings).withColumn("day", F.to_date("ts_hour"))
+    stored = read_table_at(spark, hourly_path).select(*bars.columns)
+    figures = {"ticks": "ticks", "p5": "p5_price", "vwap": "vwap"}
+    before = stored.select(*HOURLY_KEY, *(F.col(c).alias(f"{name}_before") for name, c in figures.items()))
+    missed = bars.join(before, HOURLY_KEY, "left").where(F.coalesce("ticks_before", F.lit(0)) < F.col("ticks"))
+    missed = materialize(missed, "missed-hours")
+    bars = stored.join(missed, HOURLY_KEY, "left_anti").unionByName(missed.select(*bars.columns))
+    _merge_changes(m.price_indicators(bars).select(*m.HOURLY_COLUMNS, "day"), hourly_path, HOURLY_KEY, ["day"])
+    month = F.trunc("ts_day", "month").alias("month")
+    daily = m.daily_price_bars(read_table_at(spark, hourly_path)).select("*", month)
+    _merge_changes(daily, daily_path, DAILY_KEY, ["month"])
+    baseline = m.price_baseline(read_table_at(spark, daily_path)).select("*", month)
+    _merge_changes(baseline, baseline_path, DAILY_KEY, ["month"])
+    return missed.select(*HOURLY_KEY, *(c for name, after in figures.items() for c in (f"{name}_before", F.col(after).alias(f"{name}_after"))))
+
+
 def refresh_device_activity(
     device_events: DataFrame,
     subjects: DataFrame,

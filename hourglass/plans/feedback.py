@@ -62,20 +62,20 @@ def report_day_figures(spark: SparkSession, base: str) -> DataFrame:
 
 
 def place_rows(answers: DataFrame) -> DataFrame:
-    """The first successful answer of each place as a row of the place cache."""
+    """The first successful answer of each place, which is valid JSON, as a row of the place cache."""
     body = {"place_name": "$.displayName.text", "formatted_address": "$.formattedAddress", "lat": "$.location.latitude", "lng": "$.location.longitude"}
-    found = answers.where(F.col("status") == 200).groupBy("place_id").agg(
+    found = answers.where((F.col("status") == 200) & F.try_parse_json("body").isNotNull()).groupBy("place_id").agg(
         F.min_by(F.struct("body", "answered_at"), F.struct("answered_at", "answer_id")).alias("_a"))
     text = {name: F.get_json_object("_a.body", path) for name, path in body.items()}
     return found.select("place_id", text["place_name"].alias("place_name"), text["formatted_address"].alias("formatted_address"),
                         text["lat"].try_cast("double").alias("lat"), text["lng"].try_cast("double").alias("lng"),
-                        F.col("_a.answered_at").alias("fetched_at"))
+                        F.col("_a.answered_at").alias("fetched_at"), F.lit(True).alias("added"))
 
 
 def place_cache_refresh(spark: SparkSession, base: str) -> DataFrame:
-    """The place cache with the answers for visited places that it lacked.  Places whose lookups all failed stay
-    out, so the next refresh takes up a later answer."""
-    cache = read_table(spark, base, "place_cache")
+    """The place cache with the answers for visited places that it lacked, which are marked as ``added``.  Places
+    whose lookups all failed stay out, so the next refresh takes up a later answer."""
+    cache = read_table(spark, base, "place_cache").withColumn("added", F.lit(False))
     visits = read_table(spark, base, "timeline_raw").where(F.col("segment_type") == "visit")
     path = new_table_path(spark, "place_cache")
     append_table(cache, path)

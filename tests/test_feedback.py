@@ -35,7 +35,7 @@ def test_the_last_reply_of_a_slot_counts(spark, tmp_path):
 def test_places_enter_the_cache_once_found(spark):
     body = '{"displayName": {"text": "Cafe"}, "location": {"latitude": 35.5, "longitude": 139}}'
     t = dt.datetime(2026, 4, 1)
-    answers = spark.createDataFrame([(1, "a", t, 503, None), (2, "a", t + dt.timedelta(hours=6), 200, body), (3, "b", t, 404, None), (4, "c", t, 200, body)],
+    answers = spark.createDataFrame([(1, "a", t, 503, None), (2, "a", t + dt.timedelta(hours=6), 200, body), (3, "b", t, 404, None), (4, "c", t, 200, body), (0, "a", t, 200, body[:-1])],
                                     "answer_id long, place_id string, answered_at timestamp, status int, body string")
     found = place_rows(answers)
     cache = found.where("place_id = 'c'")

@@ -4,7 +4,7 @@ import datetime as dt
 
 from hourglass.functions.replies import parse_model_responses
 from hourglass.operators import extract as x
-from hourglass.plans.pages import refresh_item_ids
+from hourglass.plans.pages import refresh_item_ids, refresh_search_prices
 from hourglass.sources.store import append_table, read_table_at
 
 T0 = dt.datetime(2026, 4, 1, 9, 0)
@@ -24,13 +24,40 @@ def test_searches_end_at_an_empty_or_repeated_page(spark):
     rows = [(i, "a", n, T0 + dt.timedelta(seconds=i), html) for i, (n, html) in enumerate(pages)]
     kept = x.select_valid_pages(spark.createDataFrame(rows, SEARCH))
     assert sorted((r.page_id, r.searched_at.second) for r in kept.collect()) == [(0, 0), (2, 0), (5, 5)]
-    got = sorted(x.extract_listings(kept).collect(), key=lambda r: r.total_price)
+    got = sorted(x.extract_listings(kept)[0].collect(), key=lambda r: r.total_price)
     assert [r.total_price for r in got] == [5, 5, 6]
     first = got[0]
     assert (first.unit_price, first.quantity, first.quality, first.seller) == (5, 2, "★", "A&B")
     assert (first.listing_start, first.listing_end, first.hour, first.observed_at) == ("2026/04/01", "2026/04/03", "09", T0)
 
 
+def test_offers_that_lack_a_part_are_errors(spark):
+    whole = offers(5, 6, 7, 8)
+    html = whole.replace("5G", "-G").replace("<td>2026/04/01 ～ 2026/04/03</td></tr></table>", "<td>2026/04/01</td></tr></table>")
+    html = html.replace('<span class="starArea">★</span>', "", 2)
+    listings, errors = x.extract_listings(spark.createDataFrame([(7, "a", 0, T0, html), (8, "a", 1, T0, EMPTY), (9, None, 2, T0, None)], SEARCH))
+    assert sorted((r.page_id, r.row_no, r.quality, r.total_price) for r in listings.collect()) == [(7, 2, "", 6), (7, 3, "★", 7)]
+    assert sorted((r.page_id, r.row_no) for r in errors.collect()) == [(7, 1), (7, 4)]
+
+
+def test_searches_become_hourly_prices(spark, tmp_path):
+    hour = lambda h, s=0: T0 + dt.timedelta(hours=h, seconds=s)
+    # The offer at 6 moves to the next page during the first search, and a second search sees all offers again.
+    pages = [(hour(0), 0, offers(5, 6)), (hour(0, 1), 1, offers(6, 7)), (hour(0, 2), 2, EMPTY), (hour(0, 9), 0, offers(5, 6, 7)), (hour(0, 10), 1, EMPTY),
+             (hour(1), 0, offers(12)), (hour(2), 0, EMPTY), (hour(3), 0, offers(4).replace("4G", "-G"))]
+    table = spark.createDataFrame([(i, "a", n, at, html) for i, (at, n, html) in enumerate(pages)], SEARCH)
+    folder = str(tmp_path / "prices")
+    for part in (table.where("page_id < 5"), table, table):
+        refresh_search_prices(part, folder)
+    got = read_table_at(spark, f"{folder}/hourly").orderBy("ts_hour").collect()
+    assert [(r.ts_hour, r.ticks, r.total_qty, r.low_raw, r.high_raw, r.ma_24h) for r in got] == [
+        (hour(0), 3, 6, 5.0, 7.0, got[0].p5_price), (hour(1), 1, 2, 12.0, 12.0, (got[0].p5_price + 12) / 2)]
+    assert read_table_at(spark, f"{folder}/listings").count() == 4
+    assert [r.page_id for r in read_table_at(spark, f"{folder}/errors").collect()] == [7]
+    empty = str(tmp_path / "empty")
+    refresh_search_prices(table.where("false"), empty)
+
+
 def test_histories_keep_the_day_asked_for(spark):
     def page(cls, *rows):
         cells = ("<tr>" + "".join(f"<td>{c}</td>" for c in row) + "</tr>" for row in rows)

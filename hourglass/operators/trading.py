@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hourglass.functions.text import normalize_text
 from hourglass.functions.time import floor_hour
+from hourglass.operators.market import last_snapshots
 from hourglass.session import materialize
 
 # Expected outcome weights of one crafting batch: 10% fail value, 50% at quality 75, 40% at 45.
@@ -121,8 +122,7 @@ def bargain_listings(
     lower of the two forms' ``q``-quantiles.
     """
     materials = recipes.select("material_item", "fragment_item").where(F.col("material_item").isNotNull()).distinct()
-    snapshots = priced.groupBy(F.to_date("observed_at").alias("_day")).agg(F.max("observed_at").alias("snapshot_hour"))
-    at_snapshot = priced.join(snapshots, priced["observed_at"] == snapshots["snapshot_hour"], "left_semi")
+    at_snapshot = last_snapshots(priced)
     mat_offers = at_snapshot.join(materials.select("material_item").distinct(), at_snapshot["item_name"] == F.col("material_item")).select(
         "material_item", F.lit("material").alias("form"), F.col("observed_at").alias("snapshot_hour"),
         F.col("item_name").alias("offer_item"), "seller", "quantity", F.col("price").alias("comparable_price"),

@@ -120,9 +120,9 @@ def realized_profit(spark: SparkSession, base: str) -> DataFrame:
 
 def bargain_listings(spark: SparkSession, base: str, margin: float = 500, top_n: int = 15) -> DataFrame:
     """Bargain offers per recipe material and daily snapshot."""
-    return t.bargain_listings(
-        m.priced_listings(_listings(spark, base)), read_table(spark, base, "recipes"), margin=margin, top_n=top_n
-    )
+    # Narrowed before identical rows are looked for, which takes a shuffle.
+    priced = m.priced_listings(m.last_snapshots(_listings(spark, base)))
+    return t.bargain_listings(priced, read_table(spark, base, "recipes"), margin=margin, top_n=top_n)
 
 
 def price_drop_alerts(spark: SparkSession, base: str, max_z: float = -2) -> DataFrame:

@@ -118,3 +118,17 @@ def test_range_scan_rejects_bad_ranges(spark, small):
     assert period_bounds("1w", "2026-06-01 00:00:00") == (dt.datetime(2026, 5, 24, 21), dt.datetime(2026, 5, 31, 21))
     with pytest.raises(ValueError):
         period_bounds("7x", "2026-06-01 00:00:00")
+
+
+def test_bargains_of_a_large_table_leave_other_hours_unshuffled(spark, monkeypatch):
+    recipes = spark.createDataFrame([(1, "prod", "mat", None, 20, 30, 4, 3, 0.95)], RECIPE_SCHEMA)
+    rows = [listing("mat", p, 1, at(hours=h)) for h, p in ((1, 100), (2, 200))]
+    staged = []
+    monkeypatch.setattr(t, "materialize", lambda df, name: staged.append(df) or df)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if all tables were large
+    try:
+        assert [r.comparable_price for r in t.bargain_listings(m.priced_listings(spark.createDataFrame(rows, LISTING_SCHEMA)), recipes).collect()] == [200]
+        plan = staged[0]._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert not [line for line in plan.splitlines() if "SortMergeJoin" in line and "LeftSemi" in line]

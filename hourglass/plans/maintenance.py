@@ -10,10 +10,10 @@ from hourglass.operators.chat import recent_user_statements as _recent_user_stat
 from hourglass.operators.posts import parse_posts
 from hourglass.operators.quality import require_keys
 from hourglass.plans import activity as act
-from hourglass.session import new_table_path
+from hourglass.session import new_table_path, staged
 from hourglass.sources.landing import DEVICE_EVENT_SCHEMA, land_raw, register_partitions
 from hourglass.sources.scan import relative_period, scan_range
-from hourglass.sources.store import compact_table, count_files, merge_upsert, read_table_at, replace_table
+from hourglass.sources.store import compact_table, count_files, read_table_at, replace_table, same_partitions, table_exists
 from hourglass.sources.tables import read_table
 
 DEVICE_COLUMNS = ["subject_id", "feed", "event_id", "timestamp", "duration", "data", "dt"]
@@ -76,18 +76,36 @@ def table_compaction(spark: SparkSession, base: str, files_per_partition: int =
 LISTING_KEY = "_row_id"
 
 
+def _add_missing(rows: DataFrame, path: str, partition_by: str) -> None:
+    """Append the rows whose key the table at ``path`` lacks, each once.
+
+    Rows with the same key are identical, so nothing stored is rewritten.  To find what is missing, only keys are
+    compared.  Each observed time is one task's, which removes its copies and writes it without another shuffle."""
+    spark = rows.sparkSession
+
+    def add(new: DataFrame) -> None:
+        new.repartition("observed_at").dropDuplicates().write.mode("append").partitionBy(partition_by).parquet(path)
+
+    if not table_exists(spark, path):
+        add(rows)
+        return
+    known = same_partitions(read_table_at(spark, path, schema=rows.schema), rows, [partition_by]).select(LISTING_KEY)
+    with staged(rows.select(LISTING_KEY).join(known, LISTING_KEY, "left_anti").distinct(), "missing") as missing:
+        if not missing.isEmpty():
+            add(rows.join(missing, LISTING_KEY, "left_semi").select(*rows.columns))
+
+
 def load_listing_snapshots(raw: DataFrame, table_path: str, quarantine_path: str) -> None:
     """Typed, idempotent load of listing snapshots into a table partitioned by observed day.
 
-    Each distinct raw row gets a stable content hash as its key, so reloading a batch replaces
-    rows with themselves.  Rows without item, total price or observation time are not loaded;
+    Each distinct raw row gets a stable content hash (128 bits) as its key, so reloading a batch adds
+    nothing.  Rows without item, total price or observation time are not loaded;
     they and rows with malformed listing dates are written to the quarantine table."""
-    distinct = raw.dropDuplicates()
-    keyed = distinct.withColumn(LISTING_KEY, F.sha2(F.to_json(F.struct(*[F.col(c) for c in raw.columns])), 256))
-    staged = m.stage_listings(keyed, keep=[LISTING_KEY])
-    staged = staged.withColumn("observed_day", F.to_date("observed_at"))
-    loadable = F.col("item_name").isNotNull() & F.col("total_amount").isNotNull() & F.col("observed_at").isNotNull()
-    merge_upsert(staged.where(loadable), table_path, [LISTING_KEY], ["observed_day"])
+    content = F.sha2(F.to_json(F.struct(*[F.col(c) for c in raw.columns])), 256)
+    keyed = raw.withColumn(LISTING_KEY, F.unhex(F.substring(content, 1, 32)))
+    missing = F.col("item_name").isNull() | F.col("total_price").isNull() | F.col("observed_at").isNull()
+    typed = m.stage_listings(keyed.where(~missing), keep=[LISTING_KEY])
+    _add_missing(typed.withColumn("observed_day", F.to_date("observed_at")), table_path, "observed_day")
     dates = keyed.select(
         "*",
         F.try_to_date(F.col("listing_start"), "yyyy/MM/dd").alias("listing_start_date"),
@@ -96,10 +114,9 @@ def load_listing_snapshots(raw: DataFrame, table_path: str, quarantine_path: str
     strict = r"^\d{4}/\d{2}/\d{2}$"
     bad_start = F.col("listing_start").isNotNull() & (~F.col("listing_start").rlike(strict) | F.col("listing_start_date").isNull())
     bad_end = F.col("listing_end").isNotNull() & (~F.col("listing_end").rlike(strict) | F.col("listing_end_date").isNull())
-    missing = F.col("item_name").isNull() | F.col("total_price").isNull() | F.col("observed_at").isNull()
     reason = F.when(missing, "missing item, price or time").when(bad_start | bad_end, "malformed listing date")
     quarantine = dates.select(*raw.columns, LISTING_KEY, reason.alias("reason")).where(F.col("reason").isNotNull())
-    merge_upsert(quarantine, quarantine_path, [LISTING_KEY], ["reason"])
+    _add_missing(quarantine, quarantine_path, "reason")
 
 
 def listing_snapshot_load(spark: SparkSession, base: str) -> DataFrame:

@@ -71,3 +71,13 @@ def test_reloaded_listings_stay_once_and_bad_ones_are_set_aside(spark):
         maintenance.load_listing_snapshots(spark.createDataFrame(rows, LISTING_SCHEMA), table, aside)
     assert sorted(r.item_name for r in read_table_at(spark, table).collect()) == ["a", "b"]
     assert sorted(r.reason for r in read_table_at(spark, aside).collect()) == ["malformed listing date", "missing item, price or time"]
+
+
+def test_a_repeated_load_leaves_the_stored_files(spark):
+    raw = spark.createDataFrame([listing("a", 100, 1, at()), listing("a", 100, 1, at()), listing("b", 70, 1, at(days=1))], LISTING_SCHEMA)
+    table, aside = new_table_path(spark, "listings"), new_table_path(spark, "aside")
+    files = lambda: {r[0] for r in read_table_at(spark, table).select("_metadata.file_path").collect()}
+    maintenance.load_listing_snapshots(raw, table, aside)
+    before = files()
+    maintenance.load_listing_snapshots(raw, table, aside)
+    assert files() == before and read_table_at(spark, table).count() == 2

@@ -14,3 +14,7 @@ def dealt_out_first(spark, folder, query) -> bool:
 
 def test_hourly_summary(spark, tmp_path):
     assert dealt_out_first(spark, tmp_path, market.hourly_price_summary)
+
+
+def test_item_summary(spark, tmp_path):
+    assert dealt_out_first(spark, tmp_path, market.item_price_summary)

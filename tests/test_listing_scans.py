@@ -18,3 +18,7 @@ def test_hourly_summary(spark, tmp_path):
 
 def test_item_summary(spark, tmp_path):
     assert dealt_out_first(spark, tmp_path, market.item_price_summary)
+
+
+def test_approximate_bars(spark, tmp_path):
+    assert dealt_out_first(spark, tmp_path, market.price_hourly_bars_approx)

@@ -2,7 +2,8 @@
 
 import os
 
-from hourglass.llm import jobs
+from pyspark.sql import functions as F
+
 from hourglass.llm import token_counts as tc
 from hourglass.session import new_table_path
 from hourglass.sources.tables import read_table
@@ -30,7 +31,19 @@ def test_totals_after_changes(spark):
 
 
 def test_batches_end_at_the_totals_of_the_whole_table(spark, small):
-    found = jobs.token_totals(spark, small)
+    docs = read_table(spark, small, "documents")
+    count = lambda rows: tc.count_tokens(rows, FILE, "word_bpe_49k")
+    tenth = F.pmod(F.xxhash64("doc_id"), F.lit(10))
+    late, changed, removed, others = (count(docs.where(rows)) for rows in (tenth == 0, tenth == 1, tenth == 2, tenth > 2))
+    # The drafts are made up for the test: half of each text, from another source.
+    drafts = count(docs.where(tenth == 1).withColumns({"text": F.expr("left(text, length(text) div 2)"), "source": F.lit("draft")}))
+    table = new_table_path(spark, "totals")
+    for batch, delta in (("first-load", tc.changes(None, others.unionByName(removed).unionByName(drafts))),
+                         ("revisions", tc.changes(drafts, changed.unionByName(late))),
+                         ("deletions", tc.changes(removed, None)), ("deletions", tc.changes(removed, None)),
+                         ("restored", tc.changes(None, removed))):
+        tc.commit(spark, table, batch, delta)
+    found = tc.totals(spark, table)
     assert {f.split("batch=")[1].split("/")[0] for f in found.inputFiles()} == {"first-load", "revisions", "deletions", "restored"}
     whole = tc.changes(None, tc.count_tokens(read_table(spark, small, "documents"), FILE, "word_bpe_49k"))
     rows = lambda totals: sorted(map(str, totals.select(*tc.KEYS, "documents", "tokens").collect()))

@@ -99,3 +99,14 @@ def test_landed_json_lines_are_read_typed_and_replaced_by_day(spark):
     assert sorted(r.k for r in landing.read_partitioned_jsonl(spark, path, schema).collect()) == [1, 3]
     name = landing.register_partitions(spark, path, schema, ("feed", "dt"))
     assert sorted(map(tuple, spark.table(name).select("k", "dt").collect())) == [(1, "2026-04-01"), (3, "2026-04-02")]
+
+
+def test_only_changed_partitions_are_rewritten(spark):
+    path, columns = new_table_path(spark, "t"), ["k", "v", "day"]
+    make = lambda rows: spark.createDataFrame(rows, "k int, v string, day string")
+    files = lambda: {r.day: r.file for r in store.read_table_at(spark, path).selectExpr("day", "_metadata.file_name AS file").distinct().collect()}
+    store.replace_table(make([(1, "a", "d1"), (2, None, "d2"), (3, "c", "d3")]).coalesce(1), path, ["day"])
+    before, rows = files(), [(1, "a", "d1"), (2, "b", "d2"), (3, "c", "d3"), (3, "c", "d3"), (4, "d", None)]
+    store.replace_changed(make(rows), path, ["day"])
+    assert stored(spark, path, columns) == sorted(rows, key=str)
+    assert [files()[d] == before[d] for d in ("d1", "d2", "d3")] == [True, False, False]

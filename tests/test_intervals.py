@@ -1,3 +1,5 @@
+import datetime as dt
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -113,3 +115,15 @@ def test_each_slot_once(spark, small):
     df = act.behavior_timeline(spark, small)
     assert df.count() == df.select("subject_id", "time_slot").distinct().count()
     assert df.where(F.col("overlap_sec") > 900).count() == 0
+
+
+def test_intervals_are_split_once_and_stay_whole_without_overlap(spark):
+    schema = "k string, id int, start_ts timestamp_ntz, end_ts timestamp_ntz"
+    minute = lambda m: dt.datetime(2026, 4, 1, 9) + dt.timedelta(minutes=m)
+    left = [("a", 1, 0, 10), ("a", 2, 20, 30), ("a", 3, 50, 70), ("a", 4, 110, 130), ("a", 5, 170, 200), ("b", 6, 0, 10)]
+    right = [("a", 7, 5, 8), ("a", 7, 5, 8), ("a", 8, 8, 20), ("a", 9, 62, 65), ("a", 9, 175, 185)]
+    frame = lambda rows: spark.createDataFrame([(k, i, minute(s), minute(e)) for k, i, s, e in rows], schema)
+    out = iv.interval_split(frame(left), frame(right).withColumnRenamed("id", "other"), ["k"], "id", ["other"])
+    got = sorted(((r.id, r.start_ts, r.end_ts, r.other) for r in out.collect()), key=lambda r: r[:2])
+    want = [(1, 5, 8, 7), (1, 8, 10, 8), (2, 20, 30, None), (3, 62, 65, 9), (4, 110, 130, None), (5, 175, 185, 9), (6, 0, 10, None)]
+    assert got == [(i, minute(s), minute(e), other) for i, s, e, other in want]
